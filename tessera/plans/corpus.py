@@ -99,3 +99,33 @@ def article_json_round_trip(spark: SparkSession, data_dir: str, out_path: str |
     rows = tables.articles(spark, data_dir)
     write_json_lines(rows, out_path)
     return read_json_lines(spark, out_path, ARTICLE_JSON)
+
+
+# Reference SQL (DuckDB, over views named like the tables) -------------------------------------
+
+LABELLED_CORPUS_SQL = """
+SELECT a.id, any_value(a.text) AS text, any_value(a.corpus) AS corpus, any_value(d.label) AS label
+FROM articles a JOIN corpus_dirs d ON d.corpus = a.corpus
+WHERE d.label IS NOT NULL
+GROUP BY a.id
+"""
+
+CAPPED_CORPUS_SQL = """
+WITH labelled AS (
+    SELECT DISTINCT a.id, a.corpus, d.label FROM articles a JOIN corpus_dirs d ON d.corpus = a.corpus
+    WHERE d.label IS NOT NULL),
+ranked AS (SELECT id, corpus, label, CAST(row_number() OVER (PARTITION BY corpus ORDER BY id) AS INTEGER) AS rank
+           FROM labelled)
+SELECT id, corpus, label, rank FROM ranked WHERE rank <= 500
+"""
+
+ARTICLE_JSON_ROUND_TRIP_SQL = "SELECT id, url, title, text, corpus FROM articles"
+
+CORPUS_INGEST_SQL = """
+SELECT a.id, any_value(a.title) AS title, any_value(a.text) AS text, any_value(a.corpus) AS corpus,
+       any_value(d.label) AS label,
+       coalesce(regexp_matches(lower(any_value(a.text)), '[a-z]'), false) AS has_words
+FROM articles a JOIN corpus_dirs d ON d.corpus = a.corpus
+WHERE d.label IS NOT NULL
+GROUP BY a.id
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import DEFAULT_NUM_FEATURES, without_stop_words, words
+from tessera.functions.text import DEFAULT_NUM_FEATURES, ENGLISH_STOP_WORDS, without_stop_words, words
 from tessera.operators import tfidf as tf_ops
 from tessera.plans.corpus import labelled_articles
 from tessera.sources import tables
@@ -106,3 +106,18 @@ def rescaled_columns(
             "scaled"
         ),
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) -------------------------------------
+
+TOKENS_SQL = """
+SELECT id, regexp_extract_all(lower(coalesce(any_value(text), '')), '[a-z]+') AS words
+FROM articles GROUP BY id
+"""
+
+_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+CONTENT_TOKENS_SQL = f"""
+SELECT id, list_filter(words, lambda w: NOT list_contains({_STOP_LIST}, w)) AS filtered
+FROM ({TOKENS_SQL})
+"""

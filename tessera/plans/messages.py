@@ -58,10 +58,20 @@ def distinct_messages(tweets: DataFrame) -> DataFrame:
     return tweets.dropDuplicates(["tweet_id"])
 
 
+def first_delivery(tweets: DataFrame, *cols: str) -> DataFrame:
+    """``(tweet_id, *cols)`` taken from each message's earliest delivery.
+
+    Rows equal in ``(tweet_id, received_at)`` are copies, so the earliest delivery
+    is well defined even when later deliveries differ.
+    """
+    picked = tweets.groupBy("tweet_id").agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("_first"))
+    return picked.select("tweet_id", *[F.col(f"_first.{c}").alias(c) for c in cols])
+
+
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(tweet_id, pos, token)``: each message cut at space, line feed and carriage return."""
-    msgs = tables.tweets(spark, data_dir).select("tweet_id", "text")
-    return distinct_messages(msgs).select("tweet_id", F.posexplode(m.message_tokens(F.col("text"))).alias("p", "token")).select(
+    msgs = tables.tweets(spark, data_dir).select("tweet_id", "received_at", "text")
+    return first_delivery(msgs, "text").select("tweet_id", F.posexplode(m.message_tokens(F.col("text"))).alias("p", "token")).select(
         "tweet_id", (F.col("p") + 1).cast("int").alias("pos"), "token"
     )
 
@@ -129,11 +139,13 @@ def tracked_messages(
     """``(tweet_id, user_id, text)``: distinct messages in ``language`` mentioning a tracked keyword.
 
     A token matches a keyword ``k`` when, lower-cased, it equals ``k``, ``#k`` or ``@k``.
+    The filter runs before the de-duplication, so only qualifying deliveries are
+    shuffled; each message is reported from its earliest qualifying delivery.
     """
     keywords = watch_list(spark, data_dir, list_name)
     msgs = tables.tweets(spark, data_dir).where(F.col("lang") == F.lit(language))
-    hits = msgs.where(m.mentions_any(F.col("text"), keywords)).select("tweet_id", "user_id", "text")
-    return distinct_messages(hits)
+    hits = msgs.where(m.mentions_any(F.col("text"), keywords)).select("tweet_id", "received_at", "user_id", "text")
+    return first_delivery(hits, "user_id", "text")
 
 
 def tracked_hashtag_top(
@@ -158,8 +170,8 @@ def first_match(spark: SparkSession, data_dir: str, list_name: str = "first_matc
     the de-duplication and only ``(tweet_id, hashtag)`` pairs are shuffled.
     """
     terms = watch_list(spark, data_dir, list_name)
-    tagged = tag_first_match(tables.tweets(spark, data_dir).select("tweet_id", "text"), terms)
-    return tagged.select("tweet_id", "hashtag").dropDuplicates(["tweet_id"])
+    tagged = tag_first_match(tables.tweets(spark, data_dir).select("tweet_id", "received_at", "text"), terms)
+    return first_delivery(tagged, "hashtag")
 
 
 def first_deliveries(tweets: DataFrame) -> DataFrame:
@@ -171,18 +183,15 @@ def first_deliveries(tweets: DataFrame) -> DataFrame:
 def matched_messages(spark: SparkSession, data_dir: str, list_name: str = "first_match10") -> DataFrame:
     """``(tweet_id, detail, hashtag)`` for each message that matched a watch term."""
     terms = watch_list(spark, data_dir, list_name)
-    tweets = tables.tweets(spark, data_dir)
-    tagged = tag_first_match(tweets, terms).where(F.col("hashtag").isNotNull())
-    firsts = first_deliveries(tagged)
-    return firsts.select("tweet_id", "detail", m.first_contained(F.col("detail.text"), terms).alias("hashtag"))
+    firsts = first_deliveries(tables.tweets(spark, data_dir))
+    tagged = firsts.select("tweet_id", "detail", m.first_contained(F.col("detail.text"), terms).alias("hashtag"))
+    return tagged.where(F.col("hashtag").isNotNull())
 
 
 def count_terms(tagged: DataFrame) -> DataFrame:
-    """``(term, count)``: distinct messages per first-match term."""
+    """``(term, count)``: messages per first-match term, from ``(tweet_id, hashtag)`` rows."""
     return (
         tagged.where(F.col("hashtag").isNotNull())
-        .select("tweet_id", "hashtag")
-        .distinct()
         .groupBy(F.col("hashtag").alias("term"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -190,8 +199,7 @@ def count_terms(tagged: DataFrame) -> DataFrame:
 
 def term_counts(spark: SparkSession, data_dir: str, list_name: str = "first_match10") -> DataFrame:
     """Number of messages tagged with each watch term; one term per message."""
-    terms = watch_list(spark, data_dir, list_name)
-    return count_terms(tag_first_match(tables.tweets(spark, data_dir).select("tweet_id", "text"), terms))
+    return count_terms(first_match(spark, data_dir, list_name))
 
 
 def zero_fill(counts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -205,3 +213,105 @@ def zero_filled_term_counts(spark: SparkSession, data_dir: str, list_name: str =
     """Every watch term in list order with its message count, zero when unseen."""
     counts = term_counts(spark, data_dir, list_name)
     return zero_fill(counts, tables.watch_terms(spark, data_dir, list_name)).orderBy("position")
+
+
+# Reference SQL (DuckDB, over views named like the tables) -------------------------------------
+
+_SPLIT_TOKENS = "list_filter(regexp_split_to_array(coalesce(text, ''), '[ \\n\\r]'), lambda x: x <> '')"
+
+MESSAGE_TEXT_SQL = """
+SELECT line_no, json_extract_string(line, '$.text') AS text
+FROM relay_lines
+WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND coalesce(json_type(line, '$.text'), '') = 'VARCHAR'
+           ELSE false END
+"""
+
+RELAY_QUARANTINE_SQL = """
+SELECT line_no, line,
+       CASE WHEN regexp_full_match(line, '[ \\t\\n\\r\\f\\x0B]*') THEN 'empty'
+            WHEN NOT json_valid(line) THEN 'malformed'
+            WHEN json_type(line) <> 'OBJECT' THEN 'not_object'
+            ELSE 'no_text' END AS reason
+FROM relay_lines
+WHERE NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND coalesce(json_type(line, '$.text'), '') = 'VARCHAR'
+               ELSE false END
+"""
+
+MESSAGE_TOKENS_SQL = f"""
+WITH m AS (SELECT tweet_id, first(text ORDER BY received_at) AS text FROM tweets GROUP BY tweet_id),
+     t AS (SELECT tweet_id, {_SPLIT_TOKENS} AS toks FROM m)
+SELECT tweet_id, CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, unnest(toks) AS token FROM t
+"""
+
+HASHTAG_TOKENS_SQL = f"""
+WITH m AS (SELECT tweet_id, first(text ORDER BY received_at) AS text FROM tweets GROUP BY tweet_id),
+     t AS (SELECT tweet_id, {_SPLIT_TOKENS} AS toks FROM m),
+     p AS (SELECT tweet_id, CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, unnest(toks) AS token FROM t)
+SELECT tweet_id, pos, token AS hashtag FROM p WHERE contains(token, '#')
+"""
+
+HASHTAG_COUNTS_SQL = f"""
+SELECT hashtag, count(*) AS hashtag_count
+FROM (SELECT unnest(list_filter({_SPLIT_TOKENS}, lambda x: contains(x, '#'))) AS hashtag FROM tweets)
+GROUP BY hashtag
+"""
+
+TOP_HASHTAGS_SQL = f"""
+SELECT hashtag, hashtag_count FROM ({HASHTAG_COUNTS_SQL})
+ORDER BY hashtag_count DESC, hashtag ASC LIMIT 10
+"""
+
+WATCHLIST_COUNTS_SQL = f"""
+SELECT c.hashtag, c.hashtag_count FROM ({HASHTAG_COUNTS_SQL}) c
+WHERE c.hashtag IN (SELECT term FROM watchlists WHERE list_name = 'league10')
+"""
+
+WATCHLIST_TOP_SQL = f"""
+SELECT hashtag, hashtag_count FROM ({WATCHLIST_COUNTS_SQL})
+ORDER BY hashtag_count DESC, hashtag ASC LIMIT 10
+"""
+
+_WHITE_SPACE = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+
+TRACKED_MESSAGES_SQL = f"""
+WITH kw AS (SELECT lower(term) AS k FROM watchlists WHERE list_name = 'keywords'),
+     forms AS (SELECT k AS f FROM kw UNION SELECT '#' || k FROM kw UNION SELECT '@' || k FROM kw),
+     hits AS (SELECT * FROM tweets
+              WHERE lang = 'en'
+                AND len(list_intersect(regexp_split_to_array(lower(coalesce(text, '')), '{_WHITE_SPACE}'),
+                                       (SELECT list(f) FROM forms))) > 0)
+SELECT tweet_id, first(user_id ORDER BY received_at) AS user_id, first(text ORDER BY received_at) AS text
+FROM hits GROUP BY tweet_id
+"""
+
+TRACKED_HASHTAG_TOP_SQL = f"""
+SELECT hashtag, count(*) AS hashtag_count
+FROM (SELECT unnest(list_filter({_SPLIT_TOKENS}, lambda x: contains(x, '#'))) AS hashtag FROM ({TRACKED_MESSAGES_SQL}))
+GROUP BY hashtag ORDER BY hashtag_count DESC, hashtag ASC LIMIT 10
+"""
+
+FIRST_MATCH_SQL = """
+WITH m AS (SELECT tweet_id, first(text ORDER BY received_at) AS text FROM tweets GROUP BY tweet_id),
+     terms AS (SELECT position, term FROM watchlists WHERE list_name = 'first_match10')
+SELECT m.tweet_id, arg_min(terms.term, terms.position) AS hashtag
+FROM m LEFT JOIN terms ON contains(m.text, terms.term)
+GROUP BY m.tweet_id
+"""
+
+TERM_COUNTS_SQL = f"""
+SELECT hashtag AS term, count(*) AS count FROM ({FIRST_MATCH_SQL}) WHERE hashtag IS NOT NULL GROUP BY hashtag
+"""
+
+ZERO_FILLED_TERM_COUNTS_SQL = f"""
+SELECT w.position, w.term, coalesce(c.count, 0) AS count
+FROM watchlists w LEFT JOIN ({TERM_COUNTS_SQL}) c ON c.term = w.term
+WHERE w.list_name = 'first_match10'
+"""
+
+HASHTAG_MONITOR_SQL = f"""
+WITH texts AS ({MESSAGE_TEXT_SQL}),
+tags AS (SELECT unnest(list_filter({_SPLIT_TOKENS}, lambda x: contains(x, '#'))) AS hashtag FROM texts)
+SELECT hashtag, count(*) AS hashtag_count FROM tags
+WHERE hashtag IN (SELECT term FROM watchlists WHERE list_name = 'league10')
+GROUP BY hashtag ORDER BY hashtag_count DESC, hashtag ASC LIMIT 10
+"""
