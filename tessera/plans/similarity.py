@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import DEFAULT_NUM_FEATURES
 from tessera.operators import graph as g
+from tessera.operators import lsh
 from tessera.operators import similarity as sim
 from tessera.operators import tfidf as tf_ops
 from tessera.plans.features import article_buckets
@@ -60,6 +61,19 @@ def wide_hash_similarity_edges(spark: SparkSession, data_dir: str, threshold: fl
     return similarity_edges(spark, data_dir, threshold, WIDE_NUM_FEATURES)
 
 
+def approx_similarity_edges(
+    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD, num_features: int = WIDE_NUM_FEATURES
+) -> DataFrame:
+    """Similarity edges over 1,024 buckets found by LSH banding: may miss pairs, never invents one.
+
+    Candidates share a band of random-hyperplane sign bits; each candidate bucket is
+    scored exactly, so every returned row carries its exact similarity.
+    """
+    bucketed = article_buckets(spark, data_dir, num_features)
+    rows = tf_ops.tfidf_rows(tf_ops.term_frequencies(bucketed), tf_ops.idf_table(bucketed, num_features))
+    return lsh.approx_pairs(sim.sparse_unit_vectors(rows), threshold, num_features)
+
+
 def similarity_graph(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD):
     """``(vertices, edges)`` of the similarity graph; edges are checkpointed once and reused."""
     vertices = article_ids(spark, data_dir)

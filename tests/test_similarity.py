@@ -53,3 +53,28 @@ def test_sparse_pairs_match_dense(spark):
     got = {(r["src"], r["dst"]): r["relationship"] for r in sim.all_pairs(df, 0.3, 40, block_rows=6, sparse=True).collect()}
     want = brute(ids, mat, 0.3)
     assert set(got) == set(want)
+
+
+def test_lsh_pairs_are_exact_and_recall_well(spark):
+    from tessera.operators import lsh
+
+    rng = np.random.default_rng(11)
+    base = rng.random((12, 64)) * (rng.random((12, 64)) > 0.7)
+    rows_, ids = [], []
+    for k in range(60):
+        v = base[k % 12] + 0.05 * rng.random(64) * (rng.random(64) > 0.9)
+        rows_.append(v / np.linalg.norm(v))
+        ids.append(f"d{k}")
+    mat = np.array(rows_)
+    data = []
+    for i, row in zip(ids, mat):
+        nz = np.nonzero(row)[0]
+        data.append((i, [int(x) for x in nz], [float(row[x]) for x in nz]))
+    df = spark.createDataFrame(data, "id string, indices array<int>, values array<double>")
+    got = {(r["src"], r["dst"]): r["relationship"] for r in lsh.approx_pairs(df, 0.8, 64, block_rows=8).collect()}
+    want = brute(ids, mat, 0.8)
+    assert set(got) <= set(want)
+    for k, v in got.items():
+        assert v == pytest.approx(want[k], abs=1e-9)
+    assert len(got) >= 0.9 * len(want)
+    assert lsh.recall_at(0.8) > 0.98
