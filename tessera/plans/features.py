@@ -121,3 +121,99 @@ CONTENT_TOKENS_SQL = f"""
 SELECT id, list_filter(words, lambda w: NOT list_contains({_STOP_LIST}, w)) AS filtered
 FROM ({TOKENS_SQL})
 """
+
+
+# Spark SQL's ``hash`` (Murmur3 x86-32, seed 42, each trailing byte mixed as a block of
+# its own) spelled in DuckDB SQL for ASCII words, as the bucket of the reference SQL.
+_M32 = 4294967296
+
+
+def _mul32(a: str, b: int) -> str:
+    return f"(CAST((CAST({a} AS HUGEINT) * {b}) % {_M32} AS BIGINT))"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"list_transform([{x}], lambda x{r}: (((x{r} << {r}) | (x{r} >> {32 - r})) & {_M32 - 1}))[1]"
+
+
+def _mix_k1(k: str) -> str:
+    return _mul32(_rotl32(_mul32(k, 0xCC9E2D51), 15), 0x1B873593)
+
+
+def _mix_h1(h: str, k: str) -> str:
+    return f"((({_rotl32(f'xor({h}, {k})', 13)}) * 5 + {0xE6546B64}) % {_M32})"
+
+
+def _fmix(h: str, n: str) -> str:
+    s1 = f"list_transform([xor({h}, {n})], lambda f1: xor(f1, f1 >> 16))[1]"
+    s2 = f"list_transform([{_mul32(s1, 0x85EBCA6B)}], lambda f2: xor(f2, f2 >> 13))[1]"
+    return f"list_transform([{_mul32(s2, 0xC2B2AE35)}], lambda f3: xor(f3, f3 >> 16))[1]"
+
+
+def bucket_sql(word: str, num_features: int) -> str:
+    """DuckDB expression: non-negative remainder of Spark's ``hash(word)`` by ``num_features``."""
+    block = " + ".join(f"ascii(substr({word}, 4 * i + {j + 1}, 1)) * {256 ** j}" for j in range(4))
+    blocks = f"list_transform(range(0, length({word}) // 4), lambda i: CAST({block} AS BIGINT))"
+    step = _mix_h1("h", _mix_k1("k"))
+    h_blocks = f"list_reduce({blocks}, lambda h, k: {step}, CAST(42 AS BIGINT))"
+    tail = f"list_transform(range(4 * (length({word}) // 4), length({word})), lambda t: CAST(ascii(substr({word}, t + 1, 1)) AS BIGINT))"
+    h_tail = f"list_reduce({tail}, lambda h, k: {step}, {h_blocks})"
+    final = _fmix(h_tail, f"CAST(length({word}) AS BIGINT)")
+    signed = f"list_transform([{final}], lambda u: CASE WHEN u >= 2147483648 THEN u - {_M32} ELSE u END)[1]"
+    return f"CAST((({signed}) % {num_features} + {num_features}) % {num_features} AS INTEGER)"
+
+
+def _tfidf_sql(docs: str, num_features: int, keep: str = "") -> str:
+    """CTEs ``docs, words, hashed, tf, n, idf, w`` over a ``docs(id, text{keep})`` source."""
+    extra = f", {keep}" if keep else ""
+    return f"""
+docs AS ({docs}),
+words AS (SELECT id, unnest(filtered) AS word FROM (
+          SELECT id, list_filter(regexp_extract_all(lower(coalesce(text, '')), '[a-z]+'),
+                                 lambda x: NOT list_contains({_STOP_LIST}, x)) AS filtered FROM docs)),
+hashed AS (SELECT word, {bucket_sql('word', num_features)} AS bucket FROM (SELECT DISTINCT word FROM words)),
+tf AS (SELECT id, bucket, CAST(count(*) AS DOUBLE) AS tf FROM words JOIN hashed USING (word) GROUP BY id, bucket),
+n AS (SELECT count(*) AS n FROM docs),
+idf AS (SELECT b.bucket, coalesce(d.df, 0) AS df,
+               ln((CAST((SELECT n FROM n) AS DOUBLE) + 1) / (coalesce(d.df, 0) + 1)) AS idf
+        FROM (SELECT CAST(range AS INTEGER) AS bucket FROM range({num_features})) b
+        LEFT JOIN (SELECT bucket, count(*) AS df FROM tf GROUP BY bucket) d USING (bucket)),
+w AS (SELECT tf.id, tf.bucket, tf.tf * idf.idf AS weight FROM tf JOIN idf USING (bucket)),
+dense AS (SELECT docs.id{extra}, list_transform(range({num_features}), lambda b:
+                 coalesce(list_filter(e, lambda x: x.bucket = b)[1].weight, 0.0)) AS weights
+          FROM docs LEFT JOIN (SELECT id, list(struct_pack(bucket := bucket, weight := weight)) AS e FROM w GROUP BY id) g
+          USING (id))"""
+
+
+ALL_DOCS_SQL = "SELECT id, any_value(text) AS text FROM articles GROUP BY id"
+LABELLED_DOCS_SQL = """SELECT a.id, any_value(a.text) AS text, any_value(d.label) AS label
+FROM articles a JOIN corpus_dirs d ON d.corpus = a.corpus WHERE d.label IS NOT NULL GROUP BY a.id"""
+
+HASHED_TF_SQL = f"WITH {_tfidf_sql(ALL_DOCS_SQL, 20)} SELECT id, bucket, tf FROM tf"
+IDF_WEIGHTS_SQL = f"WITH {_tfidf_sql(ALL_DOCS_SQL, 20)} SELECT bucket, df, idf FROM idf"
+TFIDF_SQL = f"WITH {_tfidf_sql(ALL_DOCS_SQL, 20)} SELECT id, bucket, weight FROM w"
+
+
+def _unit(weights: str) -> str:
+    norm = f"sqrt(list_sum(list_transform({weights}, lambda x: x * x)))"
+    return f"CASE WHEN {norm} > 0 THEN list_transform({weights}, lambda x: x / {norm}) ELSE {weights} END"
+
+
+UNIT_VECTORS_SQL = f"WITH {_tfidf_sql(ALL_DOCS_SQL, 20)} SELECT id, {_unit('weights')} AS vector FROM dense"
+
+_WIDE = ", ".join(f"weights[{i + 1}] AS w{i}" for i in range(20))
+WIDE_FEATURES_SQL = f"WITH {_tfidf_sql(LABELLED_DOCS_SQL, 20, 'label')} SELECT id, {_WIDE}, label FROM dense"
+
+COLUMN_EXTENT_SQL = f"""
+WITH {_tfidf_sql(LABELLED_DOCS_SQL, 20, 'label')},
+cells AS (SELECT id, CAST(generate_subscripts(weights, 1) - 1 AS INTEGER) AS bucket, unnest(weights) AS w FROM dense)
+SELECT 'w' || bucket AS "column", min(w) AS min, max(w) AS max FROM cells GROUP BY bucket
+"""
+
+RESCALED_COLUMNS_SQL = f"""
+WITH {_tfidf_sql(LABELLED_DOCS_SQL, 20, 'label')},
+cells AS (SELECT id, CAST(generate_subscripts(weights, 1) - 1 AS INTEGER) AS bucket, unnest(weights) AS w FROM dense),
+ext AS (SELECT bucket, min(w) AS lo, max(w) AS hi FROM cells GROUP BY bucket)
+SELECT id, bucket, CASE WHEN hi = lo THEN 0.5 ELSE (w - lo) / (hi - lo) END AS scaled
+FROM cells JOIN ext USING (bucket)
+"""

@@ -7,7 +7,7 @@ Streaming queries share the SQL of their batch equivalents, since a drained
 stream must equal the batch result.
 """
 
-from tessera.plans import corpus, features, links, messages
+from tessera.plans import corpus, features, links, messages, similarity
 
 REFERENCE_SQL = {
     "labelled_corpus": corpus.LABELLED_CORPUS_SQL,
@@ -16,6 +16,27 @@ REFERENCE_SQL = {
     "corpus_ingest": corpus.CORPUS_INGEST_SQL,
     "tokens": features.TOKENS_SQL,
     "content_tokens": features.CONTENT_TOKENS_SQL,
+    "hashed_tf": features.HASHED_TF_SQL,
+    "idf_weights": features.IDF_WEIGHTS_SQL,
+    "tfidf": features.TFIDF_SQL,
+    "unit_vectors": features.UNIT_VECTORS_SQL,
+    "wide_features": features.WIDE_FEATURES_SQL,
+    "clustering_export": features.WIDE_FEATURES_SQL,
+    "column_extent": features.COLUMN_EXTENT_SQL,
+    "rescaled_columns": features.RESCALED_COLUMNS_SQL,
+    "pair_similarity": similarity.PAIR_SIMILARITY_SQL,
+    "similarity_edges": similarity.SIMILARITY_EDGES_SQL,
+    "wide_hash_similarity_edges": similarity.WIDE_HASH_SIMILARITY_EDGES_SQL,
+    "edge_export": similarity.EDGE_EXPORT_SQL,
+    "graph_vertices": similarity.GRAPH_VERTICES_SQL,
+    "transition_weights": similarity.TRANSITION_WEIGHTS_SQL,
+    "pagerank": similarity.PAGERANK_SQL,
+    "undirected_pagerank": similarity.UNDIRECTED_PAGERANK_SQL,
+    "triangle_counts": similarity.TRIANGLE_COUNTS_SQL,
+    "components": similarity.COMPONENTS_SQL,
+    "vertex_report": similarity.VERTEX_REPORT_SQL,
+    "graph_export": similarity.GRAPH_EXPORT_SQL,
+    "similarity_graph_analysis": similarity.SIMILARITY_GRAPH_ANALYSIS_SQL,
     "link_edges_clean": links.LINK_EDGES_CLEAN_SQL,
     "link_transition_weights": links.LINK_TRANSITION_WEIGHTS_SQL,
     "link_pagerank": links.LINK_PAGERANK_SQL,

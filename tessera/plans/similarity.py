@@ -17,7 +17,7 @@ from tessera.operators import graph as g
 from tessera.operators import lsh
 from tessera.operators import similarity as sim
 from tessera.operators import tfidf as tf_ops
-from tessera.plans.features import article_buckets
+from tessera.plans.features import ALL_DOCS_SQL, _tfidf_sql, _unit, article_buckets
 from tessera.session import cut_lineage, work_path
 from tessera.sources.jsonlines import write_csv, write_sorted_csv
 
@@ -178,3 +178,71 @@ def similarity_graph_analysis(
     path = os.path.join(out_dir, "vertices")
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, over views named like the tables) -------------------------------------
+
+
+def _edges_sql(threshold: float | None, num_features: int = DEFAULT_NUM_FEATURES) -> str:
+    """CTEs ending in ``v(id)`` and ``edges(src, dst, relationship)``."""
+    cond = "" if threshold is None else f"WHERE relationship > {threshold}"
+    return f"""{_tfidf_sql(ALL_DOCS_SQL, num_features)},
+unit AS (SELECT id, {_unit('weights')} AS vector FROM dense),
+v AS (SELECT id FROM docs),
+pairs AS (SELECT a.id AS src, b.id AS dst, list_dot_product(a.vector, b.vector) AS relationship
+          FROM unit a JOIN unit b ON a.id < b.id),
+edges AS (SELECT * FROM pairs {cond})"""
+
+
+def _rank_sql(edges: str) -> str:
+    rounds = []
+    for i in range(1, 11):
+        rounds.append(
+            f"r{i} AS (SELECT v.id, 0.15 + 0.85 * coalesce(s.s, 0.0) AS rank FROM v LEFT JOIN "
+            f"(SELECT e.dst, sum(r.rank * e.w) AS s FROM e JOIN r{i - 1} r ON r.id = e.src GROUP BY e.dst) s "
+            f"ON s.dst = v.id)"
+        )
+    return f"""e AS (SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS w FROM ({edges})),
+r0 AS (SELECT id, CAST(1.0 AS DOUBLE) AS rank FROM v),
+{", ".join(rounds)},
+ranks AS (SELECT id, rank * (SELECT count(*) FROM r10) / (SELECT sum(rank) FROM r10) AS pagerank FROM r10)"""
+
+
+_COMPONENTS = """und AS (SELECT src AS a, dst AS b FROM edges UNION ALL SELECT dst, src FROM edges),
+reach(id, r) AS (SELECT id, id FROM v UNION SELECT und.b, reach.r FROM reach JOIN und ON und.a = reach.id),
+comps AS (SELECT id, min(r) AS component FROM reach GROUP BY id)"""
+
+_TRIANGLES = """tri AS (SELECT e1.src AS a, e1.dst AS b, e2.dst AS c
+        FROM edges e1 JOIN edges e2 ON e2.src = e1.dst JOIN edges e3 ON e3.src = e1.src AND e3.dst = e2.dst),
+corners AS (SELECT a AS id FROM tri UNION ALL SELECT b FROM tri UNION ALL SELECT c FROM tri),
+tris AS (SELECT v.id, count(corners.id) AS count FROM v LEFT JOIN corners ON corners.id = v.id GROUP BY v.id)"""
+
+PAIR_SIMILARITY_SQL = f"WITH {_edges_sql(None)} SELECT src, dst, relationship FROM edges"
+SIMILARITY_EDGES_SQL = f"WITH {_edges_sql(DEFAULT_THRESHOLD)} SELECT src, dst, relationship FROM edges"
+WIDE_HASH_SIMILARITY_EDGES_SQL = (
+    f"WITH {_edges_sql(DEFAULT_THRESHOLD, WIDE_NUM_FEATURES)} SELECT src, dst, relationship FROM edges"
+)
+EDGE_EXPORT_SQL = (
+    f"WITH {_edges_sql(EXPORT_THRESHOLD)} SELECT CAST(src AS BIGINT) AS source, CAST(dst AS BIGINT) AS target FROM edges"
+)
+GRAPH_VERTICES_SQL = f"""WITH {_edges_sql(DEFAULT_THRESHOLD)}
+SELECT v.id, (SELECT count(*) FROM edges WHERE src = v.id) AS out_degree,
+       (SELECT count(*) FROM edges WHERE dst = v.id) AS in_degree FROM v"""
+TRANSITION_WEIGHTS_SQL = f"""WITH {_edges_sql(DEFAULT_THRESHOLD)}
+SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS weight FROM edges"""
+PAGERANK_SQL = f"WITH {_edges_sql(DEFAULT_THRESHOLD)}, {_rank_sql('SELECT src, dst FROM edges')} SELECT id, pagerank FROM ranks"
+UNDIRECTED_PAGERANK_SQL = (
+    f"WITH {_edges_sql(DEFAULT_THRESHOLD)}, "
+    f"{_rank_sql('SELECT src, dst FROM edges UNION SELECT dst, src FROM edges')} SELECT id, pagerank FROM ranks"
+)
+TRIANGLE_COUNTS_SQL = f"WITH {_edges_sql(DEFAULT_THRESHOLD)}, {_TRIANGLES} SELECT id, count FROM tris"
+COMPONENTS_SQL = f"WITH RECURSIVE {_edges_sql(DEFAULT_THRESHOLD)}, {_COMPONENTS} SELECT id, component FROM comps"
+VERTEX_REPORT_SQL = f"""WITH RECURSIVE {_edges_sql(DEFAULT_THRESHOLD)}, {_rank_sql('SELECT src, dst FROM edges')}, {_COMPONENTS}
+SELECT ranks.id, ranks.pagerank, comps.component FROM ranks JOIN comps USING (id)"""
+GRAPH_EXPORT_SQL = f"""WITH RECURSIVE {_edges_sql(EXPORT_THRESHOLD)}, {_rank_sql('SELECT src, dst FROM edges')}, {_COMPONENTS}
+SELECT CAST(ranks.id AS BIGINT) AS ID, ranks.pagerank AS PageRank, CAST(comps.component AS BIGINT) AS Component
+FROM ranks JOIN comps USING (id)"""
+SIMILARITY_GRAPH_ANALYSIS_SQL = f"""WITH RECURSIVE {_edges_sql(DEFAULT_THRESHOLD)}, {_rank_sql('SELECT src, dst FROM edges')},
+{_COMPONENTS}, {_TRIANGLES}
+SELECT ranks.id, ranks.pagerank, tris.count AS triangles, comps.component
+FROM ranks JOIN tris USING (id) JOIN comps USING (id)"""
