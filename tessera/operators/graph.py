@@ -90,12 +90,18 @@ def symmetric_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     )
 
 
+#: Per-vertex tables (ranks, component labels) up to this many rows are broadcast.
+MAX_BROADCAST_VERTICES = 1_000_000
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     iterations: int = 10,
     reset: float = 0.15,
     hot_degree: int | None = None,
+    max_broadcast_vertices: int = MAX_BROADCAST_VERTICES,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """``(id, pagerank)`` by fixed-round PageRank.
 
@@ -103,35 +109,54 @@ def pagerank(
     u -> v of r(u) / out(u)``; rank held by vertices without out-edges is not
     redistributed. The result is scaled once so the ranks sum to the vertex count.
     ``edges`` are ``(src, dst)`` pairs, distinct.
+
+    When the vertex count is at most ``max_broadcast_vertices`` (checked), the rank
+    table is broadcast each round and the edges are scanned in place; otherwise
+    edges are hash-partitioned by source once, hot sources are split off, and each
+    round joins without re-shuffling the edges. Ranks are checkpointed every
+    ``checkpoint_every`` rounds, which bounds both the plan depth and the work
+    redone after a lost executor.
     """
     spark = vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.select("src", "dst")
     out_d = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = edges.join(out_d, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+    verts = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"))
+    n_vertices = verts.count()
+    small = n_vertices <= max_broadcast_vertices
 
-    n_edges = edges.count()
-    threshold = hot_degree or max(1000, math.ceil(n_edges / 1000))
-    # At most n_edges / threshold sources can reach the threshold: a proven bound.
-    hot = out_d.where(F.col("out") >= threshold).select("src")
-    cold_edges = cut_lineage(weighted.join(F.broadcast(hot), "src", "left_anti").repartition(parts, "src"))
-    hot_edges = cut_lineage(weighted.join(F.broadcast(hot), "src", "left_semi"))
+    if small:
+        all_edges = cut_lineage(weighted)
+    else:
+        n_edges = edges.count()
+        threshold = hot_degree or max(1000, math.ceil(n_edges / 1000))
+        # At most n_edges / threshold sources can reach the threshold: a proven bound.
+        hot = out_d.where(F.col("out") >= threshold).select("src")
+        cold_edges = cut_lineage(weighted.join(F.broadcast(hot), "src", "left_anti").repartition(parts, "src"))
+        hot_edges = cut_lineage(weighted.join(F.broadcast(hot), "src", "left_semi"))
 
-    verts = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"))
     ranks = verts.select("id", F.lit(1.0).alias("rank"))
-    for _ in range(iterations):
-        cold = cold_edges.join(ranks, cold_edges["src"] == ranks["id"]).select(
-            "dst", (F.col("rank") * F.col("w")).alias("c")
-        )
-        hot_ranks = ranks.join(F.broadcast(hot), ranks["id"] == hot["src"], "left_semi")
-        hot_c = hot_edges.join(F.broadcast(hot_ranks), hot_edges["src"] == hot_ranks["id"]).select(
-            "dst", (F.col("rank") * F.col("w")).alias("c")
-        )
-        contrib = cold.unionByName(hot_c).groupBy("dst").agg(F.sum("c").alias("s"))
+    for round_no in range(1, iterations + 1):
+        if small:
+            contrib_rows = all_edges.join(F.broadcast(ranks), all_edges["src"] == ranks["id"]).select(
+                "dst", (F.col("rank") * F.col("w")).alias("c")
+            )
+        else:
+            cold = cold_edges.join(ranks, cold_edges["src"] == ranks["id"]).select(
+                "dst", (F.col("rank") * F.col("w")).alias("c")
+            )
+            hot_ranks = ranks.join(F.broadcast(hot), ranks["id"] == hot["src"], "left_semi")
+            hot_c = hot_edges.join(F.broadcast(hot_ranks), hot_edges["src"] == hot_ranks["id"]).select(
+                "dst", (F.col("rank") * F.col("w")).alias("c")
+            )
+            contrib_rows = cold.unionByName(hot_c)
+        contrib = contrib_rows.groupBy("dst").agg(F.sum("c").alias("s"))
         ranks = verts.join(contrib, verts["id"] == contrib["dst"], "left").select(
             "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
         )
-        ranks = cut_lineage(ranks)
+        if round_no % checkpoint_every == 0 or round_no == iterations:
+            ranks = cut_lineage(ranks)
     stats = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
     if not stats["n"]:
         return ranks.select("id", F.col("rank").alias("pagerank"))
@@ -139,13 +164,22 @@ def pagerank(
     return ranks.select("id", (F.col("rank") * F.lit(factor)).alias("pagerank"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(
+    vertices: DataFrame,
+    edges: DataFrame,
+    max_rounds: int = 200,
+    max_broadcast_vertices: int = MAX_BROADCAST_VERTICES,
+) -> DataFrame:
     """``(id, component)`` with the smallest id reachable from each vertex, edges undirected.
 
     Large-star / small-star rounds run until the edge set is a forest of stars
     centred on each component's smallest id; the loop fails loudly if that does not
-    happen within ``max_rounds``.
+    happen within ``max_rounds``. The per-node minimum tables have one row per
+    vertex; when the vertex count is at most ``max_broadcast_vertices`` (checked)
+    they are broadcast, otherwise joined by shuffle with adaptive skew splitting.
     """
+    n_vertices = vertices.select("id").distinct().count()
+    spread = F.broadcast if n_vertices <= max_broadcast_vertices else (lambda df: df)
     e = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).where(
         F.col("hi") != F.col("lo")
     ).distinct()
@@ -154,13 +188,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         # Large star: connect every larger neighbour of u to the smallest member of u's neighbourhood.
         smallest = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
         large = (
-            e.join(smallest, e["lo"] == smallest["node"], "left")
+            e.join(spread(smallest), e["lo"] == smallest["node"], "left")
             .select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo"))
             .distinct()
         )
         # Small star: connect u and its smaller neighbours to the smallest of them.
         smallest2 = large.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
-        joined = large.join(smallest2, large["hi"] == smallest2["node"])
+        joined = large.join(spread(smallest2), large["hi"] == smallest2["node"])
         small = (
             joined.select(
                 F.explode(

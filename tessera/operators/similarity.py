@@ -23,11 +23,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.functions.shipping import ship_by_value
+from tessera.session import cut_lineage
 
 ship_by_value(__name__)
 
@@ -64,7 +66,11 @@ def _tile_scorer(threshold: float | None, dims: int, sparse: bool):
     def score(table: pa.Table) -> pa.Table:
         lo = table.column("lo")[0].as_py()
         hi = table.column("hi")[0].as_py()
-        ids = np.array(table.column("id").to_pylist(), dtype=object).astype(str)
+        id_array = table.column("id").combine_chunks()
+        # Rank ids by code point once per tile; pairs are then oriented by integer rank.
+        names = np.array(id_array.to_pylist(), dtype=object).astype(str)
+        rank = np.empty(len(names), dtype=np.int64)
+        rank[np.argsort(names, kind="stable")] = np.arange(len(names))
         block = table.column("block").to_numpy()
         if lo == hi:
             rows = np.nonzero(block == lo)[0]
@@ -72,7 +78,7 @@ def _tile_scorer(threshold: float | None, dims: int, sparse: bool):
             sims = m @ m.T
             i, j = np.triu_indices(len(rows), k=1)
             s = sims[i, j]
-            a_ids, b_ids = ids[rows][i], ids[rows][j]
+            ga, gb = rows[i], rows[j]
         else:
             rows_a = np.nonzero(block == lo)[0]
             rows_b = np.nonzero(block == hi)[0]
@@ -82,20 +88,14 @@ def _tile_scorer(threshold: float | None, dims: int, sparse: bool):
             else:
                 i, j = np.nonzero(sims > threshold)
             s = sims[i, j]
-            a_ids, b_ids = ids[rows_a][i], ids[rows_b][j]
+            ga, gb = rows_a[i], rows_b[j]
         if threshold is not None:
             keep = s > threshold
-            s, a_ids, b_ids = s[keep], a_ids[keep], b_ids[keep]
-        first = a_ids < b_ids
-        src = np.where(first, a_ids, b_ids)
-        dst = np.where(first, b_ids, a_ids)
-        return pa.table(
-            {
-                "src": pa.array(src.tolist(), pa.string()),
-                "dst": pa.array(dst.tolist(), pa.string()),
-                "relationship": pa.array(s, pa.float64()),
-            }
-        )
+            s, ga, gb = s[keep], ga[keep], gb[keep]
+        first = rank[ga] < rank[gb]
+        src = pc.take(id_array, pa.array(np.where(first, ga, gb)))
+        dst = pc.take(id_array, pa.array(np.where(first, gb, ga)))
+        return pa.table({"src": src, "dst": dst, "relationship": pa.array(s, pa.float64())})
 
     return score
 
@@ -119,6 +119,9 @@ def all_pairs(
     whose dot product is strictly above it are returned.
     """
     cols = ["indices", "values"] if sparse else ["vector"]
+    # The vectors are small next to the pairs; materializing them once lets the block
+    # count and the tile job share one computation of the features.
+    vectors = cut_lineage(vectors.select("id", *cols))
     n = vectors.count()
     blocks = block_count(n, block_rows)
     keyed = vectors.select("id", *cols, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))

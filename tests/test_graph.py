@@ -28,8 +28,8 @@ def test_pagerank_hot_split_is_exact(spark):
     rng = np.random.default_rng(1)
     edges = sorted({(0, int(x)) for x in rng.integers(1, 60, 50)} | {(int(a), int(b)) for a, b in rng.integers(1, 60, (80, 2)) if a < b})
     v, e = frames(spark, edges, set(range(60)))
-    plain = {r["id"]: r["pagerank"] for r in g.pagerank(v, e, hot_degree=10**9).collect()}
-    split = {r["id"]: r["pagerank"] for r in g.pagerank(v, e, hot_degree=3).collect()}
+    plain = {r["id"]: r["pagerank"] for r in g.pagerank(v, e).collect()}
+    split = {r["id"]: r["pagerank"] for r in g.pagerank(v, e, hot_degree=3, max_broadcast_vertices=0).collect()}
     for k in plain:
         assert split[k] == pytest.approx(plain[k], abs=1e-12)
 
