@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tessera.functions.shipping import ship_by_value
-from tessera.session import cut_lineage
+from tessera.session import bucketed_table, cut_lineage
 
 ship_by_value(__name__)
 
@@ -111,11 +111,11 @@ def pagerank(
     ``edges`` are ``(src, dst)`` pairs, distinct.
 
     When the vertex count is at most ``max_broadcast_vertices`` (checked), the rank
-    table is broadcast each round and the edges are scanned in place; otherwise
-    edges are hash-partitioned by source once, hot sources are split off, and each
-    round joins without re-shuffling the edges. Ranks are checkpointed every
-    ``checkpoint_every`` rounds, which bounds both the plan depth and the work
-    redone after a lost executor.
+    table is broadcast each round and the edges are scanned in place, with a
+    checkpoint every ``checkpoint_every`` rounds. Otherwise the edges are written
+    once as a table bucketed by source, hot sources are split off and their ranks
+    broadcast, and each round's ranks are written bucketed by id, so every round's
+    join reads both sides in place without an exchange.
     """
     spark = vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -133,8 +133,9 @@ def pagerank(
         threshold = hot_degree or max(1000, math.ceil(n_edges / 1000))
         # At most n_edges / threshold sources can reach the threshold: a proven bound.
         hot = out_d.where(F.col("out") >= threshold).select("src")
-        cold_edges = cut_lineage(weighted.join(F.broadcast(hot), "src", "left_anti").repartition(parts, "src"))
+        cold_edges = bucketed_table(weighted.join(F.broadcast(hot), "src", "left_anti"), "src", parts, "edges")
         hot_edges = cut_lineage(weighted.join(F.broadcast(hot), "src", "left_semi"))
+        verts = bucketed_table(verts, "id", parts, "vertices")
 
     ranks = verts.select("id", F.lit(1.0).alias("rank"))
     for round_no in range(1, iterations + 1):
@@ -155,7 +156,11 @@ def pagerank(
         ranks = verts.join(contrib, verts["id"] == contrib["dst"], "left").select(
             "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
         )
-        if round_no % checkpoint_every == 0 or round_no == iterations:
+        if not small:
+            # Each round's ranks are a table bucketed like the edges: the next round's
+            # join reads both in place, and a lost executor costs at most one round.
+            ranks = bucketed_table(ranks, "id", parts, "ranks")
+        elif round_no % checkpoint_every == 0 or round_no == iterations:
             ranks = cut_lineage(ranks)
     stats = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
     if not stats["n"]:

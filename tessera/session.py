@@ -103,3 +103,24 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def bucketed_table(df: DataFrame, key: str, buckets: int, name: str) -> DataFrame:
+    """Write ``df`` as a table bucketed and sorted by ``key`` in the shared work folder; read it back.
+
+    Bucketed scans report their hash partitioning, so joins between tables bucketed
+    the same way on the join key run without an exchange, even under adaptive
+    execution, which does not carry partitioning through checkpoints. Iterative jobs
+    use this to keep a large edge table in place across rounds.
+    """
+    spark = df.sparkSession
+    table = f"tessera_{name}_{uuid.uuid4().hex[:12]}"
+    (
+        df.repartition(buckets, key)
+        .write.bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", work_path(spark, table))
+        .mode("overwrite")
+        .saveAsTable(table)
+    )
+    return spark.table(table)
