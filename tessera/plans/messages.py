@@ -181,11 +181,23 @@ def first_deliveries(tweets: DataFrame) -> DataFrame:
 
 
 def matched_messages(spark: SparkSession, data_dir: str, list_name: str = "first_match10") -> DataFrame:
-    """``(tweet_id, detail, hashtag)`` for each message that matched a watch term."""
+    """``(tweet_id, detail, hashtag)`` for each message that matched a watch term.
+
+    Only ``(tweet_id, received_at)`` pairs are shuffled to find each message's first
+    delivery; whole rows move only for first deliveries that matched, which are
+    tagged on the map side.
+    """
     terms = watch_list(spark, data_dir, list_name)
-    firsts = first_deliveries(tables.tweets(spark, data_dir))
-    tagged = firsts.select("tweet_id", "detail", m.first_contained(F.col("detail.text"), terms).alias("hashtag"))
-    return tagged.where(F.col("hashtag").isNotNull())
+    tweets = tables.tweets(spark, data_dir)
+    firsts = tweets.groupBy("tweet_id").agg(F.min("received_at").alias("_first_at"))
+    tagged = tag_first_match(tweets, terms).where(F.col("hashtag").isNotNull())
+    chosen = tagged.join(
+        firsts, (tagged["tweet_id"] == firsts["tweet_id"]) & (tagged["received_at"] == firsts["_first_at"]), "left_semi"
+    )
+    # Rows equal in (tweet_id, received_at) are copies; keep one.
+    return chosen.dropDuplicates(["tweet_id"]).select(
+        "tweet_id", F.struct(*[F.col(c) for c in DETAIL_FIELDS]).alias("detail"), "hashtag"
+    )
 
 
 def count_terms(tagged: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from tessera.plans.messages import MAX_WATCH_TERMS
+from tessera.session import bounded_rows
 from tessera.sources.schemas import RELAY_LINES, TWEETS
 from tessera.streaming import hashtags, relay, tagging
 from tessera.streaming.io import file_stream, latest_batch, resolve_upserts
@@ -69,7 +71,7 @@ def term_counters_job(spark: SparkSession, landing: str, terms: DataFrame, work_
     ``terms`` is the watch list as ``(position, term)``.
     """
     sink, ck = _paths(work_dir, "counters")
-    term_list = [r["term"] for r in terms.orderBy("position").collect()]
+    term_list = _terms(terms)
     tagging.start_counters(file_stream(spark, landing, TWEETS), terms, term_list, sink, ck)
     empty = terms.select("position", "term", F.lit(0).cast("long").alias("count"))
     published = _latest_or_none(spark, sink)
@@ -78,11 +80,16 @@ def term_counters_job(spark: SparkSession, landing: str, terms: DataFrame, work_
 
 def live_term_counters_job(spark: SparkSession, landing: str, terms: DataFrame, work_dir: str) -> DataFrame:
     """Tag messages once into a sink and keep live per-term counters; returns the counters."""
-    term_list = [r["term"] for r in terms.orderBy("position").collect()]
+    term_list = _terms(terms)
     tagged_job(spark, landing, term_list, work_dir)
     return term_counters_job(spark, landing, terms, work_dir)
 
 
+def _terms(terms: DataFrame) -> list[str]:
+    """A watch list's terms in position order; the list is checked to be configuration-sized."""
+    return [r["term"] for r in bounded_rows(terms.orderBy("position"), MAX_WATCH_TERMS, "watch list")]
+
+
 def _latest_or_none(spark: SparkSession, root: str):
     """The latest published batch, or None when no batch with data has been published yet."""
     try:

@@ -62,18 +62,30 @@ def start_tagged(messages: DataFrame, terms: list[str], sink: str, checkpoint: s
     return run_to_end(writer) if available_now else writer.start()
 
 
-def counter_stream(messages: DataFrame, terms: list[str]) -> DataFrame:
-    """Streaming ``(term, count)`` of distinct matched messages per term."""
-    tagged = tag(messages.select("tweet_id", "text"), terms)
-    return (
-        tagged.dropDuplicates(["tweet_id"])
-        .groupBy(F.col("hashtag").alias("term"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+def counter_stream(messages: DataFrame, terms: list[str], dedup_horizon: str | None = None) -> DataFrame:
+    """Streaming ``(term, count)`` of distinct matched messages per term.
+
+    By default every matched ``tweet_id`` is remembered for good, which is exact
+    whatever the redelivery delay. With ``dedup_horizon`` (such as ``"1 hour"``) ids
+    are forgotten once the ``received_at`` watermark passes them by that much,
+    bounding the state when redeliveries are known to arrive within the horizon.
+    """
+    if dedup_horizon:
+        tagged = tag(messages.select("tweet_id", "received_at", "text"), terms)
+        unique = tagged.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["tweet_id"])
+    else:
+        unique = tag(messages.select("tweet_id", "text"), terms).dropDuplicates(["tweet_id"])
+    return unique.groupBy(F.col("hashtag").alias("term")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def start_counters(
-    messages: DataFrame, terms: DataFrame, term_list: list[str], sink: str, checkpoint: str, available_now: bool = True
+    messages: DataFrame,
+    terms: DataFrame,
+    term_list: list[str],
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    dedup_horizon: str | None = None,
 ):
     """Publish the full zero-filled counter table into ``sink/batch_id=<n>`` after each batch."""
 
@@ -84,7 +96,7 @@ def start_counters(
         write_batch(full, sink, batch_id)
 
     writer = (
-        counter_stream(messages, term_list)
+        counter_stream(messages, term_list, dedup_horizon)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)

@@ -61,3 +61,24 @@ def test_counters_and_tagging_equal_batch(spark):
     emitted = spark.read.parquet(os.path.join(work, "tagged", "out"))
     assert emitted.count() == emitted.select("tweet_id").distinct().count() == firsts.where(F.col("hashtag").isNotNull()).count()
     assert "received_at" not in emitted.select("detail.*").columns
+
+
+def test_counters_with_dedup_horizon(spark):
+    from tessera.streaming import tagging
+    from tessera.streaming.io import file_stream, latest_batch
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(work, "landing")
+    land(spark, landing, rows(0, 9))
+    land(spark, landing, rows(9, 9))
+    terms_list = ["#data", "#Rocket", "#NBA", "#lol"]
+    terms = spark.createDataFrame(list(enumerate(terms_list, 1)), "position int, term string")
+    sink = os.path.join(work, "out")
+    tagging.start_counters(
+        file_stream(spark, landing, TWEETS), terms, terms_list, sink, os.path.join(work, "ck"), dedup_horizon="1 hour"
+    )
+    got = sorted(tuple(r) for r in latest_batch(spark, sink).collect())
+    everything = spark.createDataFrame(rows(0, 18), TWEETS)
+    firsts = plans.first_delivery(plans.tag_first_match(everything, terms_list), "hashtag")
+    want = sorted(tuple(r) for r in plans.zero_fill(plans.count_terms(firsts), terms).collect())
+    assert got == want
