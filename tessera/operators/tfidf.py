@@ -9,16 +9,16 @@ Plan shape, chosen for large corpora:
 * Term frequencies come from ``explode`` + ``groupBy(id, bucket)``. The input is
   already hash-partitioned by ``id`` after de-duplication, and that partitioning
   satisfies the grouping, so no further exchange is planned.
-* Document frequencies are a ``num_features``-row aggregate; the IDF table is
-  therefore proven small and joins back by broadcast. The document count N is a
-  scalar subquery, not a driver-side loop.
+* Document frequencies and the document count N are one aggregate of at most
+  ``num_features + 1`` rows; the IDF table is therefore proven small and joins
+  back by broadcast, and no driver-side loop or second pass is involved.
 * Dense vectors are rebuilt per article with one more grouping on the same
   partitioning; articles without words stay as zero vectors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import DEFAULT_NUM_FEATURES, hash_buckets, without_stop_words, words
@@ -41,15 +41,6 @@ def bucketed_articles(articles: DataFrame, num_features: int = DEFAULT_NUM_FEATU
     return distinct_articles(featurized)
 
 
-def term_frequencies_with_empty(bucketed: DataFrame) -> DataFrame:
-    """``(id, bucket, tf)``; an article without words keeps one row with a null bucket."""
-    return (
-        bucketed.select("id", F.explode_outer("buckets").alias("bucket"))
-        .groupBy("id", "bucket")
-        .agg(F.count(F.lit(1)).cast("double").alias("tf"))
-    )
-
-
 def term_frequencies(bucketed: DataFrame) -> DataFrame:
     """``(id, bucket, tf)``: word occurrences per article and bucket; colliding words add up."""
     return (
@@ -63,27 +54,30 @@ def idf_table(bucketed: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) ->
     """``(bucket, df, idf)`` for every bucket, with ``idf = ln((N + 1) / (df + 1))``.
 
     N counts every distinct article, including those without words. Each article
-    counts once per bucket it uses, so the aggregate reads distinct buckets per
-    article, computed without a shuffle.
+    counts once per bucket it uses, plus once under the sentinel bucket -1, so N
+    and every df come from one aggregate over the same de-duplicated input (whose
+    shuffle the term frequencies reuse). The aggregate has at most
+    ``num_features + 1`` rows, so finishing it on one task is bounded work.
     """
     spark = bucketed.sparkSession
-    n_docs = bucketed.select(F.count(F.lit(1))).scalar()
-    used = (
-        bucketed.select(F.explode(F.array_distinct("buckets")).alias("bucket"))
+    counts = (
+        bucketed.select(F.explode(F.array_union(F.array_distinct("buckets"), F.array(F.lit(-1)))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("df"))
     )
-    buckets = spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))
+    slots = spark.range(-1, num_features).select(F.col("id").cast("int").alias("bucket"))
+    full = slots.join(F.broadcast(counts), "bucket", "left").select(
+        "bucket", F.coalesce(F.col("df"), F.lit(0)).cast("long").alias("df")
+    )
+    whole = Window.partitionBy(F.lit(0))
+    n_docs = F.max(F.when(F.col("bucket") == F.lit(-1), F.col("df"))).over(whole)
     return (
-        buckets.join(F.broadcast(used), "bucket", "left")
-        .select(
-            "bucket",
-            F.coalesce(F.col("df"), F.lit(0)).cast("long").alias("df"),
-        )
+        full.select("bucket", "df", n_docs.alias("n"))
+        .where(F.col("bucket") >= F.lit(0))
         .select(
             "bucket",
             "df",
-            F.log((n_docs.cast("double") + F.lit(1.0)) / (F.col("df").cast("double") + F.lit(1.0))).alias("idf"),
+            F.log((F.col("n").cast("double") + F.lit(1.0)) / (F.col("df").cast("double") + F.lit(1.0))).alias("idf"),
         )
     )
 

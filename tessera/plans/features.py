@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import DEFAULT_NUM_FEATURES, ENGLISH_STOP_WORDS, without_stop_words, words
 from tessera.operators import tfidf as tf_ops
 from tessera.plans.corpus import labelled_articles
+from tessera.session import cut_lineage
 from tessera.sources import tables
 
 
@@ -67,7 +68,12 @@ def wide_features(spark: SparkSession, data_dir: str, num_features: int = DEFAUL
 
 def column_extent(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(column, min, max)`` of each wide weight column over the labelled corpus."""
-    wide = wide_features(spark, data_dir, num_features)
+    return extents(labelled_weights(spark, data_dir, num_features), num_features)
+
+
+def extents(dense: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``(column, min, max)`` of each dimension of ``weights``: one aggregate row, unpivoted."""
+    wide = dense.select(*tf_ops.wide_columns(F.col("weights"), num_features))
     names = [f"w{i}" for i in range(num_features)]
     aggs = wide.agg(
         *[F.min(c).alias(f"min_{c}") for c in names], *[F.max(c).alias(f"max_{c}") for c in names]
@@ -94,8 +100,8 @@ def rescaled_columns(
     The extents are one aggregate row (two numbers per column), brought to the
     driver once and applied as literals.
     """
-    dense = labelled_weights(spark, data_dir, num_features)
-    ext = {r["column"]: (r["min"], r["max"]) for r in column_extent(spark, data_dir, num_features).collect()}
+    dense = cut_lineage(labelled_weights(spark, data_dir, num_features))
+    ext = {r["column"]: (r["min"], r["max"]) for r in extents(dense, num_features).collect()}
     lo = F.array(*[F.lit(float(ext[f"w{i}"][0] if ext else 0.0)) for i in range(num_features)])
     hi = F.array(*[F.lit(float(ext[f"w{i}"][1] if ext else 0.0)) for i in range(num_features)])
     cells = dense.select("id", F.posexplode("weights").alias("bucket", "w"))

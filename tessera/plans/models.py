@@ -18,7 +18,7 @@ from tessera.functions.text import DEFAULT_NUM_FEATURES
 from tessera.operators import clustering as cl
 from tessera.operators import tfidf as tf_ops
 from tessera.plans.features import labelled_weights
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources.jsonlines import write_csv
 
 CENTRE_SCHEMA = StructType(
@@ -30,8 +30,13 @@ CENTRE_SCHEMA = StructType(
 
 
 def model_input(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
-    """``(id, label, weights, features)`` in a fixed partitioning and order, so fits repeat."""
-    return cl.with_vector(cl.fixed_order(labelled_weights(spark, data_dir, num_features)))
+    """``(id, label, weights, features)`` in a fixed partitioning and order, so fits repeat.
+
+    The table (one short vector per article) is materialized once in the shared
+    checkpoint folder: iterative fitters pass over it many times, and online LDA
+    does not cache its input, so the text pipeline would otherwise rerun per pass.
+    """
+    return cut_lineage(cl.with_vector(cl.fixed_order(labelled_weights(spark, data_dir, num_features))))
 
 
 def fitted_kmeans(spark: SparkSession, data_dir: str, k: int = 3):
