@@ -30,7 +30,7 @@ def running_totals(texts: DataFrame) -> DataFrame:
     return hashtag_stream(texts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
 
 
-def start_totals(texts: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+def start_totals(texts: DataFrame, sink: str, checkpoint: str, available_now: bool = True, interval: str = "1 second"):
     """Keep running totals and upsert the changed keys into ``sink`` after each batch."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +42,7 @@ def start_totals(texts: DataFrame, sink: str, checkpoint: str, available_now: bo
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
     )
-    return run_to_end(writer) if available_now else writer.start()
+    return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()
 
 
 def leaderboard_stream(texts: DataFrame, terms: list[str]) -> DataFrame:
@@ -55,7 +55,7 @@ def top_k(counts: DataFrame, k: int) -> DataFrame:
     return counts.orderBy(F.desc("hashtag_count"), F.asc("hashtag")).limit(k)
 
 
-def start_leaderboard(texts: DataFrame, terms: list[str], sink: str, checkpoint: str, k: int = 10, available_now: bool = True):
+def start_leaderboard(texts: DataFrame, terms: list[str], sink: str, checkpoint: str, k: int = 10, available_now: bool = True, interval: str = "1 second"):
     """Republish the watch-list top ``k`` into ``sink/batch_id=<n>`` after every batch with data."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -67,4 +67,4 @@ def start_leaderboard(texts: DataFrame, terms: list[str], sink: str, checkpoint:
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return run_to_end(writer) if available_now else writer.start()
+    return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.plans.messages import MAX_WATCH_TERMS
 from tessera.session import bounded_rows
@@ -31,7 +32,10 @@ def hashtag_totals_job(spark: SparkSession, landing: str, work_dir: str) -> Data
     """Running hashtag totals over landed message files; returns the keyed totals table."""
     sink, ck = _paths(work_dir, "totals")
     hashtags.start_totals(file_stream(spark, landing, TWEETS).select("text"), sink, ck)
-    return resolve_upserts(spark, sink, "hashtag").select("hashtag", F.col("hashtag_count").cast("long"))
+    try:
+        return resolve_upserts(spark, sink, "hashtag").select("hashtag", F.col("hashtag_count").cast("long"))
+    except AnalysisException:
+        return spark.createDataFrame([], TOTALS)
 
 
 def leaderboard_job(spark: SparkSession, landing: str, terms: list[str], work_dir: str, k: int = 10) -> DataFrame:
@@ -45,8 +49,8 @@ def relay_extract_job(spark: SparkSession, landing: str, work_dir: str) -> tuple
     """Texts and quarantined lines of landed relay-line files: ``(texts, quarantine)``."""
     out, ck = _paths(work_dir, "relay")
     relay.start_extract(file_stream(spark, landing, RELAY_LINES), out, ck)
-    texts = spark.read.parquet(os.path.join(out, "texts")).drop("batch_id")
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).drop("batch_id")
+    texts = _read_or_empty(spark, os.path.join(out, "texts"), "line_no bigint, text string")
+    quarantine = _read_or_empty(spark, os.path.join(out, "quarantine"), "line_no bigint, line string, reason string")
     return texts, quarantine
 
 
@@ -62,7 +66,7 @@ def tagged_job(spark: SparkSession, landing: str, terms: list[str], work_dir: st
     """Each matched message once, whole, with its term, from landed message files."""
     sink, ck = _paths(work_dir, "tagged")
     tagging.start_tagged(file_stream(spark, landing, TWEETS), terms, sink, ck)
-    return spark.read.parquet(sink)
+    return spark.read.schema(TAGGED).parquet(sink)
 
 
 def term_counters_job(spark: SparkSession, landing: str, terms: DataFrame, work_dir: str) -> DataFrame:
@@ -85,6 +89,24 @@ def live_term_counters_job(spark: SparkSession, landing: str, terms: DataFrame,
     return term_counters_job(spark, landing, terms, work_dir)
 
 
+TOTALS = "hashtag string, hashtag_count bigint"
+TAGGED = StructType(
+    [
+        StructField("tweet_id", LongType()),
+        StructField("detail", StructType([f for f in TWEETS.fields if f.name in tagging.DETAIL_FIELDS])),
+        StructField("hashtag", StringType()),
+    ]
+)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of per-batch folders under ``path``, or an empty table before any batch had data."""
+    try:
+        return spark.read.parquet(path).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _terms(terms: DataFrame) -> list[str]:
     """A watch list's terms in position order; the list is checked to be configuration-sized."""
     return [r["term"] for r in bounded_rows(terms.orderBy("position"), MAX_WATCH_TERMS, "watch list")]

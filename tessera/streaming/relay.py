@@ -21,7 +21,7 @@ def texts(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", m.relay_text(F.col("line")).alias("text")).where(F.col("text").isNotNull())
 
 
-def start_extract(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+def start_extract(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, interval: str = "1 second"):
     """Write texts to ``out_dir/texts`` and reasons to ``out_dir/quarantine`` per batch."""
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -42,4 +42,4 @@ def start_extract(lines: DataFrame, out_dir: str, checkpoint: str, available_now
             parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
-    return run_to_end(writer) if available_now else writer.start()
+    return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()

@@ -50,7 +50,7 @@ def first_deliveries(tagged: DataFrame) -> DataFrame:
     return firsts.select("tweet_id", F.struct(*[F.col(c) for c in DETAIL_FIELDS]).alias("detail"), "hashtag")
 
 
-def start_tagged(messages: DataFrame, terms: list[str], sink: str, checkpoint: str, available_now: bool = True):
+def start_tagged(messages: DataFrame, terms: list[str], sink: str, checkpoint: str, available_now: bool = True, interval: str = "1 second"):
     """Append each newly matched message, whole, with its term, to the Parquet ``sink``."""
     writer = (
         first_deliveries(tag(messages, terms))
@@ -59,7 +59,7 @@ def start_tagged(messages: DataFrame, terms: list[str], sink: str, checkpoint: s
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    return run_to_end(writer) if available_now else writer.start()
+    return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()
 
 
 def counter_stream(messages: DataFrame, terms: list[str], dedup_horizon: str | None = None) -> DataFrame:
@@ -85,6 +85,7 @@ def start_counters(
     sink: str,
     checkpoint: str,
     available_now: bool = True,
+    interval: str = "1 second",
     dedup_horizon: str | None = None,
 ):
     """Publish the full zero-filled counter table into ``sink/batch_id=<n>`` after each batch."""
@@ -101,4 +102,4 @@ def start_counters(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return run_to_end(writer) if available_now else writer.start()
+    return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()

@@ -82,3 +82,21 @@ def test_counters_with_dedup_horizon(spark):
     firsts = plans.first_delivery(plans.tag_first_match(everything, terms_list), "hashtag")
     want = sorted(tuple(r) for r in plans.zero_fill(plans.count_terms(firsts), terms).collect())
     assert got == want
+
+
+def test_empty_input_gives_empty_results(spark):
+    terms = spark.createDataFrame([(1, "#a")], "position int, term string")
+    runs = {
+        "totals": lambda landing, work: jobs.hashtag_totals_job(spark, landing, work),
+        "leaderboard": lambda landing, work: jobs.leaderboard_job(spark, landing, ["#a"], work),
+        "relay": lambda landing, work: jobs.relay_extract_job(spark, landing, work)[0],
+        "tagged": lambda landing, work: jobs.tagged_job(spark, landing, ["#a"], work),
+    }
+    for run in runs.values():
+        work = tempfile.mkdtemp(prefix="stream-empty-")
+        landing = os.path.join(work, "landing")
+        os.makedirs(landing)
+        assert run(landing, work).count() == 0
+    work = tempfile.mkdtemp(prefix="stream-empty-")
+    os.makedirs(os.path.join(work, "landing"))
+    assert [tuple(r) for r in jobs.term_counters_job(spark, os.path.join(work, "landing"), terms, work).collect()] == [(1, "#a", 0)]
