@@ -174,12 +174,14 @@ def connected_components(
     edges: DataFrame,
     max_rounds: int = 200,
     max_broadcast_vertices: int = MAX_BROADCAST_VERTICES,
+    assume_distinct: bool = False,
 ) -> DataFrame:
     """``(id, component)`` with the smallest id reachable from each vertex, edges undirected.
 
     Large-star / small-star rounds run until the edge set is a forest of stars
     centred on each component's smallest id; the loop fails loudly if that does not
-    happen within ``max_rounds``. The per-node minimum tables have one row per
+    happen within ``max_rounds``. ``assume_distinct`` skips de-duplicating edges
+    that are already distinct as unordered pairs. The per-node minimum tables have one row per
     vertex; when the vertex count is at most ``max_broadcast_vertices`` (checked)
     they are broadcast, otherwise joined by shuffle with adaptive skew splitting.
     """
@@ -187,8 +189,9 @@ def connected_components(
     spread = F.broadcast if n_vertices <= max_broadcast_vertices else (lambda df: df)
     e = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).where(
         F.col("hi") != F.col("lo")
-    ).distinct()
-    e = cut_lineage(e)
+    )
+    if not assume_distinct:
+        e = cut_lineage(e.distinct())
     for _ in range(max_rounds):
         # Large star: connect every larger neighbour of u to the smallest member of u's neighbourhood.
         smallest = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
@@ -318,7 +321,8 @@ def dense_triangle_counts(vertices: DataFrame, und: DataFrame, block_rows: int =
             )
         ).alias("tile"),
     ).select("idx", "nbrs", "block", "tile.lo", "tile.hi")
-    partial = tiles.groupBy("lo", "hi").applyInArrow(_triangle_tile(n), TRIANGLE_SCHEMA)
+    parts = max(blocks * (blocks + 1) // 2, int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partial = tiles.repartition(parts, "lo", "hi").groupBy("lo", "hi").applyInArrow(_triangle_tile(n), TRIANGLE_SCHEMA)
     totals = partial.groupBy("idx").agg((F.sum("t") / F.lit(2.0)).alias("t"))
     return index.join(totals, "idx", "left").select(
         "id", F.round(F.coalesce(F.col("t"), F.lit(0.0))).cast("long").alias("count")
@@ -331,17 +335,23 @@ def prefers_dense(n_vertices: int, n_edges: int, max_vertices: int = 60_000) ->
     return 0 < n_vertices <= max_vertices and 50.0 * float(n_edges) ** 1.5 > float(n_vertices) ** 3
 
 
-def triangle_counts(vertices: DataFrame, edges: DataFrame, method: str = "auto") -> DataFrame:
+def triangle_counts(
+    vertices: DataFrame, edges: DataFrame, method: str = "auto", assume_distinct: bool = False
+) -> DataFrame:
     """``(id, count)``: triangles through each vertex, edges undirected; 0 when none.
 
     ``method`` is ``"sparse"`` (degree-ordered neighbour intersection), ``"dense"``
     (tiled adjacency products) or ``"auto"``, which picks by vertex and edge counts.
+    ``assume_distinct`` skips de-duplicating edges already distinct as unordered pairs.
     """
     und = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).where(
         F.col("a") != F.col("b")
-    ).distinct()
+    )
+    if not assume_distinct:
+        und = und.distinct()
     if method == "auto":
-        und = cut_lineage(und)
+        if not assume_distinct:
+            und = cut_lineage(und)
         n_v = vertices.select("id").distinct().count()
         method = "dense" if prefers_dense(n_v, und.count()) else "sparse"
     if method == "dense":

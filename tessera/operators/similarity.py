@@ -136,7 +136,13 @@ def all_pairs(
             )
         ).alias("tile"),
     ).select("id", *cols, "block", "tile.lo", "tile.hi")
-    return tiles.groupBy("lo", "hi").applyInArrow(_tile_scorer(threshold, dims, sparse), PAIR_SCHEMA)
+    # The shuffle's input is the small vector table but its output can be quadratic;
+    # an explicit partition count per tile keeps adaptive execution from packing
+    # many tiles (and all their pairs) into a few tasks.
+    n_tiles = blocks * (blocks + 1) // 2
+    parts = max(n_tiles, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = tiles.repartition(parts, "lo", "hi")
+    return spread.groupBy("lo", "hi").applyInArrow(_tile_scorer(threshold, dims, sparse), PAIR_SCHEMA)
 
 
 def sparse_unit_vectors(tfidf: DataFrame) -> DataFrame:

@@ -108,20 +108,20 @@ def transition_weights(spark: SparkSession, data_dir: str, threshold: float = DE
 def triangle_counts(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``(id, count)``: triangles through each article, direction ignored."""
     vertices, edges = similarity_graph(spark, data_dir, threshold)
-    return g.triangle_counts(vertices, edges)
+    return g.triangle_counts(vertices, edges, assume_distinct=True)
 
 
 def components(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``(id, component)``: smallest id (as a string) of each article's connected component."""
     vertices, edges = similarity_graph(spark, data_dir, threshold)
-    return g.connected_components(vertices, edges)
+    return g.connected_components(vertices, edges, assume_distinct=True)
 
 
 def vertex_report(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``(id, pagerank, component)`` for every article."""
     vertices, edges = similarity_graph(spark, data_dir, threshold)
     ranks = g.pagerank(vertices, edges)
-    comps = g.connected_components(vertices, edges)
+    comps = g.connected_components(vertices, edges, assume_distinct=True)
     return ranks.join(comps, "id").select("id", "pagerank", "component")
 
 
@@ -142,7 +142,7 @@ def graph_export(
     out_dir = out_dir or work_path(spark, "graph-export")
     vertices, edges = similarity_graph(spark, data_dir, threshold)
     ranks = g.pagerank(vertices, edges)
-    comps = g.connected_components(vertices, edges)
+    comps = g.connected_components(vertices, edges, assume_distinct=True)
     nodes = cut_lineage(
         ranks.join(comps, "id").select(
             F.col("id").cast("long").alias("ID"),
@@ -170,8 +170,8 @@ def similarity_graph_analysis(
         "overwrite"
     ).parquet(os.path.join(out_dir, "edges"))
     ranks = g.pagerank(vertices, edges)
-    tri = g.triangle_counts(vertices, edges)
-    comps = g.connected_components(vertices, edges)
+    tri = g.triangle_counts(vertices, edges, assume_distinct=True)
+    comps = g.connected_components(vertices, edges, assume_distinct=True)
     report = ranks.join(tri, "id").join(comps, "id").select(
         "id", "pagerank", F.col("count").alias("triangles"), "component"
     )
