@@ -35,6 +35,28 @@ def file_stream(
     return reader.load(path)
 
 
+def line_stream(spark: SparkSession, path: str | None = None, fmt: str = "text", options: dict | None = None) -> DataFrame:
+    """Raw text lines as a stream with one ``line`` column.
+
+    By default it reads text files landing in ``path``; any line source Spark
+    offers (``fmt="socket"`` with host and port options, for instance) can be
+    configured instead.
+    """
+    reader = spark.readStream.format(fmt)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, str(value))
+    frame = reader.load(path) if path is not None else reader.load()
+    return frame.select(F.col("value").alias("line"))
+
+
+def start_preview(df: DataFrame, mode: str = "update", rows: int = 20, checkpoint: str | None = None):
+    """Print each micro-batch's first rows to the driver's console, for watching a stream."""
+    writer = df.writeStream.format("console").outputMode(mode).option("numRows", str(rows)).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 

@@ -21,7 +21,7 @@ from tessera.plans.messages import MAX_WATCH_TERMS
 from tessera.session import bounded_rows
 from tessera.sources.schemas import RELAY_LINES, TWEETS
 from tessera.streaming import hashtags, relay, tagging
-from tessera.streaming.io import file_stream, latest_batch, resolve_upserts
+from tessera.streaming.io import file_stream, latest_batch, line_stream, resolve_upserts
 
 
 def _paths(work_dir: str, name: str) -> tuple[str, str]:
@@ -62,6 +62,22 @@ def hashtag_monitor_job(spark: SparkSession, landing: str, terms: list[str], wor
     return _latest_or_empty(spark, sink, "hashtag string, hashtag_count bigint")
 
 
+def line_monitor_job(
+    spark: SparkSession,
+    landing: str | None,
+    terms: list[str],
+    work_dir: str,
+    k: int = 10,
+    fmt: str = "text",
+    options: dict | None = None,
+) -> DataFrame:
+    """The watch-list leaderboard over raw relay text lines (text files by default)."""
+    sink, ck = _paths(work_dir, "line-monitor")
+    texts = relay.line_texts(line_stream(spark, landing, fmt, options))
+    hashtags.start_leaderboard(texts, terms, sink, ck, k)
+    return _latest_or_empty(spark, sink, "hashtag string, hashtag_count bigint")
+
+
 def tagged_job(spark: SparkSession, landing: str, terms: list[str], work_dir: str) -> DataFrame:
     """Each matched message once, whole, with its term, from landed message files."""
     sink, ck = _paths(work_dir, "tagged")

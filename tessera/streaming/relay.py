@@ -21,6 +21,11 @@ def texts(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", m.relay_text(F.col("line")).alias("text")).where(F.col("text").isNotNull())
 
 
+def line_texts(lines: DataFrame) -> DataFrame:
+    """Streaming ``(text)`` of raw lines (column ``line``) that carry a message."""
+    return lines.select(m.relay_text(F.col("line")).alias("text")).where(F.col("text").isNotNull())
+
+
 def start_extract(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, interval: str = "1 second"):
     """Write texts to ``out_dir/texts`` and reasons to ``out_dir/quarantine`` per batch."""
 

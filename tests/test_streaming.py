@@ -100,3 +100,21 @@ def test_empty_input_gives_empty_results(spark):
     work = tempfile.mkdtemp(prefix="stream-empty-")
     os.makedirs(os.path.join(work, "landing"))
     assert [tuple(r) for r in jobs.term_counters_job(spark, os.path.join(work, "landing"), terms, work).collect()] == [(1, "#a", 0)]
+
+
+def test_monitor_over_raw_text_lines(spark):
+    # Relay lines made up for the test, landed as plain text files in two drops.
+    work = tempfile.mkdtemp(prefix="stream-lines-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    drops = [
+        ['{"text":"#NBA  #NBA go #nba"}', '{"limit":3}', "{bad", ""],
+        ['{"text":"a#b #NBA, #Rockets"}', '{"text":"#NBA\\n#WeTheNorth"}'],
+    ]
+    terms = ["#NBA", "#WeTheNorth", "#PureMagic", "#Rockets⁠"]
+    result = None
+    for i, lines in enumerate(drops):
+        with open(os.path.join(landing, f"lines-{i}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        result = jobs.line_monitor_job(spark, landing, terms, work)
+    assert sorted(tuple(r) for r in result.collect()) == [("#NBA", 3), ("#WeTheNorth", 1)]
