@@ -31,7 +31,7 @@ ENGLISH_STOP_WORDS = (
     "ought", "that's", "there's", "what's", "when's", "where's", "who's", "why's", "would",
 )
 
-#: Number of hash buckets of the reference feature space.
+#: Default number of hash buckets of the term-frequency features.
 DEFAULT_NUM_FEATURES = 20
 
 

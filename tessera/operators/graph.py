@@ -15,10 +15,13 @@ Scale notes:
 * Connected components use the large-star / small-star rounds of Kiveris et al.
   (2014): O(log^2 n) rounds even on long chains, each a handful of joins and
   ``min`` aggregations, with a checkpoint per round.
-* Triangles are counted on edges oriented from lower to higher (degree, id): each
-  vertex keeps at most O(sqrt(E)) out-neighbours, and each triangle is found once,
-  at its lowest edge, by intersecting two sorted neighbour arrays. No wedge is
-  ever a row.
+* Triangles on sparse graphs are counted on edges oriented from lower to higher
+  (degree, id): each vertex keeps at most O(sqrt(E)) out-neighbours, and each
+  triangle is found once, at its lowest edge, by intersecting two sorted neighbour
+  arrays. No wedge is ever a row. Dense graphs instead use tiled products of 0/1
+  adjacency blocks, one matrix product per task.
+* Per-vertex tables (ranks, component minima) are broadcast only when the vertex
+  count is checked to be at most ``MAX_BROADCAST_VERTICES``.
 """
 
 from __future__ import annotations

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tessera.functions import messages as m
 from tessera.session import bounded_rows, broadcast_if_bounded
 from tessera.sources import tables
+from tessera.sources.schemas import MESSAGE_DETAIL_FIELDS
 
 #: Watch lists are configuration; lists above this size are refused for driver-side use.
 MAX_WATCH_TERMS = 10_000
-DETAIL_FIELDS = ("tweet_id", "created_at", "user_id", "screen_name", "lang", "text", "retweet_of", "source_app")
+DETAIL_FIELDS = MESSAGE_DETAIL_FIELDS
 
 
 def watch_list(spark: SparkSession, data_dir: str, list_name: str) -> list[str]:
@@ -53,11 +54,6 @@ def relay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # Tokens and hashtags ---------------------------------------------------------------------------
 
 
-def distinct_messages(tweets: DataFrame) -> DataFrame:
-    """One row per ``tweet_id``; deliveries of a message share its text."""
-    return tweets.dropDuplicates(["tweet_id"])
-
-
 def first_delivery(tweets: DataFrame, *cols: str) -> DataFrame:
     """``(tweet_id, *cols)`` taken from each message's earliest delivery.
 

@@ -53,6 +53,9 @@ TWEETS = StructType(
     ]
 )
 
+#: Fields of a message as a tagged-message consumer receives them (its delivery time excluded).
+MESSAGE_DETAIL_FIELDS = ("tweet_id", "created_at", "user_id", "screen_name", "lang", "text", "retweet_of", "source_app")
+
 RELAY_LINES = StructType(
     [
         StructField("line_no", LongType()),

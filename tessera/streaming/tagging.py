@@ -20,11 +20,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions import messages as m
 from tessera.functions.shipping import ship_by_value
+from tessera.sources.schemas import MESSAGE_DETAIL_FIELDS
 from tessera.streaming.io import run_to_end, write_batch
 
 ship_by_value(__name__)
 
-DETAIL_FIELDS = ("tweet_id", "created_at", "user_id", "screen_name", "lang", "text", "retweet_of", "source_app")
+DETAIL_FIELDS = MESSAGE_DETAIL_FIELDS
 
 
 def tag(messages: DataFrame, terms: list[str]) -> DataFrame:
