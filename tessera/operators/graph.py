@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tessera.functions.shipping import ship_by_value
+from tessera.operators.similarity import scatter_rows
 from tessera.session import bucketed_table, cut_lineage
 
 ship_by_value(__name__)
@@ -269,14 +270,11 @@ def _triangle_tile(n_vertices: int):
         idx = table.column("idx").to_numpy()
         nb = table.column("nbrs").combine_chunks()
         offsets = nb.offsets.to_numpy()
-        flat = nb.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = nb.values.to_numpy(zero_copy_only=False)
 
         def rows_of(b):
             sel = np.nonzero(block == b)[0]
-            m = np.zeros((len(sel), n_vertices), dtype=np.float32)
-            for k, r in enumerate(sel):
-                m[k, flat[offsets[r]:offsets[r + 1]]] = 1.0
-            return idx[sel], m
+            return idx[sel], scatter_rows(offsets, flat, None, sel, n_vertices, dtype=np.float32)
 
         ia, a = rows_of(lo)
         if lo == hi:
@@ -294,7 +292,7 @@ def _triangle_tile(n_vertices: int):
     return score
 
 
-def dense_triangle_counts(vertices: DataFrame, und: DataFrame, block_rows: int = 1024) -> DataFrame:
+def dense_triangle_counts(vertices: DataFrame, und: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Triangles per vertex as ``rowsum(A * A^2) / 2`` over tiles of 0/1 adjacency rows.
 
     For dense graphs this beats list intersection by orders of magnitude: each tile
@@ -304,6 +302,8 @@ def dense_triangle_counts(vertices: DataFrame, und: DataFrame, block_rows: int =
     verts = vertices.select("id").distinct()
     index = cut_lineage(dense_index(verts))
     n = index.count()
+    # A block is block_rows dense float32 rows of n columns; keep it within 64 MB.
+    block_rows = block_rows or max(64, min(1024, (64 << 20) // (4 * max(n, 1))))
     blocks = max(1, math.ceil(n / block_rows))
     both = und.select(F.col("a").alias("x"), F.col("b").alias("y")).union(und.select(F.col("b").alias("x"), F.col("a").alias("y")))
     ix = index.select(F.col("id").alias("x"), F.col("idx").alias("xi"))

@@ -52,13 +52,26 @@ def _matrix(table: pa.Table, rows: np.ndarray, dims: int, sparse: bool) -> np.nd
         return full[rows]
     idx_col = table.column("indices").combine_chunks()
     val_col = table.column("values").combine_chunks()
-    offsets = idx_col.offsets.to_numpy()
-    flat_idx = idx_col.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    flat_val = np.asarray(val_col.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
-    out = np.zeros((len(rows), dims))
-    for k, r in enumerate(rows):
-        s, e = offsets[r], offsets[r + 1]
-        out[k, flat_idx[s:e]] = flat_val[s:e]
+    return scatter_rows(
+        idx_col.offsets.to_numpy(),
+        idx_col.values.to_numpy(zero_copy_only=False),
+        val_col.values.to_numpy(zero_copy_only=False),
+        rows,
+        dims,
+    )
+
+
+def scatter_rows(offsets, flat_idx, flat_val, rows, dims, dtype=np.float64) -> np.ndarray:
+    """Dense ``len(rows) x dims`` matrix from list-array offsets, indices and values, in one scatter."""
+    starts, ends = offsets[rows], offsets[np.asarray(rows) + 1]
+    lengths = ends - starts
+    out = np.zeros((len(rows), dims), dtype=dtype)
+    if lengths.sum() == 0:
+        return out
+    positions = np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
+    out[np.repeat(np.arange(len(rows)), lengths), np.asarray(flat_idx)[positions].astype(np.int64)] = (
+        np.asarray(flat_val, dtype=dtype)[positions] if flat_val is not None else 1
+    )
     return out
 
 
