@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import messages as m
-from tessera.streaming.io import run_to_end, write_batch
+from tessera.streaming.io import resolve_upserts, run_to_end, write_batch
 
 
 def hashtag_stream(texts: DataFrame) -> DataFrame:
@@ -30,11 +30,27 @@ def running_totals(texts: DataFrame) -> DataFrame:
     return hashtag_stream(texts).groupBy("hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
 
 
-def start_totals(texts: DataFrame, sink: str, checkpoint: str, available_now: bool = True, interval: str = "1 second"):
-    """Keep running totals and upsert the changed keys into ``sink`` after each batch."""
+def start_totals(
+    texts: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 second",
+    snapshots: str | None = None,
+    snapshot_every: int = 50,
+):
+    """Keep running totals and upsert the changed keys into ``sink`` after each batch.
+
+    With ``snapshots`` set, every ``snapshot_every`` batches the resolved table is
+    also written there, so readers never scan more than that many change folders
+    on top of one snapshot. Both writes are idempotent per batch id.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)
+        if snapshots is not None and batch_id % snapshot_every == snapshot_every - 1:
+            spark = batch.sparkSession
+            write_batch(resolve_upserts(spark, sink, "hashtag", snapshots), snapshots, batch_id)
 
     writer = (
         running_totals(texts)

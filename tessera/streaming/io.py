@@ -81,14 +81,42 @@ def latest_batch(spark: SparkSession, root: str) -> DataFrame:
     return df.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
-def resolve_upserts(spark: SparkSession, root: str, key: str) -> DataFrame:
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the ``batch_id=<n>`` folders under ``root`` (empty when it does not exist).
+
+    Listed through the Hadoop file system of the path, so it works on any shared storage.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def resolve_upserts(spark: SparkSession, root: str, key: str, snapshots: str | None = None) -> DataFrame:
     """A keyed table kept as per-batch upserts: the latest row of every key.
 
-    Each batch writes only the keys it changed, so a write costs the batch, not
-    the table; readers take each key's row from its highest batch id.
+    Each batch writes only the keys it changed, so a write costs the batch, not the
+    table. When ``snapshots`` holds resolved copies of the table, readers start from
+    the latest one and read only the change folders after it (pruned by batch id).
     """
+    base_id = None
+    if snapshots is not None:
+        taken = batch_ids(spark, snapshots)
+        base_id = taken[-1] if taken else None
     changes = spark.read.parquet(root)
     value_cols = [c for c in changes.columns if c not in (key, "batch_id")]
+    if base_id is not None:
+        base = spark.read.parquet(f"{snapshots}/batch_id={base_id}").select(key, *value_cols)
+        changes = changes.where(F.col("batch_id") > F.lit(base_id)).unionByName(
+            base.withColumn("batch_id", F.lit(base_id))
+        )
     latest = changes.groupBy(key).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
     return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 

@@ -28,12 +28,16 @@ def _paths(work_dir: str, name: str) -> tuple[str, str]:
     return os.path.join(work_dir, name, "out"), os.path.join(work_dir, name, "checkpoint")
 
 
-def hashtag_totals_job(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+def hashtag_totals_job(spark: SparkSession, landing: str, work_dir: str, snapshot_every: int = 50) -> DataFrame:
     """Running hashtag totals over landed message files; returns the keyed totals table."""
     sink, ck = _paths(work_dir, "totals")
-    hashtags.start_totals(file_stream(spark, landing, TWEETS).select("text"), sink, ck)
+    snapshots = os.path.join(work_dir, "totals", "snapshots")
+    hashtags.start_totals(
+        file_stream(spark, landing, TWEETS).select("text"), sink, ck, snapshots=snapshots, snapshot_every=snapshot_every
+    )
     try:
-        return resolve_upserts(spark, sink, "hashtag").select("hashtag", F.col("hashtag_count").cast("long"))
+        resolved = resolve_upserts(spark, sink, "hashtag", snapshots)
+        return resolved.select("hashtag", F.col("hashtag_count").cast("long"))
     except AnalysisException:
         return spark.createDataFrame([], TOTALS)
 

@@ -35,10 +35,12 @@ def test_totals_resume_after_stop(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(work, "landing")
     land(spark, landing, rows(0, 10))
-    first = {r["hashtag"]: r["hashtag_count"] for r in jobs.hashtag_totals_job(spark, landing, work).collect()}
+    first = {r["hashtag"]: r["hashtag_count"] for r in jobs.hashtag_totals_job(spark, landing, work, snapshot_every=2).collect()}
     land(spark, landing, rows(10, 12))
     land(spark, landing, rows(22, 5))
-    final = {r["hashtag"]: r["hashtag_count"] for r in jobs.hashtag_totals_job(spark, landing, work).collect()}
+    land(spark, landing, rows(27, 0))
+    final = {r["hashtag"]: r["hashtag_count"] for r in jobs.hashtag_totals_job(spark, landing, work, snapshot_every=2).collect()}
+    assert os.path.isdir(os.path.join(work, "totals", "snapshots", "batch_id=1"))
     everything = spark.createDataFrame(rows(0, 27), TWEETS)
     batch = {r["hashtag"]: r["hashtag_count"] for r in plans.count_hashtags(everything).collect()}
     assert final == batch
