@@ -33,28 +33,55 @@ def tag(messages: DataFrame, terms: list[str]) -> DataFrame:
     return messages.withColumn("hashtag", m.first_contained(F.col("text"), terms)).where(F.col("hashtag").isNotNull())
 
 
-def _emit_first(key, batches, state):
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="stable")
-    state.update((True,))
-    yield rows.head(1)
-
-
-def first_deliveries(tagged: DataFrame) -> DataFrame:
-    """Streaming ``(tweet_id, detail, hashtag)``, one row per matched message, append-only."""
+def _first_emitter(horizon_ms: int | None):
+    def emit_first(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="stable")
+        if state.exists:
+            return
+        state.update((True,))
+        if horizon_ms is not None:
+            last = pd.Timestamp(rows["received_at"].max())
+            state.setTimeoutTimestamp(int(last.value // 1_000_000) + horizon_ms)
+        yield rows.head(1)
+
+    return emit_first
+
+
+def first_deliveries(tagged: DataFrame, dedup_horizon_s: int | None = None) -> DataFrame:
+    """Streaming ``(tweet_id, detail, hashtag)``, one row per matched message, append-only.
+
+    Without a horizon an id is remembered for good (exact). With ``dedup_horizon_s``
+    an id's state is dropped once the ``received_at`` watermark is that many seconds
+    past its last delivery, bounding state when redeliveries arrive within it.
+    """
     cols = list(DETAIL_FIELDS) + ["received_at", "hashtag"]
-    schema = tagged.select(*cols).schema
-    firsts = tagged.select(*cols).groupBy("tweet_id").applyInPandasWithState(
-        _emit_first, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    source = tagged.select(*cols)
+    timeout = GroupStateTimeout.NoTimeout
+    if dedup_horizon_s is not None:
+        source = source.withWatermark("received_at", f"{int(dedup_horizon_s)} seconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    horizon_ms = None if dedup_horizon_s is None else int(dedup_horizon_s) * 1000
+    firsts = source.groupBy("tweet_id").applyInPandasWithState(
+        _first_emitter(horizon_ms), source.schema, "seen boolean", "append", timeout
     )
     return firsts.select("tweet_id", F.struct(*[F.col(c) for c in DETAIL_FIELDS]).alias("detail"), "hashtag")
 
 
-def start_tagged(messages: DataFrame, terms: list[str], sink: str, checkpoint: str, available_now: bool = True, interval: str = "1 second"):
+def start_tagged(
+    messages: DataFrame,
+    terms: list[str],
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 second",
+    dedup_horizon_s: int | None = None,
+):
     """Append each newly matched message, whole, with its term, to the Parquet ``sink``."""
     writer = (
-        first_deliveries(tag(messages, terms))
+        first_deliveries(tag(messages, terms), dedup_horizon_s)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", sink)
@@ -63,17 +90,18 @@ def start_tagged(messages: DataFrame, terms: list[str], sink: str, checkpoint: s
     return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()
 
 
-def counter_stream(messages: DataFrame, terms: list[str], dedup_horizon: str | None = None) -> DataFrame:
+def counter_stream(messages: DataFrame, terms: list[str], dedup_horizon_s: int | None = None) -> DataFrame:
     """Streaming ``(term, count)`` of distinct matched messages per term.
 
     By default every matched ``tweet_id`` is remembered for good, which is exact
-    whatever the redelivery delay. With ``dedup_horizon`` (such as ``"1 hour"``) ids
-    are forgotten once the ``received_at`` watermark passes them by that much,
+    whatever the redelivery delay. With ``dedup_horizon_s`` (seconds) ids are
+    forgotten once the ``received_at`` watermark passes them by that much,
     bounding the state when redeliveries are known to arrive within the horizon.
     """
-    if dedup_horizon:
+    if dedup_horizon_s is not None:
         tagged = tag(messages.select("tweet_id", "received_at", "text"), terms)
-        unique = tagged.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["tweet_id"])
+        horizon = f"{int(dedup_horizon_s)} seconds"
+        unique = tagged.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["tweet_id"])
     else:
         unique = tag(messages.select("tweet_id", "text"), terms).dropDuplicates(["tweet_id"])
     return unique.groupBy(F.col("hashtag").alias("term")).agg(F.count(F.lit(1)).alias("count"))
@@ -87,7 +115,7 @@ def start_counters(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 second",
-    dedup_horizon: str | None = None,
+    dedup_horizon_s: int | None = None,
 ):
     """Publish the full zero-filled counter table into ``sink/batch_id=<n>`` after each batch."""
 
@@ -98,7 +126,7 @@ def start_counters(
         write_batch(full, sink, batch_id)
 
     writer = (
-        counter_stream(messages, term_list, dedup_horizon)
+        counter_stream(messages, term_list, dedup_horizon_s)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)

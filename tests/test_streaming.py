@@ -77,7 +77,7 @@ def test_counters_with_dedup_horizon(spark):
     terms = spark.createDataFrame(list(enumerate(terms_list, 1)), "position int, term string")
     sink = os.path.join(work, "out")
     tagging.start_counters(
-        file_stream(spark, landing, TWEETS), terms, terms_list, sink, os.path.join(work, "ck"), dedup_horizon="1 hour"
+        file_stream(spark, landing, TWEETS), terms, terms_list, sink, os.path.join(work, "ck"), dedup_horizon_s=3600
     )
     got = sorted(tuple(r) for r in latest_batch(spark, sink).collect())
     everything = spark.createDataFrame(rows(0, 18), TWEETS)
@@ -120,3 +120,20 @@ def test_monitor_over_raw_text_lines(spark):
             fh.write("\n".join(lines) + "\n")
         result = jobs.line_monitor_job(spark, landing, terms, work)
     assert sorted(tuple(r) for r in result.collect()) == [("#NBA", 3), ("#WeTheNorth", 1)]
+
+
+def test_tagging_with_dedup_horizon(spark):
+    from tessera.streaming import tagging
+    from tessera.streaming.io import file_stream
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(work, "landing")
+    land(spark, landing, rows(0, 9))
+    land(spark, landing, rows(9, 9))
+    terms_list = ["#data", "#Rocket", "#NBA", "#lol"]
+    sink = os.path.join(work, "out")
+    tagging.start_tagged(file_stream(spark, landing, TWEETS), terms_list, sink, os.path.join(work, "ck"), dedup_horizon_s=3600)
+    emitted = spark.read.parquet(sink)
+    everything = spark.createDataFrame(rows(0, 18), TWEETS)
+    firsts = plans.first_delivery(plans.tag_first_match(everything, terms_list), "hashtag")
+    assert emitted.count() == emitted.select("tweet_id").distinct().count() == firsts.where(F.col("hashtag").isNotNull()).count()
