@@ -36,10 +36,13 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tessera.functions.shipping import ship_by_value
 from tessera.operators.similarity import scatter_rows
-from tessera.session import bucketed_table, cut_lineage
+from tessera.session import broadcast_if_bounded, bucketed_table, cut_lineage
 
 ship_by_value(__name__)
 
+#: Per-vertex tables (ranks, out-degrees, component minima) up to this many rows are broadcast.
+MAX_BROADCAST_VERTICES = 1_000_000
+
 
 def clean_edges(edges: DataFrame, a: str = "source", b: str = "target") -> DataFrame:
     """Distinct undirected edges oriented from the smaller to the larger id.
@@ -75,13 +78,18 @@ def degrees(vertices: DataFrame, edges: DataFrame, src: str = "src", dst: str =
     )
 
 
-def transition_weights(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def transition_weights(
+    edges: DataFrame, src: str = "src", dst: str = "dst", max_broadcast_vertices: int | None = None
+) -> DataFrame:
     """``(src, dst, weight)`` with ``weight = 1 / out-degree(src)``.
 
-    The out-degree is a partially aggregated count joined back on the source; a hot
-    source's rows are split by the adaptive skew-join handling.
+    The out-degree is a partially aggregated count (one row per source). When that
+    table is checked to hold at most ``max_broadcast_vertices`` rows it is broadcast,
+    so a hub's edges never gather in one task; otherwise adaptive skew-join handling
+    splits a hot source's rows.
     """
-    out_d = edges.groupBy(src).agg(F.count(F.lit(1)).alias("_out"))
+    bound = MAX_BROADCAST_VERTICES if max_broadcast_vertices is None else max_broadcast_vertices
+    out_d = broadcast_if_bounded(edges.groupBy(src).agg(F.count(F.lit(1)).alias("_out")), bound)
     return edges.join(out_d, src).select(src, dst, (F.lit(1.0) / F.col("_out")).alias("weight"))
 
 
@@ -94,10 +102,6 @@ def symmetric_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     )
 
 
-#: Per-vertex tables (ranks, component labels) up to this many rows are broadcast.
-MAX_BROADCAST_VERTICES = 1_000_000
-
-
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
