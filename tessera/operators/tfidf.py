@@ -2,13 +2,11 @@
 
 Plan shape, chosen for large corpora:
 
-* Words are extracted and hashed to buckets on the map side, before the id
-  de-duplication, so the de-duplication shuffle carries compact integer arrays
-  rather than raw text. Copies of an article are identical, so any copy's
-  buckets are the article's buckets.
-* Term frequencies come from ``explode`` + ``groupBy(id, bucket)``. The input is
-  already hash-partitioned by ``id`` after de-duplication, and that partitioning
-  satisfies the grouping, so no further exchange is planned.
+* Words are exploded, filtered and hashed inside whole-stage code generation, and
+  counted per ``(id, bucket)`` with partial aggregation before the shuffle, so no
+  text and no per-word value ever crosses the network: the shuffle carries at most
+  one row per article and used bucket. Copies of an article (rows sharing an id)
+  are identical; a sentinel row counts them and the counts are divided by it.
 * Document frequencies and the document count N are one aggregate of at most
   ``num_features + 1`` rows; the IDF table is therefore proven small and joins
   back by broadcast, and no driver-side loop or second pass is involved.
@@ -21,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import DEFAULT_NUM_FEATURES, hash_buckets, without_stop_words, words
+from tessera.functions.text import DEFAULT_NUM_FEATURES, ENGLISH_STOP_WORDS, hash_bucket, words
 
 
 def distinct_articles(articles: DataFrame, key: str = "id") -> DataFrame:
@@ -29,48 +27,55 @@ def distinct_articles(articles: DataFrame, key: str = "id") -> DataFrame:
     return articles.dropDuplicates([key])
 
 
-def bucketed_articles(articles: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep=()) -> DataFrame:
-    """``(id, *keep, buckets)`` with one row per distinct id.
+#: Bucket of the sentinel row each article contributes once; it carries the copy count.
+DOCUMENT_BUCKET = -1
 
-    ``buckets`` is the bucket of every non-stop word in text order. Hashing happens
-    before the de-duplication shuffle.
+
+def article_terms(articles: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep=()) -> DataFrame:
+    """``(id, *keep, bucket, tf)``: term frequency per article and used bucket, plus one
+    sentinel row per article with ``bucket = -1`` and ``tf = 1``.
+
+    Words are exploded, stop words dropped and buckets hashed inside whole-stage
+    code generation, and the counts are partially aggregated per ``(id, bucket)``
+    before any shuffle, so the shuffle carries at most one row per article and used
+    bucket instead of one value per word. Rows sharing an id are identical copies:
+    each source row adds one to the sentinel, and a window by id divides the counts
+    by that number, which leaves the output partitioned by id.
     """
-    featurized = articles.select(
-        "id", *keep, hash_buckets(without_stop_words(words(F.col("text"))), num_features).alias("buckets")
+    stop = sorted({w.lower() for w in ENGLISH_STOP_WORDS})
+    exploded = articles.select("id", *keep, F.posexplode_outer(words(F.col("text"))).alias("pos", "word"))
+    content = F.when(F.col("word").isNotNull() & ~F.col("word").isin(*stop), hash_bucket(F.col("word"), num_features))
+    marker = F.when(F.col("pos").isNull() | (F.col("pos") == F.lit(0)), F.lit(DOCUMENT_BUCKET))
+    tagged = exploded.select("id", *keep, F.explode(F.array(content, marker)).alias("bucket")).where(
+        F.col("bucket").isNotNull()
     )
-    return distinct_articles(featurized)
+    counts = tagged.groupBy("id", *keep, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    per_article = Window.partitionBy("id", *keep)
+    copies = F.max(F.when(F.col("bucket") == F.lit(DOCUMENT_BUCKET), F.col("n"))).over(per_article)
+    return counts.select("id", *keep, F.col("bucket").cast("int").alias("bucket"), (F.col("n") / copies).alias("tf"))
 
 
-def term_frequencies(bucketed: DataFrame) -> DataFrame:
+def term_frequencies(terms: DataFrame) -> DataFrame:
     """``(id, bucket, tf)``: word occurrences per article and bucket; colliding words add up."""
-    return (
-        bucketed.select("id", F.explode("buckets").alias("bucket"))
-        .groupBy("id", "bucket")
-        .agg(F.count(F.lit(1)).cast("double").alias("tf"))
-    )
+    return terms.where(F.col("bucket") >= F.lit(0)).select("id", "bucket", "tf")
 
 
-def idf_table(bucketed: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+def idf_table(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(bucket, df, idf)`` for every bucket, with ``idf = ln((N + 1) / (df + 1))``.
 
-    N counts every distinct article, including those without words. Each article
-    counts once per bucket it uses, plus once under the sentinel bucket -1, so N
-    and every df come from one aggregate over the same de-duplicated input (whose
-    shuffle the term frequencies reuse). The aggregate has at most
-    ``num_features + 1`` rows, so finishing it on one task is bounded work.
+    N counts every distinct article, including those without words: it is the
+    number of sentinel rows. ``df`` is the number of articles with a row in the
+    bucket. Both come from one aggregate of at most ``num_features + 1`` rows, so
+    finishing it on one task is bounded work.
     """
-    spark = bucketed.sparkSession
-    counts = (
-        bucketed.select(F.explode(F.array_union(F.array_distinct("buckets"), F.array(F.lit(-1)))).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("df"))
-    )
-    slots = spark.range(-1, num_features).select(F.col("id").cast("int").alias("bucket"))
+    spark = terms.sparkSession
+    counts = terms.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    slots = spark.range(DOCUMENT_BUCKET, num_features).select(F.col("id").cast("int").alias("bucket"))
     full = slots.join(F.broadcast(counts), "bucket", "left").select(
         "bucket", F.coalesce(F.col("df"), F.lit(0)).cast("long").alias("df")
     )
     whole = Window.partitionBy(F.lit(0))
-    n_docs = F.max(F.when(F.col("bucket") == F.lit(-1), F.col("df"))).over(whole)
+    n_docs = F.max(F.when(F.col("bucket") == F.lit(DOCUMENT_BUCKET), F.col("df"))).over(whole)
     return (
         full.select("bucket", "df", n_docs.alias("n"))
         .where(F.col("bucket") >= F.lit(0))
@@ -99,19 +104,15 @@ def _dense(entries: Column, num_features: int) -> Column:
     )
 
 
-def dense_tfidf(bucketed: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep=()) -> DataFrame:
+def dense_tfidf(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep=()) -> DataFrame:
     """``(id, *keep, weights)``: every distinct article with its unnormalized TF-IDF vector.
 
-    Articles without words get an all-zero vector.
+    Articles without words have only their sentinel row and get an all-zero vector.
+    The grouping reuses the by-id partitioning of :func:`article_terms`.
     """
-    tf_all = (
-        bucketed.select("id", *keep, F.explode_outer("buckets").alias("bucket"))
-        .groupBy("id", *keep, "bucket")
-        .agg(F.count(F.lit(1)).cast("double").alias("tf"))
-    )
-    idf = idf_table(bucketed, num_features)
-    weighted = tf_all.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
-    entry = F.when(F.col("bucket").isNotNull(), F.struct("bucket", (F.col("tf") * F.col("idf")).alias("weight")))
+    idf = idf_table(terms, num_features)
+    weighted = terms.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
+    entry = F.when(F.col("bucket") >= F.lit(0), F.struct("bucket", (F.col("tf") * F.col("idf")).alias("weight")))
     return weighted.groupBy("id", *keep).agg(_dense(F.collect_list(entry), num_features).alias("weights"))
 
 

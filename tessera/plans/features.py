@@ -24,40 +24,40 @@ def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tf_ops.distinct_articles(arts)
 
 
-def article_buckets(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
-    """``(id, buckets)`` over all distinct articles."""
-    return tf_ops.bucketed_articles(tables.articles(spark, data_dir), num_features)
+def article_terms(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``(id, bucket, tf)`` over all distinct articles, with one sentinel row each (bucket -1)."""
+    return tf_ops.article_terms(tables.articles(spark, data_dir), num_features)
 
 
-def labelled_buckets(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
-    """``(id, label, buckets)`` over the distinct articles of labelled corpora."""
-    return tf_ops.bucketed_articles(labelled_articles(spark, data_dir), num_features, keep=("label",))
+def labelled_terms(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``(id, label, bucket, tf)`` over the distinct articles of labelled corpora."""
+    return tf_ops.article_terms(labelled_articles(spark, data_dir), num_features, keep=("label",))
 
 
 def hashed_tf(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(id, bucket, tf)``: filtered word occurrences per article and hash bucket."""
-    return tf_ops.term_frequencies(article_buckets(spark, data_dir, num_features))
+    return tf_ops.term_frequencies(article_terms(spark, data_dir, num_features))
 
 
 def idf_weights(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(bucket, df, idf)`` for every bucket over all distinct articles."""
-    return tf_ops.idf_table(article_buckets(spark, data_dir, num_features), num_features)
+    return tf_ops.idf_table(article_terms(spark, data_dir, num_features), num_features)
 
 
 def tfidf(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(id, bucket, weight)``: unnormalized TF-IDF of every article and used bucket."""
-    bucketed = article_buckets(spark, data_dir, num_features)
-    return tf_ops.tfidf_rows(tf_ops.term_frequencies(bucketed), tf_ops.idf_table(bucketed, num_features))
+    terms = article_terms(spark, data_dir, num_features)
+    return tf_ops.tfidf_rows(tf_ops.term_frequencies(terms), tf_ops.idf_table(terms, num_features))
 
 
 def unit_vectors(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(id, vector)``: dense L2-normalized TF-IDF vector of every distinct article."""
-    return tf_ops.unit_vectors(article_buckets(spark, data_dir, num_features), num_features)
+    return tf_ops.unit_vectors(article_terms(spark, data_dir, num_features), num_features)
 
 
 def labelled_weights(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(id, label, weights)`` with IDF fitted on the labelled corpus only."""
-    return tf_ops.dense_tfidf(labelled_buckets(spark, data_dir, num_features), num_features, keep=("label",))
+    return tf_ops.dense_tfidf(labelled_terms(spark, data_dir, num_features), num_features, keep=("label",))
 
 
 def wide_features(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:

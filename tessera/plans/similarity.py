@@ -17,7 +17,7 @@ from tessera.operators import graph as g
 from tessera.operators import lsh
 from tessera.operators import similarity as sim
 from tessera.operators import tfidf as tf_ops
-from tessera.plans.features import ALL_DOCS_SQL, _tfidf_sql, _unit, article_buckets
+from tessera.plans.features import ALL_DOCS_SQL, _tfidf_sql, _unit, article_terms
 from tessera.session import cut_lineage, work_path
 from tessera.sources import tables
 from tessera.sources.jsonlines import write_csv, write_sorted_csv
@@ -34,7 +34,7 @@ def article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_similarity(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(src, dst, relationship)`` for every unordered pair of distinct articles."""
-    vectors = tf_ops.unit_vectors(article_buckets(spark, data_dir, num_features), num_features)
+    vectors = tf_ops.unit_vectors(article_terms(spark, data_dir, num_features), num_features)
     return sim.all_pairs(vectors, None, num_features)
 
 
@@ -45,13 +45,13 @@ def similarity_edges(
     num_features: int = DEFAULT_NUM_FEATURES,
 ) -> DataFrame:
     """``(src, dst, relationship)`` for pairs with cosine similarity strictly above ``threshold``."""
-    bucketed = article_buckets(spark, data_dir, num_features)
+    terms = article_terms(spark, data_dir, num_features)
     if num_features <= 64:
-        vectors = tf_ops.unit_vectors(bucketed, num_features).where(
+        vectors = tf_ops.unit_vectors(terms, num_features).where(
             F.exists("vector", lambda x: x != F.lit(0.0))
         )
         return sim.all_pairs(vectors, threshold, num_features)
-    rows = tf_ops.tfidf_rows(tf_ops.term_frequencies(bucketed), tf_ops.idf_table(bucketed, num_features))
+    rows = tf_ops.tfidf_rows(tf_ops.term_frequencies(terms), tf_ops.idf_table(terms, num_features))
     return sim.all_pairs(sim.sparse_unit_vectors(rows), threshold, num_features, sparse=True)
 
 
@@ -68,8 +68,8 @@ def approx_similarity_edges(
     Candidates share a band of random-hyperplane sign bits; each candidate bucket is
     scored exactly, so every returned row carries its exact similarity.
     """
-    bucketed = article_buckets(spark, data_dir, num_features)
-    rows = tf_ops.tfidf_rows(tf_ops.term_frequencies(bucketed), tf_ops.idf_table(bucketed, num_features))
+    terms = article_terms(spark, data_dir, num_features)
+    rows = tf_ops.tfidf_rows(tf_ops.term_frequencies(terms), tf_ops.idf_table(terms, num_features))
     return lsh.approx_pairs(sim.sparse_unit_vectors(rows), threshold, num_features)
 
 

@@ -37,12 +37,12 @@ def test_tokenizer_and_stop_words_match_mllib(articles):
 
 
 def test_idf_and_normalizer_match_mllib(spark, articles):
-    bucketed = tf_ops.bucketed_articles(articles, 20)
+    bucketed = tf_ops.article_terms(articles, 20)
     tf = tf_ops.term_frequencies(bucketed)
     rows = {}
     for r in tf.collect():
         rows.setdefault(r["id"], {})[r["bucket"]] = r["tf"]
-    ids = [r["id"] for r in bucketed.select("id").collect()]
+    ids = [r["id"] for r in bucketed.where("bucket = -1").select("id").collect()]
     schema = StructType([StructField("id", StringType()), StructField("tf", VectorUDT())])
     vec = spark.createDataFrame([(i, SparseVector(20, sorted(rows.get(i, {}).items()))) for i in ids], schema)
     model = IDF(inputCol="tf", outputCol="w").fit(vec)

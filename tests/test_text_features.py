@@ -73,8 +73,9 @@ def test_hash_bucket_matches_murmur3(spark):
 
 
 def test_tfidf_on_tiny_corpus(spark, tiny):
-    bucketed = tf_ops.bucketed_articles(tiny, 20)
-    assert bucketed.count() == 7
+    bucketed = tf_ops.article_terms(tiny, 20)
+    assert bucketed.where("bucket = -1").count() == 7
+    assert bucketed.where("bucket = -1 and tf != 1.0").count() == 0
     idf = {r["bucket"]: r["idf"] for r in tf_ops.idf_table(bucketed, 20).collect()}
     n = 7
     assert idf[16] == pytest.approx(math.log((n + 1) / (5 + 1)))
@@ -92,6 +93,6 @@ def test_tfidf_on_tiny_corpus(spark, tiny):
 
 
 def test_dense_weights_keep_empty_articles(spark, tiny):
-    dense = {r["id"]: r["weights"] for r in tf_ops.dense_tfidf(tf_ops.bucketed_articles(tiny, 20), 20).collect()}
+    dense = {r["id"]: r["weights"] for r in tf_ops.dense_tfidf(tf_ops.article_terms(tiny, 20), 20).collect()}
     assert set(dense) == {"1", "2", "9", "10", "11", "12", "13"}
     assert len(dense["11"]) == 20 and sum(dense["11"]) == 0.0
