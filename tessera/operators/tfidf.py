@@ -10,8 +10,11 @@ Plan shape, chosen for large corpora:
 * Document frequencies and the document count N are one aggregate of at most
   ``num_features + 1`` rows; the IDF table is therefore proven small and joins
   back by broadcast, and no driver-side loop or second pass is involved.
-* Dense vectors are rebuilt per article with one more grouping on the same
-  partitioning; articles without words stay as zero vectors.
+* The term table (at most ``num_features + 1`` rows per article) is written once
+  to the shared checkpoint folder when both the IDF and the per-article vectors
+  read it, so the text is scanned and tokenized a single time.
+* Dense vectors are rebuilt per article with one more grouping; articles without
+  words stay as zero vectors.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import DEFAULT_NUM_FEATURES, ENGLISH_STOP_WORDS, hash_bucket, words
+from tessera.session import cut_lineage
 
 
 def distinct_articles(articles: DataFrame, key: str = "id") -> DataFrame:
@@ -87,6 +91,22 @@ def idf_table(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> Dat
     )
 
 
+def materialized_terms(terms: DataFrame) -> DataFrame:
+    """The term table written once to the shared checkpoint folder.
+
+    TF-IDF reads the term table twice, once for the global document frequencies
+    and once per article. Materializing it (at most ``num_features + 1`` rows per
+    article) lets both readers share one pass over the text.
+    """
+    return cut_lineage(terms)
+
+
+def weighted_terms(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``(id, bucket, weight)`` for every article and used bucket, from one text pass."""
+    shared = materialized_terms(terms)
+    return tfidf_rows(term_frequencies(shared), idf_table(shared, num_features))
+
+
 def tfidf_rows(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """``(id, bucket, weight)`` with ``weight = tf * idf``; the IDF table is bucket-sized."""
     return tf.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left").select(
@@ -108,8 +128,9 @@ def dense_tfidf(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep
     """``(id, *keep, weights)``: every distinct article with its unnormalized TF-IDF vector.
 
     Articles without words have only their sentinel row and get an all-zero vector.
-    The grouping reuses the by-id partitioning of :func:`article_terms`.
+    The term table is materialized once, so the text is read a single time.
     """
+    terms = materialized_terms(terms)
     idf = idf_table(terms, num_features)
     weighted = terms.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
     entry = F.when(F.col("bucket") >= F.lit(0), F.struct("bucket", (F.col("tf") * F.col("idf")).alias("weight")))

@@ -46,8 +46,7 @@ def idf_weights(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_
 
 def tfidf(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(id, bucket, weight)``: unnormalized TF-IDF of every article and used bucket."""
-    terms = article_terms(spark, data_dir, num_features)
-    return tf_ops.tfidf_rows(tf_ops.term_frequencies(terms), tf_ops.idf_table(terms, num_features))
+    return tf_ops.weighted_terms(article_terms(spark, data_dir, num_features), num_features)
 
 
 def unit_vectors(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:

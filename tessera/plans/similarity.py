@@ -51,7 +51,7 @@ def similarity_edges(
             F.exists("vector", lambda x: x != F.lit(0.0))
         )
         return sim.all_pairs(vectors, threshold, num_features)
-    rows = tf_ops.tfidf_rows(tf_ops.term_frequencies(terms), tf_ops.idf_table(terms, num_features))
+    rows = tf_ops.weighted_terms(terms, num_features)
     return sim.all_pairs(sim.sparse_unit_vectors(rows), threshold, num_features, sparse=True)
 
 
@@ -69,7 +69,7 @@ def approx_similarity_edges(
     scored exactly, so every returned row carries its exact similarity.
     """
     terms = article_terms(spark, data_dir, num_features)
-    rows = tf_ops.tfidf_rows(tf_ops.term_frequencies(terms), tf_ops.idf_table(terms, num_features))
+    rows = tf_ops.weighted_terms(terms, num_features)
     return lsh.approx_pairs(sim.sparse_unit_vectors(rows), threshold, num_features)
 
 
