@@ -10,9 +10,9 @@ Plan shape, chosen for large corpora:
 * Document frequencies and the document count N are one aggregate of at most
   ``num_features + 1`` rows; the IDF table is therefore proven small and joins
   back by broadcast, and no driver-side loop or second pass is involved.
-* The term table (at most ``num_features + 1`` rows per article) is written once
-  to the shared checkpoint folder when both the IDF and the per-article vectors
-  read it, so the text is scanned and tokenized a single time.
+* The IDF aggregate reads the same columns of the term table as the per-article
+  side (it counts ``tf``), so both plans agree up to the term table's last exchange
+  and Spark reuses it: the text is scanned and tokenized a single time.
 * Dense vectors are rebuilt per article with one more grouping; articles without
   words stay as zero vectors.
 """
@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import DEFAULT_NUM_FEATURES, ENGLISH_STOP_WORDS, hash_bucket, words
-from tessera.session import cut_lineage
 
 
 def distinct_articles(articles: DataFrame, key: str = "id") -> DataFrame:
@@ -69,11 +68,12 @@ def idf_table(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> Dat
 
     N counts every distinct article, including those without words: it is the
     number of sentinel rows. ``df`` is the number of articles with a row in the
-    bucket. Both come from one aggregate of at most ``num_features + 1`` rows, so
+    bucket, counted over ``tf`` so that this branch shares the term table's shuffle
+    with the per-article side instead of tokenizing the text again. Both come from one aggregate of at most ``num_features + 1`` rows, so
     finishing it on one task is bounded work.
     """
     spark = terms.sparkSession
-    counts = terms.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    counts = terms.groupBy("bucket").agg(F.count("tf").alias("df"))
     slots = spark.range(DOCUMENT_BUCKET, num_features).select(F.col("id").cast("int").alias("bucket"))
     full = slots.join(F.broadcast(counts), "bucket", "left").select(
         "bucket", F.coalesce(F.col("df"), F.lit(0)).cast("long").alias("df")
@@ -91,20 +91,9 @@ def idf_table(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> Dat
     )
 
 
-def materialized_terms(terms: DataFrame) -> DataFrame:
-    """The term table written once to the shared checkpoint folder.
-
-    TF-IDF reads the term table twice, once for the global document frequencies
-    and once per article. Materializing it (at most ``num_features + 1`` rows per
-    article) lets both readers share one pass over the text.
-    """
-    return cut_lineage(terms)
-
-
 def weighted_terms(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(id, bucket, weight)`` for every article and used bucket, from one text pass."""
-    shared = materialized_terms(terms)
-    return tfidf_rows(term_frequencies(shared), idf_table(shared, num_features))
+    return tfidf_rows(term_frequencies(terms), idf_table(terms, num_features))
 
 
 def tfidf_rows(tf: DataFrame, idf: DataFrame) -> DataFrame:
@@ -128,9 +117,8 @@ def dense_tfidf(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep
     """``(id, *keep, weights)``: every distinct article with its unnormalized TF-IDF vector.
 
     Articles without words have only their sentinel row and get an all-zero vector.
-    The term table is materialized once, so the text is read a single time.
+    The IDF branch shares the term table's last exchange, so the text is read once.
     """
-    terms = materialized_terms(terms)
     idf = idf_table(terms, num_features)
     weighted = terms.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
     entry = F.when(F.col("bucket") >= F.lit(0), F.struct("bucket", (F.col("tf") * F.col("idf")).alias("weight")))
