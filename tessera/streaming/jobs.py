@@ -103,10 +103,16 @@ def term_counters_job(spark: SparkSession, landing: str, terms: DataFrame, work_
 
 
 def live_term_counters_job(spark: SparkSession, landing: str, terms: DataFrame, work_dir: str) -> DataFrame:
-    """Tag messages once into a sink and keep live per-term counters; returns the counters."""
-    term_list = _terms(terms)
-    tagged_job(spark, landing, term_list, work_dir)
-    return term_counters_job(spark, landing, terms, work_dir)
+    """One stream that emits each matched message once and keeps live per-term counters.
+
+    Matched messages land in ``<work_dir>/live/tagged/batch_id=<n>``; the counters
+    after the last batch are returned.
+    """
+    sink, ck = _paths(work_dir, "live")
+    tagged = os.path.join(work_dir, "live", "tagged")
+    tagging.start_counters(file_stream(spark, landing, TWEETS), terms, _terms(terms), sink, ck, tagged_sink=tagged)
+    published = _latest_or_none(spark, sink)
+    return published if published is not None else terms.select("position", "term", F.lit(0).cast("long").alias("count"))
 
 
 TOTALS = "hashtag string, hashtag_count bigint"

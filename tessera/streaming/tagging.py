@@ -2,13 +2,14 @@
 
 Each message is tagged with the first watch term (list order) its text contains.
 
-* Emission keeps one flag per matched ``tweet_id`` in the state store; the first
-  batch that sees an id emits the earliest delivery in that batch and later
-  deliveries emit nothing. Output is append-only into a file sink whose commits
-  are tied to the checkpoint, so each message is written once even across restarts.
-* Counters count distinct matched messages per term: streaming de-duplication on
-  ``tweet_id`` feeds an aggregation whose state holds one row per term; after each
-  batch the whole counter table, zero-filled against the watch list, is published.
+* One flag per ``tweet_id`` lives in the state store; the first batch that sees an
+  id emits the earliest delivery in that batch, and later deliveries emit nothing.
+  A message is thus judged by its first delivery, as in the batch queries.
+* Matched messages are appended to a file sink whose commits are tied to the
+  checkpoint, so each is written once even across restarts.
+* Counters add each batch's newly matched messages to the previously published
+  table and republish the whole zero-filled table; outputs are per-batch folders,
+  so replaying a batch rewrites the same result.
 """
 
 from __future__ import annotations
@@ -21,16 +22,21 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.functions import messages as m
 from tessera.functions.shipping import ship_by_value
 from tessera.sources.schemas import MESSAGE_DETAIL_FIELDS
-from tessera.streaming.io import run_to_end, write_batch
+from tessera.streaming.io import batch_ids, run_to_end, write_batch
 
 ship_by_value(__name__)
 
 DETAIL_FIELDS = MESSAGE_DETAIL_FIELDS
 
 
+def with_term(messages: DataFrame, terms: list[str]) -> DataFrame:
+    """Add ``hashtag``, the first term contained in the text (null when none)."""
+    return messages.withColumn("hashtag", m.first_contained(F.col("text"), terms))
+
+
 def tag(messages: DataFrame, terms: list[str]) -> DataFrame:
-    """Add ``hashtag``, the first term contained in the text; keep matched messages only."""
-    return messages.withColumn("hashtag", m.first_contained(F.col("text"), terms)).where(F.col("hashtag").isNotNull())
+    """Add ``hashtag`` and keep matched messages only."""
+    return with_term(messages, terms).where(F.col("hashtag").isNotNull())
 
 
 def _first_emitter(horizon_ms: int | None):
@@ -50,15 +56,18 @@ def _first_emitter(horizon_ms: int | None):
     return emit_first
 
 
-def first_deliveries(tagged: DataFrame, dedup_horizon_s: int | None = None) -> DataFrame:
-    """Streaming ``(tweet_id, detail, hashtag)``, one row per matched message, append-only.
+def first_deliveries(messages: DataFrame, terms: list[str], dedup_horizon_s: int | None = None) -> DataFrame:
+    """Streaming ``(tweet_id, detail, hashtag)`` of each message's first delivery, append-only.
 
-    Without a horizon an id is remembered for good (exact). With ``dedup_horizon_s``
-    an id's state is dropped once the ``received_at`` watermark is that many seconds
-    past its last delivery, bounding state when redeliveries arrive within it.
+    Every delivery is considered, matched or not, so a message is judged by its first
+    delivery exactly as the batch queries judge it; ``hashtag`` is null for messages
+    that match no term. Without a horizon an id is remembered for good (exact). With
+    ``dedup_horizon_s`` an id's state is dropped once the ``received_at`` watermark
+    is that many seconds past its last delivery, bounding state when redeliveries
+    arrive within it.
     """
     cols = list(DETAIL_FIELDS) + ["received_at", "hashtag"]
-    source = tagged.select(*cols)
+    source = with_term(messages, terms).select(*cols)
     timeout = GroupStateTimeout.NoTimeout
     if dedup_horizon_s is not None:
         source = source.withWatermark("received_at", f"{int(dedup_horizon_s)} seconds")
@@ -81,7 +90,8 @@ def start_tagged(
 ):
     """Append each newly matched message, whole, with its term, to the Parquet ``sink``."""
     writer = (
-        first_deliveries(tag(messages, terms), dedup_horizon_s)
+        first_deliveries(messages, terms, dedup_horizon_s)
+        .where(F.col("hashtag").isNotNull())
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", sink)
@@ -90,21 +100,11 @@ def start_tagged(
     return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()
 
 
-def counter_stream(messages: DataFrame, terms: list[str], dedup_horizon_s: int | None = None) -> DataFrame:
-    """Streaming ``(term, count)`` of distinct matched messages per term.
-
-    By default every matched ``tweet_id`` is remembered for good, which is exact
-    whatever the redelivery delay. With ``dedup_horizon_s`` (seconds) ids are
-    forgotten once the ``received_at`` watermark passes them by that much,
-    bounding the state when redeliveries are known to arrive within the horizon.
-    """
-    if dedup_horizon_s is not None:
-        tagged = tag(messages.select("tweet_id", "received_at", "text"), terms)
-        horizon = f"{int(dedup_horizon_s)} seconds"
-        unique = tagged.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["tweet_id"])
-    else:
-        unique = tag(messages.select("tweet_id", "text"), terms).dropDuplicates(["tweet_id"])
-    return unique.groupBy(F.col("hashtag").alias("term")).agg(F.count(F.lit(1)).alias("count"))
+def _previous_counters(spark, counters: str, batch_id: int, terms: DataFrame) -> DataFrame:
+    earlier = [b for b in batch_ids(spark, counters) if b < batch_id]
+    if not earlier:
+        return terms.select("position", "term", F.lit(0).cast("long").alias("count"))
+    return spark.read.parquet(f"{counters}/batch_id={earlier[-1]}").select("position", "term", "count")
 
 
 def start_counters(
@@ -116,18 +116,33 @@ def start_counters(
     available_now: bool = True,
     interval: str = "1 second",
     dedup_horizon_s: int | None = None,
+    tagged_sink: str | None = None,
 ):
-    """Publish the full zero-filled counter table into ``sink/batch_id=<n>`` after each batch."""
+    """Publish the full zero-filled counter table into ``sink/batch_id=<n>`` after each batch.
+
+    Each batch adds its newly matched messages to the table published for the batch
+    before it; both the counters and (with ``tagged_sink``) the matched messages are
+    written to per-batch folders, so a replayed batch rewrites the same output.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        full = terms.join(F.broadcast(batch), "term", "left").select(
-            "position", "term", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
-        )
-        write_batch(full, sink, batch_id)
+        spark = batch.sparkSession
+        matched = batch.where(F.col("hashtag").isNotNull()).persist()
+        try:
+            if tagged_sink is not None:
+                write_batch(matched, tagged_sink, batch_id)
+            fresh = matched.groupBy(F.col("hashtag").alias("term")).agg(F.count(F.lit(1)).alias("fresh"))
+            before = _previous_counters(spark, sink, batch_id, terms)
+            full = before.join(F.broadcast(fresh), "term", "left").select(
+                "position", "term", (F.col("count") + F.coalesce(F.col("fresh"), F.lit(0))).cast("long").alias("count")
+            )
+            write_batch(full, sink, batch_id)
+        finally:
+            matched.unpersist()
 
     writer = (
-        counter_stream(messages, term_list, dedup_horizon_s)
-        .writeStream.outputMode("complete")
+        first_deliveries(messages, term_list, dedup_horizon_s)
+        .writeStream.outputMode("append")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )

@@ -60,7 +60,7 @@ def test_counters_and_tagging_equal_batch(spark):
     firsts = plans.first_delivery(tagged, "hashtag")
     want = sorted(tuple(r) for r in plans.zero_fill(plans.count_terms(firsts), terms).collect())
     assert counters == want
-    emitted = spark.read.parquet(os.path.join(work, "tagged", "out"))
+    emitted = spark.read.parquet(os.path.join(work, "live", "tagged"))
     assert emitted.count() == emitted.select("tweet_id").distinct().count() == firsts.where(F.col("hashtag").isNotNull()).count()
     assert "received_at" not in emitted.select("detail.*").columns
 
