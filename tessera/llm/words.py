@@ -16,8 +16,9 @@ import pyarrow as pa
 CHUNK = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that separate words.
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -59,17 +60,17 @@ def _pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
     while start < n:
         end = min(start + CHUNK, n)
         if end < n:
-            gaps = np.flatnonzero(_SPACE[data[start:end]])
+            gaps = np.flatnonzero(SPACE[data[start:end]])
             at = bounds[np.searchsorted(bounds, end, "right") - 1]
             best = max(int(at), start + int(gaps[-1]) + 1 if len(gaps) else 0)
             if best > start:
                 end = best
             else:  # one word longer than a chunk
                 nxt = int(bounds[np.searchsorted(bounds, end, "left")])
-                while end < nxt and not _SPACE[data[end : end + CHUNK]].any():
+                while end < nxt and not SPACE[data[end : end + CHUNK]].any():
                     end = min(end + CHUNK, nxt)
                 if end < nxt:
-                    end = min(nxt, end + int(np.argmax(_SPACE[data[end : end + CHUNK]])))
+                    end = min(nxt, end + int(np.argmax(SPACE[data[end : end + CHUNK]])))
         yield start, end
         start = end
 
@@ -79,7 +80,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     hashes, starts = [], []
     for lo, hi in _pieces(data, bounds):
         part = data[lo:hi]
-        inside = ~_SPACE[part]
+        inside = ~SPACE[part]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         breaks = bounds[np.searchsorted(bounds, lo) : np.searchsorted(bounds, hi)] - lo
