@@ -106,7 +106,7 @@ def least_matches(seen: int, threshold: float, tolerance: float) -> int:
 
 def likely_pairs(left: np.ndarray, right: np.ndarray, same: bool, threshold: float, tolerance: float):
     """Index pairs of signature rows that survive every slice of the comparison."""
-    found_a, found_b = [], []
+    found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     rows = max(1, 2_000_000 // max(1, len(right) * BANDS))
     for start in range(0, len(left), rows):
         part = left[start : start + rows]

@@ -8,6 +8,7 @@ depends on the sequence length alone. The pieces then look up their places as Sp
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
@@ -101,8 +102,10 @@ def exact_patterns(lengths: np.ndarray, total: int) -> np.ndarray:
 def fit_patterns(patterns: np.ndarray, counts: np.ndarray, steps: int = FIT_STEPS) -> np.ndarray:
     """Non-negative repeats of each pattern whose lengths come closest to ``counts`` in squares.
 
+    Misses weigh by length: short pieces left over still fill gaps, long ones don't.
     Accelerated projected gradient steps; a pattern matrix is never built.
     """
+    weight = np.arange(len(counts)) / len(counts)
 
     def used(x: np.ndarray) -> np.ndarray:
         total = sum(np.bincount(patterns[:, k], x, len(counts)) for k in range(3))
@@ -110,7 +113,7 @@ def fit_patterns(patterns: np.ndarray, counts: np.ndarray, steps: int = FIT_STEP
         return total
 
     def slope(r: np.ndarray) -> np.ndarray:
-        return r[patterns].sum(axis=1)
+        return (r * weight)[patterns].sum(axis=1)
 
     probe = np.ones(len(patterns))
     for _ in range(20):  # power iteration for the largest curvature
@@ -255,6 +258,4 @@ def document_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | N
 
 
 def default_tokenizer() -> str:
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
