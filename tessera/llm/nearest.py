@@ -24,8 +24,8 @@ NEIGHBOURS = 20
 REACH = 0.96
 #: Vectors that the partition is learnt from, about; parts hold 128 of them or more.
 SAMPLE = 16_000
-#: Rows of a part aimed at; small tables have one part and are searched exactly.
-PART_ROWS = 1024
+#: Parts, a power of two. More of them make a query read fewer rows but return more candidates.
+PARTS = 16
 #: Most rows and queries of a tile.
 TILE_ROWS, TILE_QUERIES = 16_384, 4096
 
@@ -116,7 +116,7 @@ def nearest_neighbours(
     vector_col: str = "embedding",
     k: int = NEIGHBOURS,
     reach: float = REACH,
-    part_rows: int = PART_ROWS,
+    parts: int = PARTS,
     sample_rows: int = SAMPLE,
 ) -> DataFrame:
     """``(query_id, rank, id_col, score)``: the ``k`` nearest rows found for each row where ``is_query`` holds.
@@ -124,7 +124,8 @@ def nearest_neighbours(
     Nearness is the inner product in double precision; ties go to the smaller id. A query
     is not its own neighbour. If fewer than ``k`` others exist, all are returned. Ids are
     integers. Rows with a null id take no part, nor do vectors that are null, all zero,
-    hold a null or non-finite component, or differ in size from most vectors.
+    hold a null or non-finite component, or differ in size from most vectors. Tables too
+    small for two parts are searched exactly.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query")
@@ -132,7 +133,7 @@ def nearest_neighbours(
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     rows = rows.where(usable(F.col("vector"), common["size"] if common else 0))
     n = rows.count()
-    depth = max(0, int(np.log2(max(1, min(n / part_rows, min(n, sample_rows) / 128)))))
+    depth = int(np.log2(max(1, min(parts, min(n, sample_rows) / 128))))
     router = None
     if depth:
         drawn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample_rows / n))
