@@ -26,6 +26,8 @@ from tessera.sources.tables import read_table
 
 #: Bytes of labelled text that each language's automaton is built from, and rows they are drawn from.
 SAMPLE_BYTES, SAMPLE_ROWS = 60_000, 400
+#: Slices of a language, by text hash, that the rows are drawn from in parallel.
+SLICES = 64
 #: Texts are parsed in blocks of so many bytes; a phrase doesn't run over a block's end.
 BLOCK = 1024
 UNKNOWN = "und"
@@ -148,16 +150,17 @@ def fit_languages(
 ) -> CrossParser | None:
     """Learn every language named in ``lang_col`` from a bounded sample of its texts; None without any.
 
-    For each language the ``sample_rows`` rows of smallest text hash are taken, so the
+    Each slice of a language gives its texts of smallest hash, ``sample_rows`` in all, so the
     sample is spread over the table and repeatable. Equal shares of them, ``sample_bytes``
-    in all, form the language's sample.
+    together, form the language's sample.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), letters(F.col(text_col)).alias("text")).where("lang IS NOT NULL AND text != ''")
     # Opening passages ten times as long as needed make up for languages with few texts.
     rows = rows.select("lang", F.xxhash64("text").alias("hash"), F.substring("text", 1, 10 * sample_bytes // sample_rows).alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    slice_ = F.pmod("hash", F.lit(SLICES))
+    place = F.row_number().over(Window.partitionBy("lang", slice_).orderBy("hash", "text"))
     texts: dict[str, list[str]] = {}
-    for row in rows.withColumn("place", place).where(F.col("place") <= sample_rows).collect():
+    for row in rows.withColumn("place", place).where(F.col("place") <= -(-sample_rows // SLICES)).collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     samples = {
         lang: " ".join(t[: max(1, sample_bytes // len(own))] for t in sorted(own)).encode()[:sample_bytes] for lang, own in texts.items()
