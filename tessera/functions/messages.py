@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Characters that end a message token: space, line feed and carriage return.
@@ -68,9 +68,21 @@ def first_contained(text: Column, terms: Sequence[str]) -> Column:
     return F.coalesce(*branches) if len(branches) > 1 else branches[0]
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take objects that repeat a key, which are valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def relay_variant(line: Column) -> Column:
-    """Parse a raw relay line as JSON into a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(line)
+    """Parse a raw relay line as JSON into a VARIANT; null unless the whole line is one JSON value.
+
+    The parser stops behind the first value. Text after it can't be valid both inside an
+    object and inside an array, so a line is parsed in either. Jobs call
+    :func:`accept_repeated_keys` first.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(listed.isNotNull() & (F.trim(line, F.lit(" \t\n\r")) != ""), F.variant_get(inside, "$.v", "variant"))
 
 
 def relay_text(line: Column) -> Column:

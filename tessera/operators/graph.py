@@ -85,11 +85,12 @@ def transition_weights(
 
     The out-degree is a partially aggregated count (one row per source). When that
     table is checked to hold at most ``max_broadcast_vertices`` rows it is broadcast,
-    so a hub's edges never gather in one task; otherwise adaptive skew-join handling
-    splits a hot source's rows.
+    so a hub's edges never gather in one task; otherwise it is stored, and adaptive
+    execution splits a hot source's rows in the join of the two shuffled tables.
     """
     bound = MAX_BROADCAST_VERTICES if max_broadcast_vertices is None else max_broadcast_vertices
-    out_d = broadcast_if_bounded(edges.groupBy(src).agg(F.count(F.lit(1)).alias("_out")), bound)
+    out_d = cut_lineage(edges.groupBy(src).agg(F.count(F.lit(1)).alias("_out")))
+    out_d = broadcast_if_bounded(out_d, bound)
     return edges.join(out_d, src).select(src, dst, (F.lit(1.0) / F.col("_out")).alias("weight"))
 
 
@@ -128,7 +129,8 @@ def pagerank(
     spark = vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = edges.select("src", "dst")
-    out_d = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    # Stored, since a join straight on an aggregate can't split a hot source's edges.
+    out_d = cut_lineage(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")))
     weighted = edges.join(out_d, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
     verts = cut_lineage(vertices.select("id").distinct().repartition(parts, "id"))
     n_vertices = verts.count()
@@ -140,7 +142,7 @@ def pagerank(
         n_edges = edges.count()
         threshold = hot_degree or max(1000, math.ceil(n_edges / 1000))
         # At most n_edges / threshold sources can reach the threshold: a proven bound.
-        hot = out_d.where(F.col("out") >= threshold).select("src")
+        hot = cut_lineage(out_d.where(F.col("out") >= threshold).select("src"))
         cold_edges = bucketed_table(weighted.join(F.broadcast(hot), "src", "left_anti"), "src", parts, "edges")
         hot_edges = cut_lineage(weighted.join(F.broadcast(hot), "src", "left_semi"))
         verts = bucketed_table(verts, "id", parts, "vertices")
@@ -191,10 +193,11 @@ def connected_components(
     happen within ``max_rounds``. ``assume_distinct`` skips de-duplicating edges
     that are already distinct as unordered pairs. The per-node minimum tables have one row per
     vertex; when the vertex count is at most ``max_broadcast_vertices`` (checked)
-    they are broadcast, otherwise joined by shuffle with adaptive skew splitting.
+    they are broadcast. Otherwise they are stored, so that adaptive execution can split
+    the edges of a component's root in the join of two shuffled tables.
     """
     n_vertices = vertices.select("id").distinct().count()
-    spread = F.broadcast if n_vertices <= max_broadcast_vertices else (lambda df: df)
+    spread = F.broadcast if n_vertices <= max_broadcast_vertices else cut_lineage
     e = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).where(
         F.col("hi") != F.col("lo")
     )
@@ -379,7 +382,9 @@ def triangle_counts(
             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
         )
     )
+    # The neighbour arrays are stored, so that a hub's edges can be split in the joins below.
     adj = oriented.groupBy("u").agg(F.array_sort(F.collect_list("v")).alias("nbrs"))
+    adj = cut_lineage(adj)
     adj_u = adj.select(F.col("u"), F.col("nbrs").alias("nu"))
     adj_v = adj.select(F.col("u").alias("v"), F.col("nbrs").alias("nv"))
     closed = (

@@ -41,6 +41,9 @@ PAIR_SCHEMA = StructType(
     ]
 )
 
+#: Shuffle partitions per core that the tiles are spread over at most.
+TILES_PER_CORE = 32
+
 DEFAULT_BLOCK_ROWS = 512
 
 
@@ -153,7 +156,10 @@ def all_pairs(
     # an explicit partition count per tile keeps adaptive execution from packing
     # many tiles (and all their pairs) into a few tasks.
     n_tiles = blocks * (blocks + 1) // 2
-    parts = max(n_tiles, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = vectors.sparkSession
+    # Beyond some tiles per core a partition holds several; the memory of a tile stays the same.
+    most = TILES_PER_CORE * spark.sparkContext.defaultParallelism
+    parts = max(min(n_tiles, most), int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = tiles.repartition(parts, "lo", "hi")
     return spread.groupBy("lo", "hi").applyInArrow(_tile_scorer(threshold, dims, sparse), PAIR_SCHEMA)
 

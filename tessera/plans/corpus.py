@@ -50,6 +50,9 @@ def capped_corpus(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame
     Copies share their id and so their dense rank, and collapse after the cut.
     """
     rows = labelled_articles(spark, data_dir).select("id", "corpus", "label")
+    # Ranked first within slices by id, so that no task sorts a whole corpus, however large n is.
+    part = Window.partitionBy("corpus", F.pmod(F.xxhash64("id"), F.lit(256))).orderBy("id")
+    rows = rows.withColumn("part_rank", F.dense_rank().over(part)).where(F.col("part_rank") <= n).drop("part_rank")
     w = Window.partitionBy("corpus").orderBy("id")
     ranked = rows.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= n)
     return ranked.dropDuplicates(["id"]).select("id", "corpus", "label", F.col("rank").cast("int").alias("rank"))

@@ -31,11 +31,13 @@ def watch_list(spark: SparkSession, data_dir: str, list_name: str) -> list[str]:
 
 def extract_messages(lines: DataFrame) -> DataFrame:
     """``(line_no, text)`` for relay lines that carry a message; bad lines are skipped."""
+    m.accept_repeated_keys(lines.sparkSession)
     return lines.select("line_no", m.relay_text(F.col("line")).alias("text")).where(F.col("text").isNotNull())
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """``(line_no, line, reason)`` for relay lines that carry no message text."""
+    m.accept_repeated_keys(lines.sparkSession)
     return lines.select("line_no", "line", m.relay_reason(F.col("line")).alias("reason")).where(
         F.col("reason").isNotNull()
     )

@@ -23,10 +23,10 @@ def file_stream(
     path: str,
     schema: StructType,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     path_glob: str | None = None,
 ) -> DataFrame:
-    """Stream the files landing in ``path`` in arrival (modification-time) order."""
+    """Stream the files landing in ``path``; each micro-batch takes all that arrived unless a limit is given."""
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -76,9 +76,7 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | None = Non
 
 def latest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the most recent batch folder (the currently published table)."""
-    df = spark.read.parquet(root)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return spark.read.parquet(batch_folder(root, batch_ids(spark, root)[-1]))
 
 
 def batch_ids(spark: SparkSession, root: str) -> list[int]:

@@ -14,14 +14,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.plans.messages import MAX_WATCH_TERMS
 from tessera.session import bounded_rows
 from tessera.sources.schemas import RELAY_LINES, TWEETS
 from tessera.streaming import hashtags, relay, tagging
-from tessera.streaming.io import file_stream, latest_batch, line_stream, resolve_upserts
+from tessera.streaming.io import batch_ids, file_stream, latest_batch, line_stream, resolve_upserts
 
 
 def _paths(work_dir: str, name: str) -> tuple[str, str]:
@@ -35,11 +34,10 @@ def hashtag_totals_job(spark: SparkSession, landing: str, work_dir: str, snapsho
     hashtags.start_totals(
         file_stream(spark, landing, TWEETS).select("text"), sink, ck, snapshots=snapshots, snapshot_every=snapshot_every
     )
-    try:
-        resolved = resolve_upserts(spark, sink, "hashtag", snapshots)
-        return resolved.select("hashtag", F.col("hashtag_count").cast("long"))
-    except AnalysisException:
+    if not batch_ids(spark, sink):
         return spark.createDataFrame([], TOTALS)
+    resolved = resolve_upserts(spark, sink, "hashtag", snapshots)
+    return resolved.select("hashtag", F.col("hashtag_count").cast("long"))
 
 
 def leaderboard_job(spark: SparkSession, landing: str, terms: list[str], work_dir: str, k: int = 10) -> DataFrame:
@@ -86,7 +84,9 @@ def tagged_job(spark: SparkSession, landing: str, terms: list[str], work_dir: st
     """Each matched message once, whole, with its term, from landed message files."""
     sink, ck = _paths(work_dir, "tagged")
     tagging.start_tagged(file_stream(spark, landing, TWEETS), terms, sink, ck)
-    return spark.read.schema(TAGGED).parquet(sink)
+    if not batch_ids(spark, sink):
+        return spark.createDataFrame([], TAGGED)
+    return spark.read.parquet(sink).drop("batch_id")
 
 
 def term_counters_job(spark: SparkSession, landing: str, terms: DataFrame, work_dir: str) -> DataFrame:
@@ -126,11 +126,10 @@ TAGGED = StructType(
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of per-batch folders under ``path``, or an empty table before any batch had data."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except AnalysisException:
+    """Rows of per-batch folders under ``path``, or an empty table before the first batch."""
+    if not batch_ids(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def _terms(terms: DataFrame) -> list[str]:
@@ -139,11 +138,8 @@ def _terms(terms: DataFrame) -> list[str]:
 
 
 def _latest_or_none(spark: SparkSession, root: str):
-    """The latest published batch, or None when no batch with data has been published yet."""
-    try:
-        return latest_batch(spark, root)
-    except AnalysisException:
-        return None
+    """The latest published batch, or None before the first."""
+    return latest_batch(spark, root) if batch_ids(spark, root) else None
 
 
 def _latest_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:

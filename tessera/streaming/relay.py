@@ -18,11 +18,13 @@ from tessera.streaming.io import run_to_end, write_batch
 
 def texts(lines: DataFrame) -> DataFrame:
     """Streaming ``(line_no, text)`` of lines that carry a message."""
+    m.accept_repeated_keys(lines.sparkSession)
     return lines.select("line_no", m.relay_text(F.col("line")).alias("text")).where(F.col("text").isNotNull())
 
 
 def line_texts(lines: DataFrame) -> DataFrame:
     """Streaming ``(text)`` of raw lines (column ``line``) that carry a message."""
+    m.accept_repeated_keys(lines.sparkSession)
     return lines.select(m.relay_text(F.col("line")).alias("text")).where(F.col("text").isNotNull())
 
 
@@ -46,5 +48,6 @@ def start_extract(lines: DataFrame, out_dir: str, checkpoint: str, available_now
         finally:
             parsed.unpersist()
 
+    m.accept_repeated_keys(lines.sparkSession)
     writer = lines.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
     return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()

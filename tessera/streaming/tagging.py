@@ -2,11 +2,10 @@
 
 Each message is tagged with the first watch term (list order) its text contains.
 
-* One flag per ``tweet_id`` lives in the state store; the first batch that sees an
-  id emits the earliest delivery in that batch, and later deliveries emit nothing.
-  A message is thus judged by its first delivery, as in the batch queries.
-* Matched messages are appended to a file sink whose commits are tied to the
-  checkpoint, so each is written once even across restarts.
+* A running aggregate keeps the earliest delivery of every ``tweet_id`` and the times of
+  the first and last micro-batch that brought it. If they are equal, the message is new,
+  and the earliest delivery in that batch decides; later deliveries emit nothing.
+* Matched messages go to one folder per micro-batch, so a replayed batch rewrites its own.
 * Counters add each batch's newly matched messages to the previously published
   table and republish the whole zero-filled table; outputs are per-batch folders,
   so replaying a batch rewrites the same result.
@@ -14,18 +13,13 @@ Each message is tagged with the first watch term (list order) its text contains.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions import messages as m
-from tessera.functions.shipping import ship_by_value
 from tessera.sources.schemas import MESSAGE_DETAIL_FIELDS
 from tessera.streaming.io import batch_ids, run_to_end, write_batch
 
-ship_by_value(__name__)
-
 DETAIL_FIELDS = MESSAGE_DETAIL_FIELDS
 
 
@@ -39,44 +33,26 @@ def tag(messages: DataFrame, terms: list[str]) -> DataFrame:
     return with_term(messages, terms).where(F.col("hashtag").isNotNull())
 
 
-def _first_emitter(horizon_ms: int | None):
-    def emit_first(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="stable")
-        if state.exists:
-            return
-        state.update((True,))
-        if horizon_ms is not None:
-            last = pd.Timestamp(rows["received_at"].max())
-            state.setTimeoutTimestamp(int(last.value // 1_000_000) + horizon_ms)
-        yield rows.head(1)
-
-    return emit_first
-
-
-def first_deliveries(messages: DataFrame, terms: list[str], dedup_horizon_s: int | None = None) -> DataFrame:
-    """Streaming ``(tweet_id, detail, hashtag)`` of each message's first delivery, append-only.
-
-    Every delivery is considered, matched or not, so a message is judged by its first
-    delivery exactly as the batch queries judge it; ``hashtag`` is null for messages
-    that match no term. Without a horizon an id is remembered for good (exact). With
-    ``dedup_horizon_s`` an id's state is dropped once the ``received_at`` watermark
-    is that many seconds past its last delivery, bounding state when redeliveries
-    arrive within it.
+def first_deliveries(messages: DataFrame, terms: list[str]) -> DataFrame:
+    """Streaming ``(tweet_id, first, since, until)``: each message's first delivery, in update mode.
+
+    ``first`` holds ``(detail, hashtag)`` of the earliest delivery, both null if it matches
+    no term, which keeps the state small. ``since`` and ``until`` are the times of the first
+    and last micro-batch that brought the message; :func:`newly_seen` compares them.
     """
-    cols = list(DETAIL_FIELDS) + ["received_at", "hashtag"]
-    source = with_term(messages, terms).select(*cols)
-    timeout = GroupStateTimeout.NoTimeout
-    if dedup_horizon_s is not None:
-        source = source.withWatermark("received_at", f"{int(dedup_horizon_s)} seconds")
-        timeout = GroupStateTimeout.EventTimeTimeout
-    horizon_ms = None if dedup_horizon_s is None else int(dedup_horizon_s) * 1000
-    firsts = source.groupBy("tweet_id").applyInPandasWithState(
-        _first_emitter(horizon_ms), source.schema, "seen boolean", "append", timeout
+    detail = F.when(F.col("hashtag").isNotNull(), F.struct(*DETAIL_FIELDS))
+    rows = with_term(messages, terms).select(
+        "tweet_id", "received_at", F.struct(detail.alias("detail"), "hashtag").alias("first"), F.current_timestamp().alias("now")
+    )
+    return rows.groupBy("tweet_id").agg(
+        F.min_by("first", "received_at").alias("first"), F.min("now").alias("since"), F.max("now").alias("until")
     )
-    return firsts.select("tweet_id", F.struct(*[F.col(c) for c in DETAIL_FIELDS]).alias("detail"), "hashtag")
+
+
+def newly_seen(batch: DataFrame) -> DataFrame:
+    """``(tweet_id, detail, hashtag)`` of the matched messages that no earlier micro-batch had."""
+    fresh = batch.where((F.col("since") == F.col("until")) & F.col("first.hashtag").isNotNull())
+    return fresh.select("tweet_id", "first.detail", "first.hashtag")
 
 
 def start_tagged(
@@ -86,15 +62,12 @@ def start_tagged(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 second",
-    dedup_horizon_s: int | None = None,
 ):
-    """Append each newly matched message, whole, with its term, to the Parquet ``sink``."""
+    """Write each newly matched message, whole, with its term, to ``sink/batch_id=<n>``."""
     writer = (
-        first_deliveries(messages, terms, dedup_horizon_s)
-        .where(F.col("hashtag").isNotNull())
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
+        first_deliveries(messages, terms)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: write_batch(newly_seen(batch), sink, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()
@@ -115,7 +88,6 @@ def start_counters(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 second",
-    dedup_horizon_s: int | None = None,
     tagged_sink: str | None = None,
 ):
     """Publish the full zero-filled counter table into ``sink/batch_id=<n>`` after each batch.
@@ -127,7 +99,7 @@ def start_counters(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        matched = batch.where(F.col("hashtag").isNotNull()).persist()
+        matched = newly_seen(batch).persist()
         try:
             if tagged_sink is not None:
                 write_batch(matched, tagged_sink, batch_id)
@@ -141,8 +113,8 @@ def start_counters(
             matched.unpersist()
 
     writer = (
-        first_deliveries(messages, term_list, dedup_horizon_s)
-        .writeStream.outputMode("append")
+        first_deliveries(messages, term_list)
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )

@@ -24,14 +24,22 @@ def test_relay_lines_text_and_reasons(spark):
         (11, '{"text":"caf\\u00e9\\n\\tend"}'),
         (12, '{"text":""}'),
         (13, "HTTP/1.1 420"),
+        (14, '{"text":"a"} xyz'),
+        (15, '{"text":"a"}}'),
+        (16, "1 2"),
+        (17, '{"text":"a","d":{"k":1,"k":2}}'),
+        (18, ' {"text":"b"} '),
+        (19, '1],[2'),
+        (20, '{"text":"a"},"w":{"text":"b"}'),
     ]
     df = spark.createDataFrame(lines, "line_no long, line string")
     texts = {r["line_no"]: r["text"] for r in plans.extract_messages(df).collect()}
-    assert texts == {1: "#NBA  #NBA go #nba", 11: "café\n\tend", 12: ""}
+    assert texts == {1: "#NBA  #NBA go #nba", 11: "café\n\tend", 12: "", 17: "a", 18: "b"}
     reasons = {r["line_no"]: r["reason"] for r in plans.quarantine_lines(df).collect()}
     assert reasons == {
         2: "no_text", 3: "malformed", 4: "empty", 5: "empty", 6: "not_object", 7: "not_object",
         8: "no_text", 9: "no_text", 10: "no_text", 13: "malformed",
+        14: "malformed", 15: "malformed", 16: "malformed", 19: "malformed", 20: "malformed",
     }
 
 

@@ -65,7 +65,7 @@ def test_counters_and_tagging_equal_batch(spark):
     assert "received_at" not in emitted.select("detail.*").columns
 
 
-def test_counters_with_dedup_horizon(spark):
+def test_counters_over_two_drops(spark):
     from tessera.streaming import tagging
     from tessera.streaming.io import file_stream, latest_batch
 
@@ -77,7 +77,7 @@ def test_counters_with_dedup_horizon(spark):
     terms = spark.createDataFrame(list(enumerate(terms_list, 1)), "position int, term string")
     sink = os.path.join(work, "out")
     tagging.start_counters(
-        file_stream(spark, landing, TWEETS), terms, terms_list, sink, os.path.join(work, "ck"), dedup_horizon_s=3600
+        file_stream(spark, landing, TWEETS), terms, terms_list, sink, os.path.join(work, "ck")
     )
     got = sorted(tuple(r) for r in latest_batch(spark, sink).collect())
     everything = spark.createDataFrame(rows(0, 18), TWEETS)
@@ -122,7 +122,7 @@ def test_monitor_over_raw_text_lines(spark):
     assert sorted(tuple(r) for r in result.collect()) == [("#NBA", 3), ("#WeTheNorth", 1)]
 
 
-def test_tagging_with_dedup_horizon(spark):
+def test_tagging_emits_each_message_once(spark):
     from tessera.streaming import tagging
     from tessera.streaming.io import file_stream
 
@@ -132,7 +132,7 @@ def test_tagging_with_dedup_horizon(spark):
     land(spark, landing, rows(9, 9))
     terms_list = ["#data", "#Rocket", "#NBA", "#lol"]
     sink = os.path.join(work, "out")
-    tagging.start_tagged(file_stream(spark, landing, TWEETS), terms_list, sink, os.path.join(work, "ck"), dedup_horizon_s=3600)
+    tagging.start_tagged(file_stream(spark, landing, TWEETS), terms_list, sink, os.path.join(work, "ck"))
     emitted = spark.read.parquet(sink)
     everything = spark.createDataFrame(rows(0, 18), TWEETS)
     firsts = plans.first_delivery(plans.tag_first_match(everything, terms_list), "hashtag")
