@@ -92,11 +92,15 @@ class CrossParser:
         classes, tables, roots, base = len(seen) + 2, [], [], 0
         for language in languages:
             moves = suffix_automaton(samples[language])
+            # One more state follows bytes that the sample lacks: each is a phrase of its own.
+            lost = len(moves)
+            moves.append({})
             table = np.zeros((len(moves), classes), dtype=np.int64)
-            again = np.full(classes, base * 2 + 1)
+            again = np.full(classes, (base + lost) * 2 + 1)
             for byte, to in moves[0].items():
                 again[byte_class[byte]] = (base + to) * 2 + 1
             table[:] = again
+            table[0] = (base + lost) * 2  # the first phrase is counted from the start
             for state, own in enumerate(moves):
                 for byte, to in own.items():
                     table[state, byte_class[byte]] = (base + to) * 2

@@ -1,7 +1,8 @@
 """Format-preserving pseudonyms for personal data in texts.
 
 Validated numbers, dates, addresses and secrets are replaced by others of the same format:
-a card number stays a valid card number, a date a date. The replacement is a keyed
+a card number stays a valid card number, a date a date (written without leading zeros if
+the original had none). The replacement is a keyed
 permutation (a Feistel network), so equal values get equal pseudonyms in all documents,
 different values stay different, and only the key's holder can reverse them.
 """
