@@ -15,7 +15,7 @@ import math
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -138,6 +138,34 @@ def project(df: DataFrame, model, cols=("x", "y")) -> DataFrame:
     return out.drop("_p", "projected")
 
 
+def normal_draw(seed: int, dim: int) -> Column:
+    """A standard normal draw for column ``id``, the same under any partitioning (Box-Muller over hashes)."""
+
+    def uniform(salt: int) -> Column:
+        h = F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), F.col("id"), F.lit(dim)), F.lit(2**52))
+        return (h.cast("double") + F.lit(0.5)) / F.lit(float(2**52))
+
+    return F.sqrt(F.lit(-2.0) * F.log(uniform(1))) * F.cos(F.lit(2.0 * math.pi) * uniform(2))
+
+
+def draw_clusters(specs: DataFrame, dims: int = 20, seed: int = 7, block: int = 100_000) -> DataFrame:
+    """``(id, feature1..featureD, label)``: the points that each ``(cluster_id, centre, points)`` row asks for.
+
+    Every feature is normal around the cluster's centre with variance 1. Ids count through
+    from 1 in order of ``cluster_id``. Large clusters are drawn in blocks, by many tasks.
+    """
+    earlier = Window.orderBy("cluster_id").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = specs.where("points > 0").select(
+        F.col("cluster_id").cast("long").alias("label"),
+        F.col("centre").cast("double").alias("centre"),
+        F.col("points").cast("long").alias("points"),
+        F.coalesce(F.sum(F.col("points").cast("long")).over(earlier), F.lit(0)).alias("before"),
+    )
+    blocks = wanted.withColumn("start", F.explode(F.expr(f"sequence(1L, points, {block}L)"))).repartition("label", "start")
+    ids = blocks.select("label", "centre", F.explode(F.expr(f"sequence(before + start, before + least(points, start + {block - 1}))")).alias("id"))
+    return ids.select("id", *[(F.col("centre") + normal_draw(seed, d)).alias(f"feature{d + 1}") for d in range(dims)], "label")
+
+
 def gaussian_clusters(
     spark, clusters: int = 3, per_cluster: int = 120, dims: int = 20, spacing: float = 100.0, seed: int = 7
 ) -> DataFrame:
@@ -150,14 +178,7 @@ def gaussian_clusters(
     rows = spark.range(clusters * per_cluster).select(
         F.col("id"), (F.floor(F.col("id") / F.lit(per_cluster)) + F.lit(1)).cast("int").alias("label")
     )
-    scale = float(2**52)
-
-    def uniform(salt: int, dim: int) -> Column:
-        h = F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), F.col("id"), F.lit(dim)), F.lit(2**52))
-        return (h.cast("double") + F.lit(0.5)) / F.lit(scale)
-
-    feats = []
-    for d in range(dims):
-        z = F.sqrt(F.lit(-2.0) * F.log(uniform(1, d))) * F.cos(F.lit(2.0 * math.pi) * uniform(2, d))
-        feats.append((F.col("label").cast("double") * F.lit(spacing) + z).alias(f"feature{d + 1}"))
+    feats = [
+        (F.col("label").cast("double") * F.lit(spacing) + normal_draw(seed, d)).alias(f"feature{d + 1}") for d in range(dims)
+    ]
     return rows.select("id", "label", *feats)

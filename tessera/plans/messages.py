@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import messages as m
-from tessera.session import bounded_rows, broadcast_if_bounded
+from tessera.operators.graph import pagerank
+from tessera.session import bounded_rows, broadcast_if_bounded, cut_lineage
 from tessera.sources import tables
 from tessera.sources.schemas import MESSAGE_DETAIL_FIELDS
 
@@ -225,6 +226,25 @@ def zero_filled_term_counts(spark: SparkSession, data_dir: str, list_name: str =
     return zero_fill(counts, tables.watch_terms(spark, data_dir, list_name)).orderBy("position")
 
 
+def influential_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(user_id, pagerank, retweeters)``: message authors ranked by who retweets whom.
+
+    A message counts once, as first delivered. An edge leads from an author to each other
+    author they retweeted; retweets of unknown messages make none. Every author is ranked.
+    """
+    first = F.min_by(F.struct("user_id", "retweet_of"), "received_at").alias("m")
+    # Stored, so that the retweets of a very popular message can be split in the join.
+    posts = cut_lineage(tables.tweets(spark, data_dir).groupBy("tweet_id").agg(first).select("tweet_id", "m.*"))
+    retweets = posts.where("retweet_of IS NOT NULL").select(F.col("user_id").alias("src"), F.col("retweet_of").alias("tweet_id"))
+    edges = retweets.join(posts.select("tweet_id", F.col("user_id").alias("dst")), "tweet_id").where("src != dst")
+    edges = cut_lineage(edges.select("src", "dst").distinct())
+    ranks = pagerank(posts.select(F.col("user_id").alias("id")).distinct(), edges)
+    retweeters = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("retweeters"))
+    return ranks.join(retweeters, "id", "left").select(
+        F.col("id").alias("user_id"), "pagerank", F.coalesce("retweeters", F.lit(0)).cast("long").alias("retweeters")
+    )
+
+
 # Reference SQL (DuckDB, over views named like the tables) -------------------------------------
 
 _SPLIT_TOKENS = "list_filter(regexp_split_to_array(coalesce(text, ''), '[ \\n\\r]'), lambda x: x <> '')"

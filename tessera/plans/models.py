@@ -21,6 +21,7 @@ from tessera.operators import tfidf as tf_ops
 from tessera.plans.features import labelled_weights
 from tessera.session import cut_lineage, work_path
 from tessera.sources.jsonlines import write_csv
+from tessera.sources.tables import read_table
 
 CENTRE_SCHEMA = StructType(
     [
@@ -167,3 +168,7 @@ def clustering_export(
     write_csv(cl.gaussian_clusters(spark), os.path.join(out_dir, "synthetic"))
     return truth
 
+
+def gaussian_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id, feature1..feature20, label)``: synthetic, well-separated clusters as ``cluster_specs`` asks for."""
+    return cl.draw_clusters(read_table(spark, data_dir, "cluster_specs"))
