@@ -24,7 +24,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -46,6 +46,9 @@ TILES_PER_CORE = 32
 
 DEFAULT_BLOCK_ROWS = 512
 
+#: Decimals that similarities are rounded to before neighbours are ranked.
+RANKED_DECIMALS = 6
+
 
 def _matrix(table: pa.Table, rows: np.ndarray, dims: int, sparse: bool) -> np.ndarray:
     if not sparse:
@@ -120,26 +123,12 @@ def block_count(n_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
     return max(1, math.ceil(n_rows / max(1, block_rows)))
 
 
-def all_pairs(
-    vectors: DataFrame,
-    threshold: float | None,
-    dims: int,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    sparse: bool = False,
-) -> DataFrame:
-    """``(src, dst, relationship)`` for every unordered pair of distinct ids.
-
-    ``vectors`` has ``id`` (string, unique) and either ``vector`` (dense) or
-    ``indices``/``values`` (sparse, with ``sparse=True``). Vectors are expected to be
-    unit length, so the dot product is the cosine. With ``threshold`` set, only pairs
-    whose dot product is strictly above it are returned.
-    """
-    cols = ["indices", "values"] if sparse else ["vector"]
+def _tiles(vectors: DataFrame, cols: list[str], block_rows: int) -> GroupedData:
+    """Vectors hashed into blocks, each sent to every tile its block takes part in, grouped by tile."""
     # The vectors are small next to the pairs; materializing them once lets the block
     # count and the tile job share one computation of the features.
     vectors = cut_lineage(vectors.select("id", *cols))
-    n = vectors.count()
-    blocks = block_count(n, block_rows)
+    blocks = block_count(vectors.count(), block_rows)
     keyed = vectors.select("id", *cols, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
     tiles = keyed.select(
         "id",
@@ -160,8 +149,69 @@ def all_pairs(
     # Beyond some tiles per core a partition holds several; the memory of a tile stays the same.
     most = TILES_PER_CORE * spark.sparkContext.defaultParallelism
     parts = max(min(n_tiles, most), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = tiles.repartition(parts, "lo", "hi")
-    return spread.groupBy("lo", "hi").applyInArrow(_tile_scorer(threshold, dims, sparse), PAIR_SCHEMA)
+    return tiles.repartition(parts, "lo", "hi").groupBy("lo", "hi")
+
+
+def all_pairs(
+    vectors: DataFrame,
+    threshold: float | None,
+    dims: int,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    sparse: bool = False,
+) -> DataFrame:
+    """``(src, dst, relationship)`` for every unordered pair of distinct ids.
+
+    ``vectors`` has ``id`` (string, unique) and either ``vector`` (dense) or
+    ``indices``/``values`` (sparse, with ``sparse=True``). Vectors are expected to be
+    unit length, so the dot product is the cosine. With ``threshold`` set, only pairs
+    whose dot product is strictly above it are returned.
+    """
+    cols = ["indices", "values"] if sparse else ["vector"]
+    return _tiles(vectors, cols, block_rows).applyInArrow(_tile_scorer(threshold, dims, sparse), PAIR_SCHEMA)
+
+
+def _tile_neighbours(k: int, dims: int):
+    def pick(table: pa.Table) -> pa.Table:
+        ids = table.column("id").combine_chunks()
+        # Rows in the order of their ids, so that among equal scores the first column wins.
+        by_id = np.argsort(np.array(ids.to_pylist(), dtype=object).astype(str), kind="stable")
+        block = table.column("block").to_numpy()[by_id]
+        lo, hi = table.column("lo")[0].as_py(), table.column("hi")[0].as_py()
+        sides = [by_id[block == lo], by_id[block == hi]]
+        a, b = (_matrix(table, rows, dims, False) for rows in sides)
+        sims = a @ b.T
+        if lo == hi:
+            np.fill_diagonal(sims, 0.0)
+        found = []
+        for own, others, scores in [(sides[0], sides[1], sims)] + ([(sides[1], sides[0], sims.T)] if lo != hi else []):
+            if not scores.size:
+                continue
+            rounded = np.round(scores, RANKED_DECIMALS)
+            least = -np.partition(-rounded, min(k, scores.shape[1]) - 1, axis=1)[:, min(k, scores.shape[1]) - 1]
+            row, col = np.nonzero((rounded >= least[:, None]) & (rounded > 0))
+            order = np.lexsort((col, -rounded[row, col], row))
+            row, col = row[order], col[order]
+            keep = np.arange(len(row)) - np.searchsorted(row, row, "left") < k
+            row, col = row[keep], col[keep]
+            found.append((own[row], others[col], scores[row, col], rounded[row, col]))
+        own, other, score, rounded = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
+        columns = [ids.take(pa.array(own)), ids.take(pa.array(other)), pa.array(score, pa.float64()), pa.array(rounded, pa.float64())]
+        return pa.table(columns, names=["id", "related", "relationship", "rounded"])
+
+    return pick
+
+
+def nearest_by_cosine(vectors: DataFrame, k: int, dims: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``(id, position, related, relationship)``: the ``k`` most similar other ids of every id, exactly.
+
+    ``vectors`` has ``id`` (string, unique) and ``vector`` (dense, unit length or zero).
+    Similarities are ranked after rounding to six decimals, ties by the smaller id; pairs
+    that round to 0 or less never qualify. A tile returns at most ``k`` rows per vector.
+    """
+    schema = "id string, related string, relationship double, rounded double"
+    near = _tiles(vectors, ["vector"], block_rows).applyInArrow(_tile_neighbours(k, dims), schema)
+    position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("rounded"), "related"))
+    return near.withColumn("position", position).where(F.col("position") <= k).select("id", "position", "related", "relationship")
 
 
 def sparse_unit_vectors(tfidf: DataFrame) -> DataFrame:

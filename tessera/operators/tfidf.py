@@ -119,7 +119,11 @@ def dense_tfidf(terms: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep
     Articles without words have only their sentinel row and get an all-zero vector.
     The IDF branch shares the term table's last exchange, so the text is read once.
     """
-    idf = idf_table(terms, num_features)
+    return dense_weights(terms, idf_table(terms, num_features), num_features, keep)
+
+
+def dense_weights(terms: DataFrame, idf: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep=()) -> DataFrame:
+    """``(id, *keep, weights)`` of ``terms`` under a given IDF table, which may come from other articles."""
     weighted = terms.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
     entry = F.when(F.col("bucket") >= F.lit(0), F.struct("bucket", (F.col("tf") * F.col("idf")).alias("weight")))
     return weighted.groupBy("id", *keep).agg(_dense(F.collect_list(entry), num_features).alias("weights"))

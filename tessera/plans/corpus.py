@@ -33,6 +33,12 @@ def labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_articles(tables.articles(spark, data_dir), tables.corpus_dirs(spark, data_dir))
 
 
+def unlabelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of corpora that are listed without a label (copies not yet removed)."""
+    dirs = tables.corpus_dirs(spark, data_dir).where(F.col("label").isNull()).select("corpus")
+    return tables.articles(spark, data_dir).join(broadcast_if_bounded(dirs, MAX_BROADCAST_DIRS), "corpus", "left_semi")
+
+
 def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union of the labelled corpora: one row per article id with its corpus label.
 

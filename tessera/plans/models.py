@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from tessera.functions.text import DEFAULT_NUM_FEATURES
+from tessera.functions.text import DEFAULT_NUM_FEATURES, without_stop_words, words
 from tessera.operators import clustering as cl
 from tessera.operators import tfidf as tf_ops
-from tessera.plans.features import labelled_weights
+from tessera.plans.corpus import labelled_articles, unlabelled_articles
+from tessera.plans.features import labelled_terms, labelled_weights
 from tessera.session import cut_lineage, work_path
 from tessera.sources.jsonlines import write_csv
 from tessera.sources.tables import read_table
@@ -150,6 +151,102 @@ def projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.project(df, model).select("id", "label", "x", "y")
 
 
+def most_probable(chances: Column) -> Column:
+    """Index of the largest entry of an array, the smallest of equals."""
+    return (F.array_position(chances, F.array_max(chances)) - 1).cast("int")
+
+
+def adjusted_rand(grouped: DataFrame) -> DataFrame:
+    """``(model, adjusted_rand)`` from ``(model, label, group)`` rows: agreement beyond chance, 1 at best.
+
+    Pairs of articles are counted from the sizes of labels, groups and their overlaps.
+    """
+    pairs = F.col("n") * (F.col("n") - 1) / 2
+    cells = grouped.groupBy("model", "label", "group").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    by = {
+        name: cells.groupBy("model", *keys).agg(F.sum("n").alias("n")).groupBy("model").agg(F.sum(pairs).alias(name))
+        for name, keys in {"both": ["label", "group"], "labels": ["label"], "groups": ["group"], "all": []}.items()
+    }
+    sums = by["both"].join(by["labels"], "model").join(by["groups"], "model").join(by["all"], "model")
+    chance = F.when(F.col("all") > 0, F.col("labels") * F.col("groups") / F.col("all")).otherwise(0.0)
+    room = (F.col("labels") + F.col("groups")) / 2 - chance
+    return sums.select("model", F.when(room == 0, 1.0).otherwise((F.col("both") - chance) / room).alias("adjusted_rand"))
+
+
+def compare_clusterings(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3) -> DataFrame:
+    """``(model, articles, sizes, adjusted_rand)``: how well k-means, LDA and a Gaussian mixture recover the sources.
+
+    Every article's label and its group under each model are written to ``out_dir`` first.
+    """
+    out_dir = out_dir or work_path(spark, "clusterings")
+    df = model_input(spark, data_dir)
+    by_centre = cl.assign(df, cl.centres_of(cl.fit_kmeans(df, k=k))).select("id", "label", F.col("prediction").alias("group"))
+    by_topic = cl.fit_lda(df, k=k).transform(df).select("id", "label", most_probable(vector_to_array("topicDistribution")).alias("group"))
+    by_component = cl.fit_gmm(df, k=k).transform(df).select("id", "label", most_probable(vector_to_array("probability")).alias("group"))
+    for name, groups in [("kmeans", by_centre), ("lda", by_topic), ("gmm", by_component)]:
+        groups.write.parquet(os.path.join(out_dir, f"model={name}"))
+    grouped = spark.read.parquet(out_dir)
+    sizes = F.array(*[F.count_if(F.col("group") == i) for i in range(k)])
+    summary = grouped.groupBy("model").agg(F.count(F.lit(1)).alias("articles"), sizes.alias("sizes"))
+    return summary.join(adjusted_rand(grouped), "model")
+
+
+def save_clustering(spark: SparkSession, data_dir: str, model_dir: str, k: int = 3) -> None:
+    """Write the IDF weights and k-means centres fitted on the labelled corpus to ``model_dir``."""
+    tf_ops.idf_table(labelled_terms(spark, data_dir)).write.parquet(os.path.join(model_dir, "idf"))
+    _, centres = fitted_kmeans(spark, data_dir, k)
+    spark.createDataFrame(list(enumerate(centres)), CENTRE_SCHEMA).write.parquet(os.path.join(model_dir, "centres"))
+
+
+def assign_to_saved(articles: DataFrame, model_dir: str) -> DataFrame:
+    """``(id, prediction, distances)``: distance of each article to every saved centre, and the nearest one.
+
+    Rows with the same id are copies. The saved weights are used as they are.
+    """
+    spark = articles.sparkSession
+    centres = [r["centre"] for r in spark.read.parquet(os.path.join(model_dir, "centres")).orderBy("cluster").collect()]
+    features = tf_ops.dense_weights(tf_ops.article_terms(articles), spark.read.parquet(os.path.join(model_dir, "idf")))
+    distances = F.array(*[F.sqrt(cl.squared_distance(F.col("weights"), c)) for c in centres])
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    return features.select("id", distances.alias("distances")).select("id", nearest.alias("prediction"), "distances")
+
+
+def cluster_new_articles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save the clustering of the labelled corpus, then assign articles of unlabelled corpora with it."""
+    model_dir = model_dir or work_path(spark, "clustering-model")
+    save_clustering(spark, data_dir, model_dir)
+    return assign_to_saved(unlabelled_articles(spark, data_dir), model_dir)
+
+
+def heaviest_words(articles: DataFrame, groups: DataFrame, top: int = 10) -> DataFrame:
+    """``(cluster, position, word, occurrences, score)``: the words that set each cluster apart.
+
+    ``groups`` gives each article's cluster as ``(id, prediction)``. A word's score is its
+    occurrences in the cluster times its inverse document frequency over all ``groups``.
+    Words are counted where the texts lie; a task ships counts, not texts.
+    """
+    # Copies of an article count once: their counts are divided by the number of rows.
+    copies = articles.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).join(groups, "id")
+    words_of = articles.select("id", F.explode(without_stop_words(words(F.col("text")))).alias("word"))
+    counts = words_of.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n")).join(copies, "id")
+    by_cluster = counts.groupBy(F.col("prediction").alias("cluster"), "word").agg(
+        F.sum((F.col("n") / F.col("copies")).cast("long")).alias("occurrences"), F.count(F.lit(1)).alias("articles")
+    )
+    holding = F.sum("articles").over(Window.partitionBy("word"))
+    idf = F.log((F.lit(groups.count()) + 1.0) / (holding + 1.0))
+    scored = by_cluster.withColumn("score", F.col("occurrences") * idf).where("score > 0")
+    position = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc(F.round("score", 6)), "word"))
+    ranked = scored.withColumn("position", position).where(F.col("position") <= top)
+    return ranked.select("cluster", "position", "word", "occurrences", "score")
+
+
+def cluster_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3) -> DataFrame:
+    """The ten heaviest words of each k-means cluster; the assignments they describe are written to ``out_dir``."""
+    out_dir = out_dir or work_path(spark, "cluster-assignments")
+    kmeans_assign(spark, data_dir, k).write.parquet(out_dir)
+    return heaviest_words(labelled_articles(spark, data_dir).select("id", "text"), spark.read.parquet(out_dir).select("id", "prediction"))
+
+
 def clustering_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3
 ) -> DataFrame:

@@ -38,6 +38,13 @@ def pair_similarity(spark: SparkSession, data_dir: str, num_features: int = DEFA
     return sim.all_pairs(vectors, None, num_features)
 
 
+def related_articles(spark: SparkSession, data_dir: str, k: int = 5, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``(id, position, related, relationship)``: a 'see also' list of ``k`` articles for every article."""
+    vectors = tf_ops.unit_vectors(article_terms(spark, data_dir, num_features), num_features)
+    # Articles without words are similar to none.
+    return sim.nearest_by_cosine(vectors.where(F.exists("vector", lambda x: x != F.lit(0.0))), k, num_features)
+
+
 def similarity_edges(
     spark: SparkSession,
     data_dir: str,
@@ -217,6 +224,11 @@ corners AS (SELECT a AS id FROM tri UNION ALL SELECT b FROM tri UNION ALL SELECT
 tris AS (SELECT v.id, count(corners.id) AS count FROM v LEFT JOIN corners ON corners.id = v.id GROUP BY v.id)"""
 
 PAIR_SIMILARITY_SQL = f"WITH {_edges_sql(None)} SELECT src, dst, relationship FROM edges"
+RELATED_ARTICLES_SQL = f"""WITH {_edges_sql(None)},
+both_ways AS (SELECT src AS id, dst AS related, relationship FROM edges UNION ALL SELECT dst, src, relationship FROM edges),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(relationship, 6) DESC, related) AS position
+           FROM both_ways WHERE round(relationship, 6) > 0)
+SELECT id, CAST(position AS INTEGER) AS position, related, relationship FROM ranked WHERE position <= 5"""
 SIMILARITY_EDGES_SQL = f"WITH {_edges_sql(DEFAULT_THRESHOLD)} SELECT src, dst, relationship FROM edges"
 WIDE_HASH_SIMILARITY_EDGES_SQL = (
     f"WITH {_edges_sql(DEFAULT_THRESHOLD, WIDE_NUM_FEATURES)} SELECT src, dst, relationship FROM edges"

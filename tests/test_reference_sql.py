@@ -26,6 +26,7 @@ QUERIES = {
     "pair_similarity": similarity.pair_similarity,
     "similarity_edges": similarity.similarity_edges,
     "wide_hash_similarity_edges": similarity.wide_hash_similarity_edges,
+    "related_articles": similarity.related_articles,
     "edge_export": similarity.edge_export,
     "graph_vertices": similarity.graph_vertices,
     "transition_weights": similarity.transition_weights,
