@@ -345,3 +345,25 @@ SELECT hashtag, count(*) AS hashtag_count FROM tags
 WHERE hashtag IN (SELECT term FROM watchlists WHERE list_name = 'league10')
 GROUP BY hashtag ORDER BY hashtag_count DESC, hashtag ASC LIMIT 10
 """
+
+HASHTAG_MONITOR_QUARANTINE_SQL = f"SELECT reason, count(*) AS skipped FROM ({RELAY_QUARANTINE_SQL}) GROUP BY reason"
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH tags AS (SELECT make_timestamp(CAST(floor(epoch(created_at) / 3600) * 3600000000 AS BIGINT)) AS hour,
+                     unnest(list_filter({_SPLIT_TOKENS}, lambda x: contains(x, '#'))) AS hashtag FROM tweets),
+     counts AS (SELECT hour, hashtag, count(*) AS hashtag_count FROM tags GROUP BY ALL),
+     ranked AS (SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY hashtag_count DESC, hashtag) AS INTEGER) AS position,
+                       hashtag, hashtag_count FROM counts)
+SELECT * FROM ranked WHERE position <= 10
+"""
+
+LEADERBOARD_HISTORY_SQL = f"""
+WITH days AS (SELECT DISTINCT CAST(received_at AS DATE) AS day FROM tweets),
+     tags AS (SELECT CAST(received_at AS DATE) AS day,
+                     unnest(list_filter({_SPLIT_TOKENS}, lambda x: contains(x, '#'))) AS hashtag FROM tweets),
+     totals AS (SELECT days.day, hashtag, count(*) AS hashtag_count FROM days JOIN tags ON tags.day <= days.day
+                WHERE hashtag IN (SELECT term FROM watchlists WHERE list_name = 'league10') GROUP BY ALL),
+     ranked AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY hashtag_count DESC, hashtag) AS INTEGER) AS position,
+                       hashtag, hashtag_count FROM totals)
+SELECT * FROM ranked WHERE position <= 10
+"""

@@ -58,6 +58,9 @@ REFERENCE_SQL = {
     "watchlist_top": messages.WATCHLIST_TOP_SQL,
     "stream_leaderboard": messages.WATCHLIST_TOP_SQL,
     "hashtag_monitor": messages.HASHTAG_MONITOR_SQL,
+    "hashtag_monitor_quarantine": messages.HASHTAG_MONITOR_QUARANTINE_SQL,
+    "trending_hashtags": messages.TRENDING_HASHTAGS_SQL,
+    "leaderboard_history": messages.LEADERBOARD_HISTORY_SQL,
     "tracked_messages": messages.TRACKED_MESSAGES_SQL,
     "tracked_hashtag_top": messages.TRACKED_HASHTAG_TOP_SQL,
     "first_match": messages.FIRST_MATCH_SQL,

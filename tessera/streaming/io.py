@@ -79,6 +79,20 @@ def latest_batch(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(batch_folder(root, batch_ids(spark, root)[-1]))
 
 
+def batch_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """What the batch before ``batch_id`` published, or None; a replayed batch finds the same again."""
+    earlier = [i for i in batch_ids(spark, root) if i < batch_id]
+    return spark.read.parquet(batch_folder(root, earlier[-1])) if earlier else None
+
+
+def stop_when_drained(query) -> None:
+    """Stop a continuous query once everything that has landed is counted; raise its error if it failed."""
+    query.processAllAvailable()
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def batch_ids(spark: SparkSession, root: str) -> list[int]:
     """Ids of the ``batch_id=<n>`` folders under ``root`` (empty when it does not exist).
 

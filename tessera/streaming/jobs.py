@@ -47,6 +47,31 @@ def leaderboard_job(spark: SparkSession, landing: str, terms: list[str], work_di
     return _latest_or_empty(spark, sink, "hashtag string, hashtag_count bigint")
 
 
+def trending_job(spark: SparkSession, landing: str, work_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags of every hour, late messages counted in the hour they were written."""
+    sink, ck = _paths(work_dir, "trending")
+    hashtags.start_trending(file_stream(spark, landing, TWEETS).select("created_at", "text"), sink, ck, k)
+    return _latest_or_empty(spark, sink, "hour timestamp, position int, hashtag string, hashtag_count bigint")
+
+
+def start_history(spark: SparkSession, landing: str, terms: list[str], work_dir: str, k: int = 10, **options):
+    """Start the continuous monitor that keeps every day's board; stop it with ``io.stop_when_drained``."""
+    sink, ck = _paths(work_dir, "history")
+    return hashtags.start_daily_boards(file_stream(spark, landing, TWEETS).select("received_at", "text"), terms, sink, ck, k, **options)
+
+
+def history(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The boards of all days as last published."""
+    return _latest_or_empty(spark, _paths(work_dir, "history")[0], "day date, position int, hashtag string, hashtag_count bigint")
+
+
+def quarantine_job(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+    """``(reason, skipped)``: relay lines set aside so far; the lines are in ``<work_dir>/quarantine/out/lines``."""
+    out, ck = _paths(work_dir, "quarantine")
+    relay.start_quarantine(file_stream(spark, landing, RELAY_LINES), out, ck)
+    return _latest_or_empty(spark, os.path.join(out, "counts"), "reason string, skipped bigint")
+
+
 def relay_extract_job(spark: SparkSession, landing: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """Texts and quarantined lines of landed relay-line files: ``(texts, quarantine)``."""
     out, ck = _paths(work_dir, "relay")
