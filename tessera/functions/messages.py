@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
@@ -34,6 +35,11 @@ def hashtags(text: Column) -> Column:
     return F.filter(message_tokens(text), is_hashtag)
 
 
+def text_array(values: Sequence[str]) -> Column:
+    """An array of constant texts as a single expression, so that long lists don't slow down planning."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def tracked_forms(keywords: Sequence[str]) -> list[str]:
     """Lower-cased keyword forms a token may take: bare, '#'-prefixed and '@'-prefixed."""
     forms = []
@@ -54,7 +60,7 @@ def mentions_any(text: Column, keywords: Sequence[str]) -> Column:
     if not forms:
         return F.lit(False)
     tokens = F.split(F.lower(F.coalesce(text, F.lit(""))), ANY_WHITE_SPACE)
-    return F.arrays_overlap(tokens, F.array(*[F.lit(f) for f in forms])) == F.lit(True)
+    return F.arrays_overlap(tokens, text_array(forms)) == F.lit(True)
 
 
 def first_contained(text: Column, terms: Sequence[str]) -> Column:
@@ -62,10 +68,7 @@ def first_contained(text: Column, terms: Sequence[str]) -> Column:
 
     Null when none does or the text is null. List order beats text order.
     """
-    branches = [F.when(text.contains(F.lit(t)), F.lit(t)) for t in terms]
-    if not branches:
-        return F.lit(None).cast("string")
-    return F.coalesce(*branches) if len(branches) > 1 else branches[0]
+    return F.get(F.filter(text_array([t for t in terms if t is not None]), lambda term: F.contains(text, term)), 0)
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:

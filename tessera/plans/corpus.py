@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 from tessera.functions.text import has_words
 from tessera.session import broadcast_if_bounded, work_path
 from tessera.sources import tables
-from tessera.sources.jsonlines import read_json_lines, write_json_lines
+from tessera.sources.jsonlines import files_matching, read_json_lines, write_json_lines
 from tessera.sources.schemas import ARTICLE_JSON
 
 #: Corpus directory tables are configuration; larger ones are joined without broadcast.
 MAX_BROADCAST_DIRS = 10_000
+#: Lists of corpus files up to this length are broadcast (about 20 MB).
+MAX_BROADCAST_FILES = 100_000
+#: Directories listed at the same time, since each waits for the file system.
+LISTINGS_AT_ONCE = 16
 
 
 def labelled_dirs(corpus_dirs: DataFrame) -> DataFrame:
@@ -67,27 +72,20 @@ def capped_corpus(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame
 def read_labelled_directories(spark: SparkSession, json_root: str, corpus_dirs: DataFrame) -> DataFrame:
     """Read each labelled corpus directory's JSON-lines files with an explicit schema.
 
-    ``corpus_dirs`` names each directory's file pattern relative to ``json_root``;
-    each directory's rows are tagged with its corpus name and label, and the
-    directories are combined with a union. The directory list is configuration
-    sized and is checked before it is brought to the driver.
+    ``corpus_dirs`` names each directory's file pattern relative to ``json_root``. All
+    directories are read in one scan, however many there are, and a row gets its corpus
+    and label from the file it came from. A pattern that matches no file is an error.
     """
-    dirs = labelled_dirs(corpus_dirs).join(corpus_dirs.select("corpus", "path_glob"), "corpus")
-    n = dirs.count()
-    if n > MAX_BROADCAST_DIRS:
-        raise ValueError(f"{n} corpus directories; at most {MAX_BROADCAST_DIRS} are read by name")
-    parts = []
-    for row in dirs.orderBy("corpus").collect():
-        part = read_json_lines(spark, os.path.join(json_root, row["path_glob"]), ARTICLE_JSON).select(
-            "id", "title", "text"
-        )
-        parts.append(part.withColumn("corpus", F.lit(row["corpus"])).withColumn("label", F.lit(row["label"]).cast("int")))
-    if not parts:
+    dirs = corpus_dirs.where("label IS NOT NULL").select("corpus", "label", "path_glob").distinct().collect()
+    if not dirs:
         return spark.createDataFrame([], "id string, title string, text string, corpus string, label int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    patterns = {r["path_glob"]: os.path.join(json_root, r["path_glob"]) for r in dirs}
+    with ThreadPoolExecutor(LISTINGS_AT_ONCE) as pool:
+        files = dict(zip(patterns, pool.map(lambda pattern: files_matching(spark, pattern), patterns.values()), strict=True))
+    owners = [(file, r["corpus"], r["label"]) for r in dirs for file in files[r["path_glob"]]]
+    rows = read_json_lines(spark, list(patterns.values()), ARTICLE_JSON).select("id", "title", "text", F.col("_metadata.file_path").alias("file"))
+    labels = spark.createDataFrame(owners, "file string, corpus string, label int")
+    return rows.join(broadcast_if_bounded(labels, MAX_BROADCAST_FILES), "file").drop("file")
 
 
 def ingest_corpus(spark: SparkSession, json_root: str, corpus_dirs: DataFrame, out_path: str) -> DataFrame:

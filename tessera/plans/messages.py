@@ -16,8 +16,10 @@ from tessera.session import bounded_rows, broadcast_if_bounded, cut_lineage
 from tessera.sources import tables
 from tessera.sources.schemas import MESSAGE_DETAIL_FIELDS
 
-#: Watch lists are configuration; lists above this size are refused for driver-side use.
-MAX_WATCH_TERMS = 10_000
+#: Watch lists are kept by people. They may be this long where they are read on the driver (about 50 MB).
+MAX_WATCH_TERMS = 1_000_000
+#: Lists up to this length are broadcast to a join, longer ones are shuffled.
+MAX_BROADCAST_TERMS = 100_000
 DETAIL_FIELDS = MESSAGE_DETAIL_FIELDS
 
 
@@ -114,7 +116,7 @@ def count_watched(messages: DataFrame, terms: DataFrame) -> DataFrame:
     Tokens are filtered against the list before counting, so the aggregate holds at
     most one group per term.
     """
-    watched = broadcast_if_bounded(terms.select(F.col("term").alias("hashtag")).distinct(), MAX_WATCH_TERMS)
+    watched = broadcast_if_bounded(terms.select(F.col("term").alias("hashtag")).distinct(), MAX_BROADCAST_TERMS)
     tags = messages.select(F.explode(m.hashtags(F.col("text"))).alias("hashtag"))
     return tags.join(watched, "hashtag", "left_semi").groupBy("hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
 

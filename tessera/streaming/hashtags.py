@@ -65,9 +65,14 @@ def start_totals(
     return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()
 
 
+def watched_hashtags(text: Column, terms: list[str]) -> Column:
+    """Hashtag tokens of a message that equal a term, repeats kept."""
+    return F.filter(m.hashtags(text), lambda tag: F.array_contains(m.text_array(terms), tag))
+
+
 def leaderboard_stream(texts: DataFrame, terms: list[str]) -> DataFrame:
     """Streaming totals of hashtags exactly equal to a watch-list term."""
-    tags = hashtag_stream(texts).where(F.col("hashtag").isin(*terms)) if terms else hashtag_stream(texts).where(F.lit(False))
+    tags = texts.select(F.explode(watched_hashtags(F.col("text"), terms)).alias("hashtag"))
     return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
 
 
@@ -179,8 +184,8 @@ def start_daily_boards(
             boards = daily.sparkSession.read.parquet(batch_folder(sink, batch_id))
             on_publish(boards if seen is None else boards.where(F.col("day") >= F.lit(seen)))
 
-    tags = F.filter(m.hashtags(F.col("text")), lambda t: t.isin(*terms) if terms else F.lit(False))
-    watched = messages.select(day_of(F.col("received_at")).alias("day"), F.explode_outer(tags).alias("hashtag"))
+    tags = F.explode_outer(watched_hashtags(F.col("text"), terms))
+    watched = messages.select(day_of(F.col("received_at")).alias("day"), tags.alias("hashtag"))
     daily = watched.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n"))
     writer = daily.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return run_to_end(writer) if available_now else writer.trigger(processingTime=interval).start()

@@ -81,3 +81,13 @@ def test_message_tokens_positions(spark, small_dir):
     assert toks.where(F.col("token").rlike("[ \\n\\r]")).count() == 0
     per = toks.groupBy("tweet_id").agg(F.max("pos").alias("mx"), F.count(F.lit(1)).alias("n"))
     assert per.where(F.col("mx") != F.col("n")).count() == 0
+
+
+def test_long_term_lists_are_planned_and_matched(spark):
+    # Made-up terms; the last one matches.
+    terms = [f"#tag{i}x" for i in range(20_000)] + ["#goal"]
+    df = spark.createDataFrame([("a #goal", 1), ("#tag7x #goal", 2), (None, 3), ("goal", 4)], "text string, n int")
+    tagged = df.select("n", m.first_contained(F.col("text"), terms).alias("hit"), m.mentions_any(F.col("text"), terms).alias("any"))
+    assert sorted(tuple(r) for r in tagged.collect()) == [(1, "#goal", True), (2, "#tag7x", True), (3, None, False), (4, None, False)]
+    assert df.select(m.first_contained(F.col("text"), []).alias("hit")).distinct().collect() == [(None,)]
+    assert "from_json" not in tagged._jdf.queryExecution().optimizedPlan().toString()
