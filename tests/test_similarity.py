@@ -1,5 +1,7 @@
 """Tiled all-pairs similarity against a brute-force product, dense and sparse."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -78,3 +80,26 @@ def test_lsh_pairs_are_exact_and_recall_well(spark):
         assert v == pytest.approx(want[k], abs=1e-9)
     assert len(got) >= 0.9 * len(want)
     assert lsh.recall_at(0.8) > 0.98
+
+
+def test_lsh_finds_most_similar_articles_and_no_others(spark, data_root):
+    from tessera.plans import similarity as plans
+
+    path = os.path.join(data_root, "sf0.01")
+    exact = {(r.src, r.dst): r.relationship for r in plans.wide_hash_similarity_edges(spark, path).collect()}
+    found = {(r.src, r.dst): r.relationship for r in plans.approx_similarity_edges(spark, path).collect()}
+    assert set(found) <= set(exact)
+    assert len(found) >= 0.9 * len(exact) > 0
+    assert all(abs(exact[pair] - score) < 1e-9 for pair, score in found.items())
+
+
+def test_signatures_grow_slower_than_the_table():
+    from tessera.operators import lsh
+
+    work = []
+    for n in [10_000, 1_000_000, 100_000_000]:
+        rows, bands = lsh.signature_size(n, 0.8)
+        assert lsh.recall_at(0.8, rows, bands) >= lsh.RECALL
+        assert n / 2**rows <= lsh.BUCKET_ROWS
+        work.append(n * bands)
+    assert work[1] < 100**1.5 * work[0] and work[2] < 100**1.5 * work[1]
