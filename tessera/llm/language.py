@@ -208,8 +208,9 @@ def is_held_out(id_col: str = "doc_id") -> Column:
 def with_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose text has no language: null texts and texts without a letter."""
     parser = fit_languages(docs.where(~is_held_out()))
-    found = identify_languages(docs.select(*docs.columns, F.col("text").alias("_text")), parser, "_text")
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    # As one column the documents pass through whole, whatever their columns are called.
+    found = identify_languages(docs.select(F.struct(*docs.columns).alias("_doc")), parser, "_doc.text")
+    return found.where(F.col("lang_pred") != UNKNOWN).select("_doc.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

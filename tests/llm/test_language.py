@@ -71,3 +71,11 @@ def test_filter_keeps_texts_with_a_language(docs):
     kept = with_known_language(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 9, 23, 23]
+
+
+def test_documents_with_a_language_pass_whole(spark):
+    rows = [(i, "en", "the cat sat on the mat", 7, "mine") for i in range(8)] + [(8, None, "12 !", 7, "mine"), (9, None, None, 7, "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, score int, lang_pred string")
+    kept = with_known_language(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == rows[:8]
