@@ -56,26 +56,35 @@ def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.from_json(F.lit(data), f"array<struct<{fields}>>")))
 
 
-def term_weights(files: DataFrame, text_col: str, notices: list[tuple[str, str]]) -> tuple[dict[str, float], float]:
-    """Inverse document frequency of every term of the notices over all files, and that of a term no file has."""
-    spark = files.sparkSession
-    known = _table(spark, notices, "licence string, notice string").select(F.array_distinct(F.flatten(F.collect_list(terms(F.col("notice"))))).alias("known"))
-    vocabulary = sorted(known.first()["known"])
-    own = F.array_intersect(terms(F.col(text_col)), F.array(*[F.lit(t) for t in vocabulary]))
-    counts = files.select(F.explode(F.concat(own, F.array(F.lit("")))).alias("term")).where("term IS NOT NULL").groupBy("term").count()
-    found = {r["term"]: r["count"] for r in counts.collect()}
-    n = files.count()
-    return {t: math.log((n + 1) / (found.get(t, 0) + 1)) + 1 for t in vocabulary}, math.log(n + 1) + 1
+def document_frequencies(files: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(term, files)`` for every term that at least two files have; their other terms have one file each."""
+    own = files.select(F.explode(F.array_distinct(terms(F.col(text_col)))).alias("term"))
+    return own.groupBy("term").agg(F.count(F.lit(1)).alias("files")).where("files > 1")
+
+
+def extracts(words: Column, starts: list[str], lengths: list[int]) -> Column:
+    """All ``words`` of a passage, and its runs that begin with one of ``starts`` and have one of ``lengths``."""
+    places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(starts), i + 1)), lambda i: i.isNotNull())
+    runs = F.transform(places, lambda i: F.transform(F.array(*map(F.lit, lengths)), lambda n: F.slice(words, i, n)))
+    return F.array_distinct(F.concat(F.array(words), F.flatten(runs)))
 
 
 def find_notices(
     files: DataFrame, id_col: str, text_col: str = "text", notices: list[tuple[str, str]] = NOTICES, similar: float = SIMILAR
 ) -> DataFrame:
-    """``(id, licence, score)`` of the best notice in each file that has one; ties go to the first by name."""
+    """``(id, licence, score)`` of the best notice in each file that has one; ties go to the first by name.
+
+    A sentence is compared as a whole and from each word on that begins a notice, cut to the
+    notices' lengths. So a project's name or other rare words around a notice don't hide it.
+    """
     spark = files.sparkSession
     texts = files.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    weight, unseen = term_weights(texts, "text", notices)
     split = _table(spark, notices, "licence string, notice string").select("licence", terms(F.col("notice")).alias("terms")).collect()
+    n = texts.count()
+    frequencies = cut_lineage(document_frequencies(texts))
+    vocabulary = sorted({t for row in split for t in row["terms"]})
+    found = {r["term"]: r["files"] for r in frequencies.where(F.col("term").isin(vocabulary)).collect()}
+    weight = {t: math.log((n + 1) / (found.get(t, 1) + 1)) + 1 for t in vocabulary}
     rows, anchors = [], set()
     for nth, row in enumerate(split):
         size = {t: row["terms"].count(t) * weight[t] for t in row["terms"]}
@@ -88,18 +97,22 @@ def find_notices(
                 break
             anchors.add(t)
             rest -= (size[t] / norm) ** 2
+    starts = sorted({t for row in split for t in row["terms"][:1]})
+    lengths = sorted({len(row["terms"]) for row in split})
     notice_terms = _table(spark, rows, "notice int, licence string, term string, part double")
     word = r"[\p{L}\p{M}0-9]"
     likely = f"(?i)(?<!{word})(?:" + "|".join(a.replace(".", r"\.") for a in sorted(anchors)) + f")(?!{word})"
     passages = texts.select("id", F.explode(F.filter(sentences(F.col("text")), lambda s: s.rlike(likely))).alias("passage"))
     sized = (
-        passages.select("id", F.xxhash64("passage").alias("passage"), terms(F.col("passage")).alias("terms"))
+        passages.select("id", terms(F.col("passage")).alias("terms"))
+        .select("id", F.explode(extracts(F.col("terms"), starts, lengths)).alias("terms"))
+        .select("id", F.xxhash64("terms").alias("passage"), "terms")
         .distinct()
         .select("id", "passage", F.explode("terms").alias("term"))
         .groupBy("id", "passage", "term")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(F.broadcast(_table(spark, sorted(weight.items()), "term string, weight double")), "term", "left")
-        .withColumn("size", F.col("n") * F.coalesce("weight", F.lit(unseen)))
+        .join(frequencies, "term", "left")
+        .withColumn("size", F.col("n") * (F.log(F.lit(n + 1) / (F.coalesce("files", F.lit(1)) + 1)) + 1))
     )
     norms = sized.groupBy("id", "passage").agg(F.sqrt(F.sum(F.col("size") * F.col("size"))).alias("norm"))
     shared = sized.join(F.broadcast(notice_terms), "term").groupBy("id", "passage", "notice", "licence").agg(F.sum(F.col("size") * F.col("part")).alias("dot"))

@@ -1,6 +1,9 @@
 """Licence notices and their inheritance in a small file tree."""
 
-from tessera.llm.licences import scan_licences
+import pytest
+from pyspark.sql import functions as F
+
+from tessera.llm.licences import find_notices, scan_licences
 
 # File contents are made up for the tests; licence names and sentences are the public ones.
 FILES = [
@@ -36,3 +39,22 @@ def test_notices_and_folders(spark):
 
 def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], "path string, text string")).collect() == []
+
+
+@pytest.mark.parametrize("size", [1_000, 100_000])
+def test_notices_inside_ordinary_sentences(spark, size):
+    """One file in ten has the words around the notices, and one in a hundred a notice of its own."""
+    text = (
+        F.when(F.col("id") % 100 == 1, "Released under the MIT License.")
+        .when(F.col("id") % 100 == 2, "Licensed under the Apache License, Version 2.0.")
+        .when(F.col("id") % 10 == 3, "This file is part of a project.")
+        .otherwise("The cat sleeps under the table.")
+    )
+    stated = [
+        (-1, "This project is released under the MIT License."),
+        (-2, "This file is licensed under the Apache License, Version 2.0."),
+        (-3, "Zorbo Quux, like Frobnitz, is released under the MIT License unless stated otherwise."),
+    ]
+    files = spark.range(size).select("id", text.alias("text")).union(spark.createDataFrame(stated, "id long, text string"))
+    got = {r.id: r.licence for r in find_notices(files, "id").where("id < 0 or id % 10 = 3").collect()}
+    assert got == {-1: "MIT", -2: "Apache-2.0", -3: "MIT"}
