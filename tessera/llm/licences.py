@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
+#: Identifier of texts that grant no licence.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 #: Licence identifiers and sentences by which files and licence texts state them.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -31,6 +33,7 @@ NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"),
+    (RESERVED, "All rights reserved"),
 ]
 #: Least cosine between a sentence and a notice.
 SIMILAR = 0.75
@@ -69,12 +72,20 @@ def extracts(words: Column, starts: list[str], lengths: list[int]) -> Column:
     return F.array_distinct(F.concat(F.array(words), F.flatten(runs)))
 
 
+def best_notice() -> Column:
+    """``(reserved, score, licence)`` of the best notice of a group, with the score negated.
+
+    Many licence texts reserve all rights first and grant some next, so a licence goes before reserved rights.
+    """
+    return F.min(F.struct((F.col("licence") == RESERVED).alias("reserved"), (-F.col("score")).alias("score"), "licence"))
+
+
 def find_notices(
     files: DataFrame, id_col: str, text_col: str = "text", notices: list[tuple[str, str]] = NOTICES, similar: float = SIMILAR
 ) -> DataFrame:
     """``(id, licence, score)`` of the best notice in each file that has one; ties go to the first by name.
 
-    A sentence is compared as a whole and from each word on that begins a notice, cut to the
+    Reserved rights count only in files without a licence. A sentence is compared as a whole and from each word on that begins a notice, cut to the
     notices' lengths. So a project's name or other rare words around a notice don't hide it.
     """
     spark = files.sparkSession
@@ -117,8 +128,7 @@ def find_notices(
     norms = sized.groupBy("id", "passage").agg(F.sqrt(F.sum(F.col("size") * F.col("size"))).alias("norm"))
     shared = sized.join(F.broadcast(notice_terms), "term").groupBy("id", "passage", "notice", "licence").agg(F.sum(F.col("size") * F.col("part")).alias("dot"))
     scores = shared.join(norms, ["id", "passage"]).withColumn("score", F.round(F.col("dot") / F.col("norm"), 12)).where(F.col("score") >= similar)
-    best = F.min(F.struct((-F.col("score")).alias("score"), "licence"))
-    return scores.groupBy("id").agg(best.alias("best")).select(F.col("id").alias(id_col), "best.licence", (-F.col("best.score")).alias("score"))
+    return scores.groupBy("id").agg(best_notice().alias("best")).select(F.col("id").alias(id_col), "best.licence", (-F.col("best.score")).alias("score"))
 
 
 def inherited(folders: DataFrame, declared: DataFrame) -> DataFrame:
@@ -144,7 +154,8 @@ def scan_licences(
 
     ``origin`` is ``notice`` if the file itself states the licence, ``folder`` if a licence
     file (LICENSE, COPYING, NOTICE and the like) of the nearest folder does, else null.
-    The best notice of a folder's licence files counts. Paths are cut at ``/``. Null texts
+    The best notice of a folder's licence files counts. A file that reserves all rights has the
+    licence ``RESERVED`` and inherits none. Paths are cut at ``/``. Null texts
     have no notice but inherit; a null path neither inherits nor declares. Files that share
     a path share their notices.
     """
@@ -152,8 +163,7 @@ def scan_licences(
     own = cut_lineage(find_notices(names.where("path IS NOT NULL"), "path", "text", notices, similar))
     folder = F.regexp_replace(F.regexp_replace("path", "[^/]*$", ""), "/$", "")
     licence_files = own.where(F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE)).withColumn("declared_in", folder)
-    best = F.min(F.struct((-F.col("score")).alias("score"), "licence"))
-    declared = licence_files.groupBy("declared_in").agg(best.alias("best")).select("declared_in", "best.licence")
+    declared = licence_files.groupBy("declared_in").agg(best_notice().alias("best")).select("declared_in", "best.licence")
     places = names.select("path", folder.alias("folder"))
     # Both tables are stored, so that Spark can split the rows of a folder that holds most files.
     from_folder = cut_lineage(

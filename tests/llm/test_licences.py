@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.licences import find_notices, scan_licences
+from tessera.llm.licences import RESERVED, find_notices, scan_licences
 
 # File contents are made up for the tests; licence names and sentences are the public ones.
 FILES = [
@@ -58,3 +58,24 @@ def test_notices_inside_ordinary_sentences(spark, size):
     files = spark.range(size).select("id", text.alias("text")).union(spark.createDataFrame(stated, "id long, text string"))
     got = {r.id: r.licence for r in find_notices(files, "id").where("id < 0 or id % 10 = 3").collect()}
     assert got == {-1: "MIT", -2: "Apache-2.0", -3: "MIT"}
+
+
+def test_reserved_rights_stop_inheritance_but_not_a_licence(spark):
+    grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    files = [
+        ("a/LICENSE", "Released under the MIT License."),
+        ("a/own.txt", "Copyright 2020 Zorbo. All rights reserved."),
+        ("a/plain.txt", "nothing here"),
+        ("b/LICENSE", f"Copyright 2020 Zorbo. All rights reserved.\n{grant}"),
+        ("b/NOTICE", "All rights reserved."),
+        ("b/plain.txt", "nothing here"),
+    ]
+    got = {r.path: (r.licence, r.origin) for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {
+        "a/LICENSE": ("MIT", "notice"),
+        "a/own.txt": (RESERVED, "notice"),
+        "a/plain.txt": ("MIT", "folder"),
+        "b/LICENSE": ("BSD-3-Clause", "notice"),
+        "b/NOTICE": (RESERVED, "notice"),
+        "b/plain.txt": ("BSD-3-Clause", "folder"),
+    }
