@@ -131,16 +131,24 @@ def _date(order: str) -> Callable[[str, bytes, bool], str | None]:
     return replace
 
 
+def _hex_digits(text: str) -> str | None:
+    """The hexadecimal digits in the case of ``text``, or None if it has other letters or none at all."""
+    own = {ch for ch in text if ch.isalnum()}
+    return next((h for h in (HEX, HEX.upper()) if own and own <= set(h)), None)
+
+
 def _secret(text: str, key: bytes, reverse: bool) -> str:
-    """Hexadecimal secrets map among themselves, and so do all others."""
-    letters = [ch for ch in text if ch in HEX]
-    if len(letters) == sum(ch.isalnum() for ch in text) and letters:
-        value = permute(int("".join(letters), 16), 16 ** len(letters), key, "hex", reverse)
-        left = iter(f"{value:0{len(letters)}x}")
-        return "".join(next(left) if ch in HEX else ch for ch in text)
+    """Hexadecimal secrets map among those of the same case, and all others among themselves."""
+    alphabet = _hex_digits(text)
     while True:
-        text = permute_text(text, key, "secret", reverse)
-        if any(ch.isalnum() and ch not in HEX for ch in text) or not any(ch.isalnum() for ch in text):
+        if alphabet:
+            letters = [ch for ch in text if ch in alphabet]
+            value = permute(int("".join(letters), 16), 16 ** len(letters), key, "hex", reverse)
+            left = (alphabet[int(ch, 16)] for ch in f"{value:0{len(letters)}x}")
+            text = "".join(next(left) if ch in alphabet else ch for ch in text)
+        else:
+            text = permute_text(text, key, "secret", reverse)
+        if _hex_digits(text) == alphabet:
             return text
 
 
@@ -175,8 +183,8 @@ class Kind(NamedTuple):
 KINDS = [
     Kind("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     Kind("access_key", r"\bAKIA[A-Z0-9]{16}\b", _access_key),
-    Kind("password", r"\b(?:password|passwd|pwd|secret|token|api_key)=[^\s&\"']+", _after("=")),
-    Kind("quoted_secret", r"= \"[0-9a-f]{24,}\"", _after("\"")),
+    Kind("password", r"\b(?i:password|passwd|pwd|secret|token|api_key)=[^\s&\"']+", _after("=")),
+    Kind("quoted_secret", r"= \"(?:[0-9a-f]{24,}|[0-9A-F]{24,})\"", _after("\"")),
     Kind("date", r"(?<![\d.-])\d{4}-\d{1,2}-\d{1,2}(?![\d-])", _date("ymd")),
     Kind("date", r"(?<![\d.])\d{1,2}\.\d{1,2}\.\d{4}(?!\d|\.\d)", _date("dmy")),
     Kind("date", r"(?<![\d/])\d{1,2}/\d{1,2}/\d{4}(?![\d/])", _date("mdy")),
