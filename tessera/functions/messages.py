@@ -5,9 +5,17 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.shipping import ship_by_value
+from tessera.functions.term_index import TermIndex
+
+ship_by_value(__name__)
+
 # Characters that end a message token: space, line feed and carriage return.
 # Tabs and other white space stay inside tokens.
 TOKEN_SEPARATORS = "[ \\n\\r]"
@@ -15,6 +23,9 @@ TOKEN_SEPARATORS = "[ \\n\\r]"
 # White space of any kind (Unicode White_Space), for keyword tracking.
 ANY_WHITE_SPACE = "(?U)\\s+"
 
+#: Up to so many terms are tried on each text one by one; longer lists are indexed.
+FEW_TERMS = 64
+
 
 def message_tokens(text: Column) -> Column:
     """Cut a message at every space, line feed and carriage return; drop empty pieces.
@@ -40,6 +51,27 @@ def text_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def only_listed(tokens: Column, values: Sequence[str]) -> Column:
+    """Those ``tokens`` of an array that equal one of ``values``, order and repeats kept.
+
+    Long lists become a hash table in the Python workers, so a token takes about as long for
+    a list of any length.
+    """
+    values = sorted({v for v in values if v is not None})
+    if len(values) <= FEW_TERMS:
+        return F.filter(tokens, lambda t: t.isin(values) if values else F.lit(False))
+    listed = pa.array(values, pa.string())
+
+    def keep(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten()
+        hit = pc.is_in(flat, value_set=listed.cast(flat.type))
+        row = pc.filter(pc.list_parent_indices(lists), hit).to_numpy()
+        bounds = np.searchsorted(row, np.arange(len(lists) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), flat.filter(hit).cast(pa.string()))
+
+    return F.arrow_udf(keep, "array<string>")(tokens)
+
+
 def tracked_forms(keywords: Sequence[str]) -> list[str]:
     """Lower-cased keyword forms a token may take: bare, '#'-prefixed and '@'-prefixed."""
     forms = []
@@ -60,15 +92,24 @@ def mentions_any(text: Column, keywords: Sequence[str]) -> Column:
     if not forms:
         return F.lit(False)
     tokens = F.split(F.lower(F.coalesce(text, F.lit(""))), ANY_WHITE_SPACE)
-    return F.arrays_overlap(tokens, text_array(forms)) == F.lit(True)
+    return F.size(only_listed(tokens, forms)) > 0
 
 
 def first_contained(text: Column, terms: Sequence[str]) -> Column:
     """The first term, in list order, that occurs in ``text`` as a case-sensitive substring.
 
-    Null when none does or the text is null. List order beats text order.
+    Null when none does or the text is null. List order beats text order. Long lists are
+    searched through a :class:`TermIndex`, which takes about as long for any number of terms.
     """
-    return F.get(F.filter(text_array([t for t in terms if t is not None]), lambda term: F.contains(text, term)), 0)
+    terms = [t for t in terms if t is not None]
+    if len(terms) <= FEW_TERMS:
+        return F.get(F.filter(text_array(terms), lambda term: F.contains(text, term)), 0)
+    index = TermIndex(terms)
+
+    def first(texts: pa.Array) -> pa.Array:
+        return index.first(texts)
+
+    return F.arrow_udf(first, "string")(text)
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:

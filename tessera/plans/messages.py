@@ -140,13 +140,19 @@ def tracked_messages(
     """``(tweet_id, user_id, text)``: distinct messages in ``language`` mentioning a tracked keyword.
 
     A token matches a keyword ``k`` when, lower-cased, it equals ``k``, ``#k`` or ``@k``.
-    The filter runs before the de-duplication, so only qualifying deliveries are
-    shuffled; each message is reported from its earliest qualifying delivery.
+    Each message is judged by its earliest delivery.
     """
-    keywords = watch_list(spark, data_dir, list_name)
-    msgs = tables.tweets(spark, data_dir).where(F.col("lang") == F.lit(language))
-    hits = msgs.where(m.mentions_any(F.col("text"), keywords)).select("tweet_id", "received_at", "user_id", "text")
-    return first_delivery(hits, "user_id", "text")
+    return track(tables.tweets(spark, data_dir), watch_list(spark, data_dir, list_name), language)
+
+
+def track(tweets: DataFrame, keywords: list[str], language: str) -> DataFrame:
+    """``(tweet_id, user_id, text)`` of the messages whose first delivery passes the filter.
+
+    Deliveries that don't pass are shuffled as an id and a time only.
+    """
+    passes = (F.col("lang") == F.lit(language)) & m.mentions_any(F.col("text"), keywords)
+    judged = tweets.select("tweet_id", "received_at", F.when(passes, F.struct("user_id", "text")).alias("passed"))
+    return first_delivery(judged, "passed").where("passed IS NOT NULL").select("tweet_id", "passed.*")
 
 
 def tracked_hashtag_top(
@@ -312,8 +318,8 @@ WITH kw AS (SELECT lower(term) AS k FROM watchlists WHERE list_name = 'keywords'
               WHERE lang = 'en'
                 AND len(list_intersect(regexp_split_to_array(lower(coalesce(text, '')), '{_WHITE_SPACE}'),
                                        (SELECT list(f) FROM forms))) > 0)
-SELECT tweet_id, first(user_id ORDER BY received_at) AS user_id, first(text ORDER BY received_at) AS text
-FROM hits GROUP BY tweet_id
+SELECT DISTINCT tweet_id, user_id, text
+FROM hits JOIN (SELECT tweet_id, min(received_at) AS received_at FROM tweets GROUP BY tweet_id) USING (tweet_id, received_at)
 """
 
 TRACKED_HASHTAG_TOP_SQL = f"""

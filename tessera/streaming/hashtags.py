@@ -67,7 +67,7 @@ def start_totals(
 
 def watched_hashtags(text: Column, terms: list[str]) -> Column:
     """Hashtag tokens of a message that equal a term, repeats kept."""
-    return F.filter(m.hashtags(text), lambda tag: F.array_contains(m.text_array(terms), tag))
+    return m.only_listed(m.hashtags(text), terms)
 
 
 def leaderboard_stream(texts: DataFrame, terms: list[str]) -> DataFrame:

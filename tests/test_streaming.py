@@ -113,7 +113,7 @@ def test_monitor_over_raw_text_lines(spark):
         ['{"text":"#NBA  #NBA go #nba"}', '{"limit":3}', "{bad", ""],
         ['{"text":"a#b #NBA, #Rockets"}', '{"text":"#NBA\\n#WeTheNorth"}'],
     ]
-    terms = ["#NBA", "#WeTheNorth", "#PureMagic", "#Rockets⁠"]
+    terms = ["#NBA", "#WeTheNorth", "#PureMagic", "#Rockets⁠", *(f"#other{i}" for i in range(200))]
     result = None
     for i, lines in enumerate(drops):
         with open(os.path.join(landing, f"lines-{i}.txt"), "w", encoding="utf-8") as fh:
@@ -130,7 +130,7 @@ def test_tagging_emits_each_message_once(spark):
     landing = os.path.join(work, "landing")
     land(spark, landing, rows(0, 9))
     land(spark, landing, rows(9, 9))
-    terms_list = ["#data", "#Rocket", "#NBA", "#lol"]
+    terms_list = [*(f"#other{i}" for i in range(200)), "#data", "#Rocket", "#NBA", "#lol"]  # long enough to be indexed
     sink = os.path.join(work, "out")
     tagging.start_tagged(file_stream(spark, landing, TWEETS), terms_list, sink, os.path.join(work, "ck"))
     emitted = spark.read.parquet(sink)
