@@ -28,6 +28,7 @@ REFERENCE_SQL = {
     "similarity_edges": similarity.SIMILARITY_EDGES_SQL,
     "wide_hash_similarity_edges": similarity.WIDE_HASH_SIMILARITY_EDGES_SQL,
     "related_articles": similarity.RELATED_ARTICLES_SQL,
+    "shingle_join_pairs": similarity.SHINGLE_JOIN_PAIRS_SQL,
     "edge_export": similarity.EDGE_EXPORT_SQL,
     "graph_vertices": similarity.GRAPH_VERTICES_SQL,
     "transition_weights": similarity.TRANSITION_WEIGHTS_SQL,

@@ -8,15 +8,17 @@ the smaller to the larger id compared as strings.
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import DEFAULT_NUM_FEATURES
+from tessera.functions.text import DEFAULT_NUM_FEATURES, words
 from tessera.operators import graph as g
 from tessera.operators import lsh
 from tessera.operators import similarity as sim
 from tessera.operators import tfidf as tf_ops
+from tessera.operators.set_join import similar_sets
 from tessera.plans.features import ALL_DOCS_SQL, _tfidf_sql, _unit, article_terms
 from tessera.session import cut_lineage, work_path
 from tessera.sources import tables
@@ -25,6 +27,8 @@ from tessera.sources.jsonlines import write_csv, write_sorted_csv
 DEFAULT_THRESHOLD = 0.8
 EXPORT_THRESHOLD = 0.95
 WIDE_NUM_FEATURES = 1024
+#: Words in a run when texts are compared by the runs they share.
+SHINGLE_WORDS = 3
 
 
 def article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +84,28 @@ def approx_similarity_edges(
     return lsh.approx_pairs(sim.sparse_unit_vectors(rows), threshold, num_features)
 
 
+def text_shingles(articles: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
+    """``(id, items)``: each distinct text's set of runs of ``length`` words, as 64-bit hashes.
+
+    A text's id is the smallest id among its articles. A shorter text is one run of all its words.
+    """
+    def runs(listed: Column) -> Column:
+        hashes = F.transform(listed, lambda w, i: F.xxhash64(w, *[F.get(listed, i + k) for k in range(1, length)]))
+        return F.array_distinct(F.slice(hashes, F.lit(1), F.greatest(F.size(listed) - (length - 1), F.lit(1))))
+
+    # As the variable of a lambda, the words are found once for each text and not once for each run.
+    items = F.transform(F.array(words(F.col("text"))), runs)[0]
+    hashed = articles.where("text IS NOT NULL").select("id", F.sha2("text", 256).alias("text"), items.alias("items"))
+    return hashed.groupBy("text").agg(F.min("id").alias("id"), F.first("items").alias("items")).select("id", "items")
+
+
+def shingle_join_pairs(
+    spark: SparkSession, data_dir: str, length: int = SHINGLE_WORDS, threshold: Fraction = Fraction(4, 5)
+) -> DataFrame:
+    """``(src, dst, similarity)``: different texts that share more than ``threshold`` of their word runs."""
+    return similar_sets(text_shingles(tables.articles(spark, data_dir), length), threshold)
+
+
 def similarity_graph(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD):
     """``(vertices, edges)`` of the similarity graph; edges are checkpointed once and reused."""
     vertices = article_ids(spark, data_dir)
@@ -188,6 +214,17 @@ def similarity_graph_analysis(
 
 # Reference SQL (DuckDB, over views named like the tables) -------------------------------------
 
+SHINGLE_JOIN_PAIRS_SQL = """
+WITH texts AS (SELECT text, min(id) AS id FROM articles WHERE text IS NOT NULL GROUP BY text),
+     listed AS (SELECT id, regexp_extract_all(lower(text), '[a-z]+') AS w FROM texts),
+     sets AS (SELECT id, CASE WHEN len(w) < 3 THEN [array_to_string(w, ' ')]
+                              ELSE list_distinct([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, len(w) - 1)]) END AS s
+              FROM listed WHERE len(w) > 0),
+     pairs AS (SELECT a.id AS src, b.id AS dst, len(list_intersect(a.s, b.s)) AS o, len(a.s) + len(b.s) AS n
+               FROM sets a JOIN sets b ON a.id < b.id)
+SELECT src, dst, o / (n - o) AS similarity FROM pairs WHERE 5 * o > 4 * (n - o)
+"""
+
 
 def _edges_sql(threshold: float | None, num_features: int = DEFAULT_NUM_FEATURES) -> str:
     """CTEs ending in ``v(id)`` and ``edges(src, dst, relationship)``."""

@@ -27,6 +27,7 @@ QUERIES = {
     "similarity_edges": similarity.similarity_edges,
     "wide_hash_similarity_edges": similarity.wide_hash_similarity_edges,
     "related_articles": similarity.related_articles,
+    "shingle_join_pairs": similarity.shingle_join_pairs,
     "edge_export": similarity.edge_export,
     "graph_vertices": similarity.graph_vertices,
     "transition_weights": similarity.transition_weights,
