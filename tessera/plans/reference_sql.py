@@ -13,6 +13,8 @@ REFERENCE_SQL = {
     "labelled_corpus": corpus.LABELLED_CORPUS_SQL,
     "capped_corpus": corpus.CAPPED_CORPUS_SQL,
     "article_json_round_trip": corpus.ARTICLE_JSON_ROUND_TRIP_SQL,
+    "article_files_ingest": corpus.ARTICLE_FILES_INGEST_SQL,
+    "article_files_quarantine": corpus.ARTICLE_FILES_QUARANTINE_SQL,
     "corpus_ingest": corpus.CORPUS_INGEST_SQL,
     "tokens": features.TOKENS_SQL,
     "content_tokens": features.CONTENT_TOKENS_SQL,

@@ -218,7 +218,7 @@ SHINGLE_JOIN_PAIRS_SQL = """
 WITH texts AS (SELECT text, min(id) AS id FROM articles WHERE text IS NOT NULL GROUP BY text),
      listed AS (SELECT id, regexp_extract_all(lower(text), '[a-z]+') AS w FROM texts),
      sets AS (SELECT id, CASE WHEN len(w) < 3 THEN [array_to_string(w, ' ')]
-                              ELSE list_distinct([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, len(w) - 1)]) END AS s
+                              ELSE list_distinct(list_transform(list_zip(w, w[2:], w[3:], true), lambda z: z[1] || ' ' || z[2] || ' ' || z[3])) END AS s
               FROM listed WHERE len(w) > 0),
      pairs AS (SELECT a.id AS src, b.id AS dst, len(list_intersect(a.s, b.s)) AS o, len(a.s) + len(b.s) AS n
                FROM sets a JOIN sets b ON a.id < b.id)

@@ -64,6 +64,14 @@ RELAY_LINES = StructType(
     ]
 )
 
+ARTICLE_LINES = StructType(
+    [
+        StructField("line_no", LongType()),
+        StructField("file", StringType()),
+        StructField("line", StringType()),
+    ]
+)
+
 LINK_EDGES = StructType([StructField("source", LongType()), StructField("target", LongType())])
 
 WATCHLISTS = StructType(
@@ -91,6 +99,7 @@ TABLES = {
     "corpus_dirs": CORPUS_DIRS,
     "tweets": TWEETS,
     "relay_lines": RELAY_LINES,
+    "article_lines": ARTICLE_LINES,
     "link_edges": LINK_EDGES,
     "watchlists": WATCHLISTS,
 }

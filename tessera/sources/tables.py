@@ -45,6 +45,10 @@ def relay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "relay_lines")
 
 
+def article_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "article_lines")
+
+
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_edges")
 

@@ -27,7 +27,7 @@ def test_rows_carry_the_label_of_their_file(spark):
     write(root, "unlisted", "wiki_00", ["97"])
     os.makedirs(os.path.join(root, "empty", "wiki_00"))
     dirs = [("one", 1, "a b%/wiki_*"), ("two", 2, "é/wiki_*"), ("none", None, "missing/*"), ("bare", 3, "empty/wiki_*")]
-    rows = read_labelled_directories(spark, root, spark.createDataFrame(dirs, DIRS)).collect()
+    rows = read_labelled_directories(spark, root, spark.createDataFrame(dirs, DIRS)).where("reason IS NULL").collect()
     assert sorted((r.id, r.text, r.corpus, r.label) for r in rows) == [
         ("1", "text 1", "one", 1), ("2", "text 2", "one", 1), ("3", "text 3", "one", 1), ("4", "text 4", "two", 2)
     ]
@@ -43,3 +43,19 @@ def test_many_directories_in_one_scan(spark):
     dirs = spark.createDataFrame([(f"c{i}", i, f"c{i}/wiki_**") for i in range(n)], DIRS)
     out = ingest_corpus(spark, root, dirs, os.path.join(root, "out"))
     assert out.where("id = label AND corpus = concat('c', id) AND has_words").count() == n
+
+
+def test_broken_lines_are_set_aside_with_their_file(spark):
+    root = tempfile.mkdtemp(prefix="corpora-")
+    good = ['{"id":"1","text":"a"}', ' {"id":"2","url":null,"text":"caf\\u00e9\\n","id":"3"}\r']
+    bad = {
+        "": "empty", '{"id":"4","text":"cut o': "malformed", '{"id":"5"} {"id":"6"}': "malformed", "<doc>": "malformed", "null": "not_object",
+        '["a"]': "not_object", '{"id":7,"text":"n"}': "bad_field", '{"text":"no id"}': "bad_field", '{"id":"8","text":["a"]}': "bad_field",
+    }
+    os.makedirs(os.path.join(root, "AA"))
+    with open(os.path.join(root, "AA", "wiki_00"), "w", encoding="utf-8", newline="") as out:
+        out.write("\n".join([good[0], *bad, good[1]]) + "\n")
+    articles = ingest_corpus(spark, root, spark.createDataFrame([("AA", 1, "AA/wiki_*")], DIRS), os.path.join(root, "out"))
+    assert sorted((r.id, r.text, r.label) for r in articles.collect()) == [("1", "a", 1), ("3", "café\n", 1)]
+    broken = spark.read.parquet(os.path.join(root, "out-broken"))
+    assert {r.line: r.reason for r in broken.collect()} == bad and broken.where("file LIKE '%/AA/wiki_00'").count() == len(bad)

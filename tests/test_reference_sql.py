@@ -8,12 +8,14 @@ import pytest
 from tessera.plans import corpus, features, links, messages, similarity
 from tessera.plans.reference_sql import REFERENCE_SQL
 
-TABLES = ["articles", "tweets", "relay_lines", "link_edges", "watchlists", "corpus_dirs"]
+TABLES = ["articles", "tweets", "relay_lines", "link_edges", "watchlists", "corpus_dirs", "article_lines"]
 
 QUERIES = {
     "labelled_corpus": corpus.labelled_corpus,
     "capped_corpus": corpus.capped_corpus,
     "article_json_round_trip": corpus.article_json_round_trip,
+    "article_files_ingest": corpus.article_files_ingest,
+    "article_files_quarantine": corpus.article_files_quarantine,
     "tokens": features.tokens,
     "content_tokens": features.content_tokens,
     "hashed_tf": features.hashed_tf,
