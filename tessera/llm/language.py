@@ -34,8 +34,12 @@ UNKNOWN = "und"
 
 
 def letters(text: Column) -> Column:
-    """Lower-case text with everything but letters turned into single spaces, empty if it has no letter."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case text with everything but letters turned into single spaces, empty if it has no letter.
+
+    Marks such as accents belong to the letter before them; on their own they are no letters.
+    """
+    words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " "))
+    return F.when(words.rlike(r"\p{L}"), words).otherwise("")
 
 
 def suffix_automaton(data: bytes) -> list[dict[int, int]]:
@@ -206,11 +210,15 @@ def is_held_out(id_col: str = "doc_id") -> Column:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text has no language: null texts and texts without a letter."""
+    """``docs`` without those whose text has no language: null texts and texts without a letter.
+
+    A document whose ``lang`` is null gets the language that its text was found to be in.
+    """
     parser = fit_languages(docs.where(~is_held_out()))
     # As one column the documents pass through whole, whatever their columns are called.
     found = identify_languages(docs.select(F.struct(*docs.columns).alias("_doc")), parser, "_doc.text")
-    return found.where(F.col("lang_pred") != UNKNOWN).select("_doc.*")
+    known = {"lang": F.coalesce("_doc.lang", "lang_pred")}
+    return found.where(F.col("lang_pred") != UNKNOWN).select([known.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

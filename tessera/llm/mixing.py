@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import read_table
 
 #: Entropy of the weights to reach, as a part of the entropy of equal weights.
@@ -75,6 +75,7 @@ def mix_sources(
     evenness: float = EVENNESS,
     max_passes: float = MAX_PASSES,
     block_words: int = BLOCK_WORDS,
+    row_col: str | None = None,
 ) -> DataFrame:
     """``(id_col, source, weight, pass, block, words, place)``: one row each time a document is drawn.
 
@@ -84,14 +85,16 @@ def mix_sources(
     exceeded by less than one document. Words are cut at ASCII white space.
 
     A null source is a source of its own. Documents without a word weigh nothing and come
-    with each pass that reaches them; sources without any word are left out.
+    with each pass that reaches them; sources without any word are left out. Rows are drawn in
+    an order that follows from ``row_col``, a number of each row, or else from their places.
     """
     rows = docs.select(
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
         F.col(id_col).alias("id"),
         F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("words"),
     )
-    rows = cut_lineage(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = cut_lineage(rows)
     totals = rows.groupBy("source").agg(F.sum("words").alias("source_words")).where("source_words > 0")
     totals = cut_lineage(totals)
     all_words = totals.agg(F.sum("source_words")).first()[0] or 0
@@ -134,11 +137,18 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **limits) -> DataFrame:
-    """``docs`` with each row repeated as often as :func:`mix_sources` draws it; ids must be unique."""
-    times = mix_sources(docs, id_col, **limits).groupBy(id_col).agg(F.count(F.lit(1)).alias("_times"))
-    repeated = docs.join(times, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-    return repeated.select(docs.columns)
+def mixed_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", **limits) -> DataFrame:
+    """``docs`` with each row repeated as often as :func:`mix_sources` draws it.
+
+    Rows are drawn one by one, whatever their ids: null ids stay, and rows with equal ids are
+    drawn each on its own. The rows are stored with a number first, by which they are found again.
+    """
+    path = work_path(docs.sparkSession, "numbered-documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    narrow = rows.select("row", F.col(f"doc.`{text_col}`").alias("text"), F.col(f"doc.`{source_col}`").alias("source"))
+    times = mix_sources(narrow, "row", "text", "source", row_col="row", **limits).groupBy("row").agg(F.count(F.lit(1)).alias("times"))
+    return rows.join(times, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy")).select("doc.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

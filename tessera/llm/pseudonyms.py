@@ -101,10 +101,41 @@ def _phone(text: str, key: bytes, reverse: bool) -> str | None:
     number = "".join(ch for ch in text if ch in digits)
     if not 8 <= len(number) <= 15:
         return None
-    code = max(1, len(number) - 10)
+    # The last ten digits are permuted, so a number keeps its pseudonym with or without its country's code.
+    code = max(int(text.startswith("+")), len(number) - 10)
     return _refill(text, number[:code] + permute_text(number[code:], key, "phone", reverse))
 
 
+def _social_security(text: str, key: bytes, reverse: bool) -> str | None:
+    """Numbers that can have been issued map among themselves."""
+
+    def issued(number: str) -> bool:
+        area, group, serial = number.split("-")
+        return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
+
+    if not issued(text):
+        return None
+    while True:
+        text = permute_text(text, key, "social_security", reverse)
+        if issued(text):
+            return text
+
+
+def _account(text: str, key: bytes, reverse: bool) -> str | None:
+    """International bank account numbers keep their country and get the check digits that fit."""
+
+    def remainder(number: str) -> int:
+        return int("".join(str(int(ch, 36)) for ch in number[4:] + number[:4])) % 97
+
+    number = text.replace(" ", "")
+    if remainder(number) != 1:
+        return None
+    inside = permute_text(number[4:], key, "account", reverse)
+    check = 98 - remainder(f"{number[:2]}00{inside}")
+    left = iter(f"{number[:2]}{check:02}{inside}")
+    return "".join(ch if ch == " " else next(left) for ch in text)
+
+
 def _address(text: str, key: bytes, reverse: bool) -> str | None:
     parts = [int(p) for p in text.split(".")]
     if max(parts) > 255:
@@ -166,6 +197,12 @@ def _access_key(text: str, key: bytes, reverse: bool) -> str | None:
     return text[:4] + permute_text(text[4:], key, "access_key", reverse)
 
 
+def _service_key(text: str, key: bytes, reverse: bool) -> str | None:
+    """Keys that begin with the name of their kind, which stays."""
+    name = re.match(r"gh._|sk_[a-z]+_|Bearer ", text)[0]
+    return name + permute_text(text[len(name) :], key, "service_key", reverse)
+
+
 def _email(text: str, key: bytes, reverse: bool) -> str | None:
     name, _, host = text.rpartition("@")
     return permute_text(name, key, "email", reverse) + "@" + host
@@ -181,8 +218,12 @@ class Kind(NamedTuple):
 
 #: Where patterns overlap, the earlier kind is tried first.
 KINDS = [
-    Kind("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
+    # Only where no such character stands before, or every start in a long string would be tried.
+    Kind("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     Kind("access_key", r"\bAKIA[A-Z0-9]{16}\b", _access_key),
+    Kind("service_key", r"\b(?:gh[pousr]_[A-Za-z0-9]{36}|sk_(?:live|test)_[A-Za-z0-9]{24,64}|Bearer [A-Za-z0-9._~+/-]{20,2000})(?![A-Za-z0-9])", _service_key),
+    Kind("account", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _account),
+    Kind("social_security", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social_security),
     Kind("password", r"\b(?i:password|passwd|pwd|secret|token|api_key)=[^\s&\"']+", _after("=")),
     Kind("quoted_secret", r"= \"(?:[0-9a-f]{24,}|[0-9A-F]{24,})\"", _after("\"")),
     Kind("date", r"(?<![\d.-])\d{4}-\d{1,2}-\d{1,2}(?![\d-])", _date("ymd")),
@@ -193,6 +234,7 @@ KINDS = [
     Kind("phone", r"(?<![\w+])\+[2-9]\d{0,2}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,5}){2,3}(?!\w)", _phone),
     Kind("card", r"(?<![\w+])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5})(?!\w)", _card),
     Kind("phone", r"(?<![\w+])\(\d{3}\) ?\d{3}-\d{4}(?!\w)", _phone),
+    Kind("phone", r"(?<![\w+-])\d{3}-\d{3}-\d{4}(?![\w-])", _phone),
 ]
 
 

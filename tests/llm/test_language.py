@@ -4,8 +4,9 @@ import os
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tessera.llm.language import CrossParser, document_languages, fit_languages, identify_languages, suffix_automaton, with_known_language
+from tessera.llm.language import CrossParser, document_languages, fit_languages, identify_languages, letters, suffix_automaton, with_known_language
 
 
 def count_phrases(text, sample):
@@ -79,3 +80,16 @@ def test_documents_with_a_language_pass_whole(spark):
     kept = with_known_language(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == rows[:8]
+
+
+def test_marks_without_a_letter_have_no_language(spark):
+    texts = ["❤️ 12", "1️⃣", "́", "é", "été"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(letters(F.col("t"))).collect()]
+    assert got == ["", "", "", "é", "été"]
+
+
+def test_missing_languages_are_filled_in(documents):
+    rows = [(i, t, lang, "s") for i, (t, lang) in enumerate([("the cat and the dog sat there", "en"), ("der hund und die katze waren da", "de")] * 8)]
+    docs = documents([*rows, (90, "the dog and the cat", None, "s"), (91, "42 ❤️", "en", "s")])
+    kept = {r.doc_id: r.lang for r in with_known_language(docs).collect()}
+    assert kept[90] == "en" and 91 not in kept and len(kept) == 17

@@ -56,3 +56,10 @@ def test_documents_are_repeated_as_drawn(docs):
 def test_empty_and_wordless_tables(documents):
     assert mix_sources(documents([])).collect() == []
     assert mix_sources(documents([(1, None), (2, " ")])).collect() == []
+
+
+def test_null_and_repeated_ids_are_drawn_row_by_row(documents):
+    docs = documents([(1, "a b c d", "en", "x")] * 3 + [(None, "e f g h", "en", "x"), (2, "i j k l", "en", "x")])
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert sorted(r.text for r in mixed.collect()) == ["a b c d"] * 3 + ["e f g h", "i j k l"]
