@@ -229,7 +229,8 @@ def connected_components(
         )
         e = cut_lineage(small)
         # Converged when every edge points at a root and every non-root has one edge.
-        roots_hit = e.join(e.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi").limit(1).count()
+        # Both sides are distinct, so a root with very many edges is one row.
+        roots_hit = e.select("lo").distinct().join(e.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi").limit(1).count()
         if roots_hit == 0:
             multi = e.groupBy("hi").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).limit(1).count()
             if multi == 0:
@@ -372,6 +373,8 @@ def triangle_counts(
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("d"))
     )
+    # Stored, so that a hub's edges can be split in the joins below.
+    deg = cut_lineage(deg)
     da = deg.select(F.col("id").alias("a"), F.col("d").alias("da"))
     db = deg.select(F.col("id").alias("b"), F.col("d").alias("db"))
     ranked = und.join(da, "a").join(db, "b")
@@ -382,7 +385,7 @@ def triangle_counts(
             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
         )
     )
-    # The neighbour arrays are stored, so that a hub's edges can be split in the joins below.
+    # The neighbour arrays are stored for the same reason.
     adj = oriented.groupBy("u").agg(F.array_sort(F.collect_list("v")).alias("nbrs"))
     adj = cut_lineage(adj)
     adj_u = adj.select(F.col("u"), F.col("nbrs").alias("nu"))

@@ -253,7 +253,7 @@ def clustering_export(
     """Write ground-truth, prediction and synthetic-cluster CSV files; return the wide rows.
 
     ``truth`` holds ``id, w0..w19, label``; ``prediction`` the same weights with the
-    0-based k-means cluster; ``synthetic`` three separated Gaussian clusters. The
+    0-based k-means cluster; ``synthetic`` the rows of :func:`gaussian_clusters`. The
     files are written by the executors, never collected.
     """
     out_dir = out_dir or work_path(spark, "clustering-export")
@@ -262,7 +262,7 @@ def clustering_export(
     truth = df.select("id", *wide, "label")
     write_csv(truth, os.path.join(out_dir, "truth"))
     write_csv(cl.assign(df, centres).select("id", *wide, "prediction"), os.path.join(out_dir, "prediction"))
-    write_csv(cl.gaussian_clusters(spark), os.path.join(out_dir, "synthetic"))
+    write_csv(gaussian_clusters(spark, data_dir), os.path.join(out_dir, "synthetic"))
     return truth
 
 

@@ -18,8 +18,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.plans.messages import MAX_WATCH_TERMS
 from tessera.session import bounded_rows
-from tessera.sources.schemas import RELAY_LINES, TWEETS
-from tessera.streaming import hashtags, relay, tagging
+from tessera.sources.schemas import LINK_EDGES, RELAY_LINES, TWEETS
+from tessera.streaming import components, hashtags, relay, tagging
 from tessera.streaming.io import batch_ids, file_stream, latest_batch, line_stream, resolve_upserts
 
 
@@ -65,6 +65,13 @@ def history(spark: SparkSession, work_dir: str) -> DataFrame:
     return _latest_or_empty(spark, _paths(work_dir, "history")[0], "day date, position int, hashtag string, hashtag_count bigint")
 
 
+def components_job(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+    """``(component, vertices)``: connected components of all edges landed so far, with their sizes."""
+    out, ck = _paths(work_dir, "components")
+    components.start_components(file_stream(spark, landing, LINK_EDGES), out, ck)
+    return _latest_or_empty(spark, os.path.join(out, "components"), "component bigint, vertices bigint")
+
+
 def quarantine_job(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
     """``(reason, skipped)``: relay lines set aside so far; the lines are in ``<work_dir>/quarantine/out/lines``."""
     out, ck = _paths(work_dir, "quarantine")
