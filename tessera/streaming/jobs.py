@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tessera.plans.messages import MAX_WATCH_TERMS
 from tessera.session import bounded_rows
 from tessera.sources.schemas import LINK_EDGES, RELAY_LINES, TWEETS
-from tessera.streaming import components, hashtags, relay, tagging
+from tessera.streaming import components, hashtags, relay, tagging, top_words
 from tessera.streaming.io import batch_ids, file_stream, latest_batch, line_stream, resolve_upserts
 
 
@@ -72,6 +72,13 @@ def components_job(spark: SparkSession, landing: str, work_dir: str) -> DataFram
     return _latest_or_empty(spark, os.path.join(out, "components"), "component bigint, vertices bigint")
 
 
+def top_words_job(spark: SparkSession, landing: str, work_dir: str, k: int = 10) -> DataFrame:
+    """``(position, word, estimate)``: the ``k`` most used words of all messages landed so far."""
+    out, ck = _paths(work_dir, "top-words")
+    top_words.start_top_words(file_stream(spark, landing, TWEETS).select("text"), out, ck, k)
+    return _latest_or_empty(spark, os.path.join(out, "top"), "position int, word string, estimate bigint")
+
+
 def quarantine_job(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
     """``(reason, skipped)``: relay lines set aside so far; the lines are in ``<work_dir>/quarantine/out/lines``."""
     out, ck = _paths(work_dir, "quarantine")
