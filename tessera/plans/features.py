@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import DEFAULT_NUM_FEATURES, ENGLISH_STOP_WORDS, without_stop_words, words
 from tessera.operators import tfidf as tf_ops
-from tessera.plans.corpus import labelled_articles
+from tessera.plans.corpus import ARTICLE_FILES_INGEST_SQL, labelled_articles
 from tessera.session import cut_lineage
 from tessera.sources import tables
 
@@ -222,3 +222,10 @@ ext AS (SELECT bucket, min(w) AS lo, max(w) AS hi FROM cells GROUP BY bucket)
 SELECT id, bucket, CASE WHEN hi = lo THEN 0.5 ELSE (w - lo) / (hi - lo) END AS scaled
 FROM cells JOIN ext USING (bucket)
 """
+
+LIVE_WORD_WEIGHTS_SQL = f"""
+WITH docs AS (SELECT id, text FROM ({ARTICLE_FILES_INGEST_SQL})),
+     found AS (SELECT DISTINCT id, unnest(regexp_extract_all(lower(coalesce(text, '')), '[a-z]+')) AS word FROM docs)
+SELECT word, count(*) AS df, ln(((SELECT count(*) FROM docs) + 1) / (count(*) + 1)) AS idf
+FROM found WHERE NOT list_contains({_STOP_LIST}, word) GROUP BY word
+"""

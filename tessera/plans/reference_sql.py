@@ -47,6 +47,8 @@ REFERENCE_SQL = {
     "link_components": links.LINK_COMPONENTS_SQL,
     "link_triangles": links.LINK_TRIANGLES_SQL,
     "link_vertex_report": links.LINK_VERTEX_REPORT_SQL,
+    "live_link_components": links.LIVE_LINK_COMPONENTS_SQL,
+    "live_word_weights": features.LIVE_WORD_WEIGHTS_SQL,
     "edge_csv_round_trip": links.EDGE_CSV_ROUND_TRIP_SQL,
     "message_text": messages.MESSAGE_TEXT_SQL,
     "message_relay_extract": messages.MESSAGE_TEXT_SQL,

@@ -18,8 +18,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.plans.messages import MAX_WATCH_TERMS
 from tessera.session import bounded_rows
-from tessera.sources.schemas import LINK_EDGES, RELAY_LINES, TWEETS
-from tessera.streaming import components, hashtags, relay, tagging, top_words
+from tessera.sources.schemas import ARTICLE_LINES, LINK_EDGES, RELAY_LINES, TWEETS
+from tessera.streaming import components, hashtags, relay, tagging, top_words, word_weights
 from tessera.streaming.io import batch_ids, file_stream, latest_batch, line_stream, resolve_upserts
 
 
@@ -79,6 +79,13 @@ def top_words_job(spark: SparkSession, landing: str, work_dir: str, k: int = 10)
     return _latest_or_empty(spark, os.path.join(out, "top"), "position int, word string, estimate bigint")
 
 
+def word_weights_job(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+    """``(word, df, idf)`` over the newest versions of all articles landed so far."""
+    out, ck = _paths(work_dir, "word-weights")
+    word_weights.start_word_weights(file_stream(spark, landing, ARTICLE_LINES), out, ck)
+    return _latest_or_empty(spark, os.path.join(out, "weights"), "word string, df bigint, idf double")
+
+
 def quarantine_job(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
     """``(reason, skipped)``: relay lines set aside so far; the lines are in ``<work_dir>/quarantine/out/lines``."""
     out, ck = _paths(work_dir, "quarantine")
