@@ -123,7 +123,7 @@ def nearest_neighbours(
 
     Nearness is the inner product in double precision; ties go to the smaller id. A query
     is not its own neighbour. If fewer than ``k`` others exist, all are returned. Ids are
-    integers. Rows with a null id take no part, nor do vectors that are null, all zero,
+    integers. A repeated query row is asked once. Rows with a null id take no part, nor do vectors that are null, all zero,
     hold a null or non-finite component, or differ in size from most vectors. Tables too
     small for two parts are searched exactly.
     """
@@ -145,7 +145,7 @@ def nearest_neighbours(
     for r in homes.groupBy("part").count().collect():
         sizes[r["part"]] = r["count"]
     visits = cut_lineage(
-        homes.where("is_query").drop("part").mapInArrow(_visits(router, sizes, reach, k + 1), f"id long, vector {kind}, is_query boolean, part int")
+        homes.where("is_query").drop("part").dropDuplicates(["id"]).mapInArrow(_visits(router, sizes, reach, k + 1), f"id long, vector {kind}, is_query boolean, part int")
     )
     asked = np.zeros(len(sizes), dtype=np.int64)
     for r in visits.groupBy("part").count().collect():

@@ -56,3 +56,10 @@ def test_parts_are_balanced_and_follow_the_graph():
     part = balanced_parts(neighbour_graph(points), 2)
     assert np.bincount(part).tolist() == [100] * 4
     assert all(np.bincount(part[i : i + 100]).max() >= 95 for i in range(0, 400, 100))
+
+
+def test_a_repeated_query_row_is_asked_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)] + [(0, [0.0, 1.0])] * 3
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, F.col("vec_id") == 0, k=7).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [(k + 1, k + 1) for k in range(7)]
