@@ -7,7 +7,7 @@ Streaming queries share the SQL of their batch equivalents, since a drained
 stream must equal the batch result.
 """
 
-from tessera.plans import corpus, features, links, messages, similarity
+from tessera.plans import conversations, corpus, features, links, messages, similarity
 
 REFERENCE_SQL = {
     "labelled_corpus": corpus.LABELLED_CORPUS_SQL,
@@ -66,6 +66,8 @@ REFERENCE_SQL = {
     "hashtag_monitor_quarantine": messages.HASHTAG_MONITOR_QUARANTINE_SQL,
     "trending_hashtags": messages.TRENDING_HASHTAGS_SQL,
     "leaderboard_history": messages.LEADERBOARD_HISTORY_SQL,
+    "article_mentions": conversations.ARTICLE_MENTIONS_SQL,
+    "retweet_cascades": conversations.RETWEET_CASCADES_SQL,
     "tracked_messages": messages.TRACKED_MESSAGES_SQL,
     "tracked_hashtag_top": messages.TRACKED_HASHTAG_TOP_SQL,
     "first_match": messages.FIRST_MATCH_SQL,

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import corpus, features, links, messages, similarity
+from tessera.plans import conversations, corpus, features, links, messages, similarity
 from tessera.plans.reference_sql import REFERENCE_SQL
 
 TABLES = ["articles", "tweets", "relay_lines", "link_edges", "watchlists", "corpus_dirs", "article_lines"]
@@ -55,6 +55,8 @@ QUERIES = {
     "top_hashtags": messages.top_hashtags,
     "watchlist_counts": messages.watchlist_counts,
     "watchlist_top": messages.watchlist_top,
+    "article_mentions": conversations.article_mentions,
+    "retweet_cascades": conversations.retweet_cascades,
     "tracked_messages": messages.tracked_messages,
     "tracked_hashtag_top": messages.tracked_hashtag_top,
     "first_match": messages.first_match,
