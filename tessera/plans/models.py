@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 from tessera.functions.text import DEFAULT_NUM_FEATURES, without_stop_words, words
 from tessera.operators import clustering as cl
 from tessera.operators import tfidf as tf_ops
+from tessera.operators.neighbour_map import neighbour_map
 from tessera.plans.corpus import labelled_articles, unlabelled_articles
 from tessera.plans.features import labelled_terms, labelled_weights
 from tessera.session import cut_lineage, work_path
@@ -151,6 +152,15 @@ def projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.project(df, model).select("id", "label", "x", "y")
 
 
+def article_map(spark: SparkSession, data_dir: str, perplexity: float = 30.0) -> DataFrame:
+    """``(id, label, x, y)``: a map of the labelled articles on which similar articles lie close together.
+
+    Unlike :func:`projection_2d` it keeps neighbours together and gives up the distances between
+    far articles. ``perplexity`` is about the number of neighbours an article should stay close to.
+    """
+    return neighbour_map(cut_lineage(labelled_weights(spark, data_dir)), perplexity)
+
+
 def most_probable(chances: Column) -> Column:
     """Index of the largest entry of an array, the smallest of equals."""
     return (F.array_position(chances, F.array_max(chances)) - 1).cast("int")

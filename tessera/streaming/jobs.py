@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tessera.plans.corpus import label_articles
 from tessera.plans.messages import MAX_WATCH_TERMS
 from tessera.session import bounded_rows
-from tessera.sources.schemas import ARTICLE_LINES, LINK_EDGES, RELAY_LINES, TWEETS
-from tessera.streaming import components, hashtags, relay, tagging, top_words, word_weights
+from tessera.sources.schemas import ARTICLE_LINES, ARTICLES, LINK_EDGES, RELAY_LINES, TWEETS
+from tessera.streaming import clusters, components, hashtags, relay, tagging, top_words, word_weights
 from tessera.streaming.io import batch_ids, file_stream, latest_batch, line_stream, resolve_upserts
 
 
@@ -86,6 +87,17 @@ def word_weights_job(spark: SparkSession, landing: str, work_dir: str) -> DataFr
     return _latest_or_empty(spark, os.path.join(out, "weights"), "word string, df bigint, idf double")
 
 
+def clusters_job(spark: SparkSession, landing: str, dirs: DataFrame, idf: DataFrame, work_dir: str, k: int = 3) -> DataFrame:
+    """``(cluster, centre)``: centres of all labelled articles landed so far.
+
+    ``dirs`` labels the directories (``corpus, label``). ``idf`` is a stored table of IDF
+    weights (``bucket, idf``), since every batch reads it.
+    """
+    out, ck = _paths(work_dir, "clusters")
+    clusters.start_clusters(label_articles(file_stream(spark, landing, ARTICLES), dirs), idf, out, ck, k)
+    return _latest_or_empty(spark, os.path.join(out, "centres"), "cluster int, centre array<double>")
+
+
 def quarantine_job(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
     """``(reason, skipped)``: relay lines set aside so far; the lines are in ``<work_dir>/quarantine/out/lines``."""
     out, ck = _paths(work_dir, "quarantine")
