@@ -17,8 +17,10 @@ from tessera.session import cut_lineage
 
 #: Identifier of texts that grant no licence.
 RESERVED = "LicenseRef-All-Rights-Reserved"
-#: Licence identifiers and sentences by which files and licence texts state them.
-NOTICES = [
+#: Licence identifiers and passages by which files and licence texts state them.
+STATED = [
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
@@ -27,14 +29,29 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.0", "GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.1", "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     (RESERVED, "All rights reserved"),
 ]
+#: All notices: the passages above and one machine-readable line for each licence.
+NOTICES = STATED + [(licence, f"SPDX-License-Identifier: {licence}") for licence in sorted({name for name, _ in STATED} - {RESERVED})]
 #: Least cosine between a sentence and a notice.
 SIMILAR = 0.75
 #: Names of files that declare the licence of their folder.
@@ -47,8 +64,12 @@ def terms(text: Column) -> Column:
 
 
 def sentences(text: Column) -> Column:
-    """Parts of a text cut at line ends and behind full stops, question and exclamation marks."""
-    return F.split(text, r"\n|(?<=[.!?])\s+")
+    """Parts of a text cut behind full stops, question and exclamation marks, once at line ends too and once across them.
+
+    Notices are often wrapped. Lines without a letter or digit end a passage in any case.
+    """
+    wrapped = F.filter(F.split(text, r"\n[^\p{L}\p{N}\n]*\n|(?<=[.!?])\s+"), lambda s: s.contains("\n"))
+    return F.concat(F.split(text, r"\n|(?<=[.!?])\s+"), wrapped)
 
 
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -85,12 +106,16 @@ def find_notices(
 ) -> DataFrame:
     """``(id, licence, score)`` of the best notice in each file that has one; ties go to the first by name.
 
-    Reserved rights count only in files without a licence. A sentence is compared as a whole and from each word on that begins a notice, cut to the
-    notices' lengths. So a project's name or other rare words around a notice don't hide it.
+    Reserved rights count only in files without a licence. A sentence is compared as a whole
+    and from each word on that begins a notice, cut to the notices' lengths. So a project's
+    name or other rare words around a notice don't hide it. A notice's numbers and the words of
+    its licence's identifier must all occur: another version or an unknown name is no match.
     """
     spark = files.sparkSession
     texts = files.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    split = _table(spark, notices, "licence string, notice string").select("licence", terms(F.col("notice")).alias("terms")).collect()
+    split = _table(spark, notices, "licence string, notice string").select(
+        "licence", terms(F.col("notice")).alias("terms"), terms(F.col("licence")).alias("name")
+    ).collect()
     n = texts.count()
     frequencies = cut_lineage(document_frequencies(texts))
     vocabulary = sorted({t for row in split for t in row["terms"]})
@@ -100,7 +125,8 @@ def find_notices(
     for nth, row in enumerate(split):
         size = {t: row["terms"].count(t) * weight[t] for t in row["terms"]}
         norm = math.sqrt(sum(v * v for v in size.values()))
-        rows += [(nth, row["licence"], t, v / norm) for t, v in size.items()]
+        needed = {t for t in size if t[0].isdigit() or t in row["name"]}
+        rows += [(nth, row["licence"], len(needed), t, v / norm, int(t in needed)) for t, v in size.items()]
         # A sentence without any of the heaviest terms can't be similar enough.
         rest = 1.0
         for t in sorted(size, key=lambda t: (-size[t], t)):
@@ -110,7 +136,7 @@ def find_notices(
             rest -= (size[t] / norm) ** 2
     starts = sorted({t for row in split for t in row["terms"][:1]})
     lengths = sorted({len(row["terms"]) for row in split})
-    notice_terms = _table(spark, rows, "notice int, licence string, term string, part double")
+    notice_terms = _table(spark, rows, "notice int, licence string, needed int, term string, part double, need int")
     word = r"[\p{L}\p{M}0-9]"
     likely = f"(?i)(?<!{word})(?:" + "|".join(a.replace(".", r"\.") for a in sorted(anchors)) + f")(?!{word})"
     passages = texts.select("id", F.explode(F.filter(sentences(F.col("text")), lambda s: s.rlike(likely))).alias("passage"))
@@ -126,7 +152,12 @@ def find_notices(
         .withColumn("size", F.col("n") * (F.log(F.lit(n + 1) / (F.coalesce("files", F.lit(1)) + 1)) + 1))
     )
     norms = sized.groupBy("id", "passage").agg(F.sqrt(F.sum(F.col("size") * F.col("size"))).alias("norm"))
-    shared = sized.join(F.broadcast(notice_terms), "term").groupBy("id", "passage", "notice", "licence").agg(F.sum(F.col("size") * F.col("part")).alias("dot"))
+    shared = (
+        sized.join(F.broadcast(notice_terms), "term")
+        .groupBy("id", "passage", "notice", "licence", "needed")
+        .agg(F.sum(F.col("size") * F.col("part")).alias("dot"), F.sum("need").alias("met"))
+        .where("met = needed")
+    )
     scores = shared.join(norms, ["id", "passage"]).withColumn("score", F.round(F.col("dot") / F.col("norm"), 12)).where(F.col("score") >= similar)
     return scores.groupBy("id").agg(best_notice().alias("best")).select(F.col("id").alias(id_col), "best.licence", (-F.col("best.score")).alias("score"))
 

@@ -1,9 +1,14 @@
 """Licence notices and their inheritance in a small file tree."""
 
+import math
+import random
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.licences import RESERVED, find_notices, scan_licences
+from tessera.llm.licences import NOTICES, RESERVED, SIMILAR, find_notices, scan_licences
 
 # File contents are made up for the tests; licence names and sentences are the public ones.
 FILES = [
@@ -79,3 +84,73 @@ def test_reserved_rights_stop_inheritance_but_not_a_licence(spark):
         "b/NOTICE": (RESERVED, "notice"),
         "b/plain.txt": ("BSD-3-Clause", "folder"),
     }
+
+
+GNU_HEADER = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {name} as published by
+# the Free Software Foundation; either version {version} of the License, or
+# (at your option) any later version.
+"""
+
+
+def test_real_titles_headers_and_identifiers(spark):
+    """Openings of licence texts and usual file headers, wrapped as their authors wrap them."""
+    stated = [
+        ("GPL-2.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989"),
+        ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+        ("LGPL-2.1", "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n\n Copyright"),
+        ("LGPL-3.0", "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright"),
+        ("GPL-2.0", GNU_HEADER.format(name="General Public License", version=2)),
+        ("GPL-3.0", GNU_HEADER.format(name="General Public License", version=3)),
+        ("LGPL-2.1", GNU_HEADER.format(name="Lesser General Public License", version=2.1)),
+        (None, GNU_HEADER.format(name="General Public License", version=1)),
+        ("MPL-1.1", " * The contents of this file are subject to the Mozilla Public License Version\n * 1.1 (the \"License\"); you may not use"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. Mozilla Public License Version 2.0"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided"),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files"),
+        ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\nint main;"),
+        ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        (None, "# SPDX-License-Identifier: Zlib"),
+    ]
+    plain = [(-n, "The cat sleeps under the table.") for n in range(1, 200)]
+    files = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(stated)] + plain, "id long, text string")
+    got = {r.id: r.licence for r in find_notices(files, "id").collect()}
+    assert [got.pop(n, None) for n in range(len(stated))] == [licence for licence, _ in stated] and not got
+
+
+def test_scores_equal_a_plain_cosine(spark):
+    """Single sentences of notice words and others, made up for the test, compared in all cuts with all notices."""
+
+    def split(text):
+        return re.findall(r"[^\W_]+(?:\.[0-9]+)*", text.lower())
+
+    draw = random.Random(8)
+    texts = []
+    for _ in range(120):
+        words = split(draw.choice(NOTICES)[1])
+        for _ in range(draw.randrange(4)):
+            words.insert(draw.randrange(len(words) + 1), draw.choice(["cat", "table", "under", "license", "2.0"]))
+        texts.append(" ".join(words))
+    df = Counter(t for text in texts for t in set(split(text)))
+
+    def sizes(words):
+        return {t: n * (math.log((len(texts) + 1) / (max(df[t], 1) + 1)) + 1) for t, n in Counter(words).items()}
+
+    def cosine(a, b):
+        return sum(a[t] * b.get(t, 0) for t in a) / math.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
+
+    notices = [(name, split(text), {t for t in split(text) if t[0].isdigit() or t in split(name)}) for name, text in NOTICES]
+    starts, lengths = {words[0] for _, words, _ in notices}, {len(words) for _, words, _ in notices}
+    expected = {}
+    for n, text in enumerate(texts):
+        words = split(text)
+        cuts = [words] + [words[i : i + size] for i, w in enumerate(words) if w in starts for size in lengths]
+        found = [
+            (name == RESERVED, -round(cosine(sizes(cut), sizes(notice)), 9), name)
+            for cut in cuts for name, notice, needed in notices if needed <= set(cut)
+        ]
+        best = min((f for f in found if -f[1] >= SIMILAR), default=None)
+        if best:
+            expected[n] = -best[1]
+    got = find_notices(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id").collect()
+    assert {r.id: pytest.approx(r.score, abs=1e-8) for r in got} == expected
