@@ -101,7 +101,7 @@ def ingest_corpus(spark: SparkSession, json_root: str, corpus_dirs: DataFrame, o
     write_broken_lines(rows, broken_path or f"{out_path}-broken")
     corpus = rows.where("reason IS NULL").dropDuplicates(["id"])
     result = corpus.select("id", "title", "text", "corpus", "label", has_words(F.col("text")).alias("has_words"))
-    result.write.mode("overwrite").parquet(out_path)
+    result.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -111,7 +111,7 @@ def broken_lines(parsed: DataFrame) -> DataFrame:
 
 
 def write_broken_lines(parsed: DataFrame, path: str) -> None:
-    broken_lines(parsed).write.mode("overwrite").parquet(path)
+    broken_lines(parsed).write.parquet(path)
 
 
 def newest_articles(parsed: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def load_article_lines(lines: DataFrame, corpus_dirs: DataFrame, out_path: str,
     write_broken_lines(parsed, broken_path)
     dirs = labelled_dirs(corpus_dirs).withColumnRenamed("corpus", "folder")
     newest = newest_articles(parsed).withColumn("folder", F.substring_index("file", "/", 1))
-    newest.join(broadcast_if_bounded(dirs, MAX_BROADCAST_DIRS), "folder", "left").drop("folder").write.mode("overwrite").parquet(out_path)
+    newest.join(broadcast_if_bounded(dirs, MAX_BROADCAST_DIRS), "folder", "left").drop("folder").write.parquet(out_path)
     return lines.sparkSession.read.parquet(out_path)
 
 

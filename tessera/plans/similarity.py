@@ -198,9 +198,9 @@ def similarity_graph_analysis(
     """
     out_dir = out_dir or work_path(spark, "similarity-graph")
     vertices, edges = similarity_graph(spark, data_dir, threshold)
-    g.transition_weights(edges).join(edges, ["src", "dst"]).select("src", "dst", "relationship", "weight").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out_dir, "edges"))
+    g.transition_weights(edges).join(edges, ["src", "dst"]).select("src", "dst", "relationship", "weight").write.parquet(
+        os.path.join(out_dir, "edges")
+    )
     ranks = g.pagerank(vertices, edges)
     tri = g.triangle_counts(vertices, edges, assume_distinct=True)
     comps = g.connected_components(vertices, edges, assume_distinct=True)
@@ -208,7 +208,7 @@ def similarity_graph_analysis(
         "id", "pagerank", F.col("count").alias("triangles"), "component"
     )
     path = os.path.join(out_dir, "vertices")
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -122,7 +122,6 @@ def bucketed_table(df: DataFrame, key: str, buckets: int, name: str) -> DataFram
         .write.bucketBy(buckets, key)
         .sortBy(key)
         .option("path", work_path(spark, table))
-        .mode("overwrite")
         .saveAsTable(table)
     )
     return spark.table(table)

@@ -5,13 +5,14 @@ source records which files each micro-batch took in the checkpoint, so a restart
 query resumes exactly where it stopped.
 
 Sinks written from ``foreachBatch`` put each micro-batch's output in its own
-``batch_id=<n>`` folder with overwrite, so replaying a batch after a failure
-rewrites the same folder instead of duplicating rows.
+``batch_id=<n>`` folder, which appears only once it is complete. A batch that is
+replayed after a failure keeps what it has published and adds what is missing.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +63,20 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
+    """Publish one micro-batch's rows as its own folder, unless an earlier attempt has done so.
+
+    The rows are written aside and moved into place whole. What a failed attempt leaves under
+    ``_attempts`` is never read.
+    """
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(batch_folder(root, batch_id))
+    fs = target.getFileSystem(conf)
+    if fs.exists(target):
+        return
+    attempt = os.path.join(root, "_attempts", f"{batch_id}-{uuid.uuid4().hex[:12]}")
+    df.write.format(fmt).save(attempt)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
+        raise OSError(f"can't move {attempt} to {target}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
