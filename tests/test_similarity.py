@@ -103,3 +103,23 @@ def test_signatures_grow_slower_than_the_table():
         assert n / 2**rows <= lsh.BUCKET_ROWS
         work.append(n * bands)
     assert work[1] < 100**1.5 * work[0] and work[2] < 100**1.5 * work[1]
+
+
+def test_vectors_go_to_no_more_tiles_in_a_larger_table():
+    assert sim.block_count(20_000, None, 12) == sim.block_count(800_000, None, 12) < 16
+    assert sim.block_count(10_000_000, None, 12) * sim.MOST_BLOCK_ROWS >= 10_000_000
+
+
+def test_nearest_and_pairs_over_several_patches(spark, monkeypatch):
+    monkeypatch.setattr(sim, "PATCH_ROWS", (4, 8))
+    rng = np.random.default_rng(9)
+    ids = [str(i) for i in range(1, 41)]
+    mat = unit_rows(rng, len(ids), 6, zeros=0)
+    df = spark.createDataFrame([(i, [float(x) for x in row]) for i, row in zip(ids, mat)], "id string, vector array<double>")
+    want = brute(ids, mat, 0.8)
+    rows = sim.all_pairs(df, 0.8, 6, block_rows=25).collect()
+    assert len(rows) == len(want) and {(r.src, r.dst) for r in rows} == set(want)
+    near = {(r.id, r.position): r.related for r in sim.nearest_by_cosine(df, 3, 6, block_rows=25).collect()}
+    for i, own in enumerate(ids):
+        others = sorted((-round(float(mat[i] @ mat[j]), 6), other) for j, other in enumerate(ids) if j != i)
+        assert [near[own, p] for p in (1, 2, 3)] == [other for _, other in others[:3]]
