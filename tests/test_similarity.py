@@ -123,3 +123,24 @@ def test_nearest_and_pairs_over_several_patches(spark, monkeypatch):
     for i, own in enumerate(ids):
         others = sorted((-round(float(mat[i] @ mat[j]), 6), other) for j, other in enumerate(ids) if j != i)
         assert [near[own, p] for p in (1, 2, 3)] == [other for _, other in others[:3]]
+
+
+def sparse_frame(spark, ids, mat):
+    rows = [(i, [int(x) for x in np.nonzero(row)[0]], [float(x) for x in row[np.nonzero(row)]]) for i, row in zip(ids, mat)]
+    return spark.createDataFrame(rows, "id string, indices array<int>, values array<double>")
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lsh_neither_multiplies_vectors_nor_finds_pairs_twice(spark):
+    from tessera.operators import lsh
+
+    ids = [str(i) for i in range(1, 41)]
+    mat = unit_rows(np.random.default_rng(6), 4, 12, zeros=0)[np.arange(40) % 4]
+    found = lsh.approx_pairs(sparse_frame(spark, ids, mat), 0.999, 12, block_rows=9)
+    assert "Generate" not in plan_of(found)
+    pairs = [(r.src, r.dst) for r in found.collect()]
+    assert len(pairs) == len(set(pairs))
+    assert set(pairs) == set(brute(ids, mat, 0.999))
