@@ -134,6 +134,15 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_listed_pairs_do_not_multiply_the_vectors(spark):
+    ids = [str(i) for i in range(1, 41)]
+    mat = unit_rows(np.random.default_rng(2), len(ids), 6, zeros=0)
+    dense = spark.createDataFrame([(i, row.tolist()) for i, row in zip(ids, mat)], "id string, vector array<double>")
+    for df in (sim.all_pairs(dense, 0.8, 6, block_rows=5), sim.all_pairs(sparse_frame(spark, ids, mat), 0.8, 6, block_rows=5, sparse=True)):
+        assert "Generate" not in plan_of(df)
+        assert df.count() == len(brute(ids, mat, 0.8))
+
+
 def test_lsh_neither_multiplies_vectors_nor_finds_pairs_twice(spark):
     from tessera.operators import lsh
 
