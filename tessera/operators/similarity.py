@@ -25,7 +25,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -97,13 +97,6 @@ def _patches(n_a: int, n_b: int, same: bool):
             yield slice(i, min(n_a, i + PATCH_ROWS[0])), slice(j, min(n_b, j + PATCH_ROWS[1]))
 
 
-def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Row numbers of a tile's two blocks, and whether they are one and the same."""
-    lo, hi = table.column("lo")[0].as_py(), table.column("hi")[0].as_py()
-    block = table.column("block").to_numpy()
-    return np.nonzero(block == lo)[0], np.nonzero(block == hi)[0], lo == hi
-
-
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table, pa.Table]]:
     """``(lo, hi, a, b)`` of each row of :func:`block_pairs`, its two blocks as tables."""
     for batch in batches:
@@ -183,18 +176,6 @@ def block_count(n_rows: int, block_rows: int | None, cores: int, most_rows: int
     return max(1, math.ceil(n_rows / max(1, block_rows)))
 
 
-def _tiles(vectors: DataFrame, cols: list[str], block_rows: int | None, most_rows: int = MOST_BLOCK_ROWS) -> GroupedData:
-    """Vectors hashed into blocks, each sent to every tile its block takes part in, grouped by tile."""
-    # The vectors are small next to the pairs; materializing them once lets the block
-    # count and the tile job share one computation of the features.
-    vectors = cut_lineage(vectors.select("id", *cols))
-    spark = vectors.sparkSession
-    blocks = block_count(vectors.count(), block_rows, spark.sparkContext.defaultParallelism, most_rows)
-    keyed = vectors.select("id", *cols, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
-    tiles = keyed.select("id", *cols, "block", F.explode(block_tiles(blocks)).alias("tile")).select("id", *cols, "block", "tile.lo", "tile.hi")
-    return tiles.repartition(tile_partitions(spark, blocks), "lo", "hi").groupBy("lo", "hi")
-
-
 def block_pairs(vectors: DataFrame, cols: list[str], blocks: int, other_parts: int | None = None) -> DataFrame:
     """``(lo, hi, a, b)``: every pair of blocks of ``vectors``, a stored table, with the rows of both.
 
@@ -257,44 +238,52 @@ def all_pairs(
     return block_pairs(vectors, cols, blocks).mapInArrow(_tile_scorer(threshold, dims, sparse, extra), schema)
 
 
-def _nearest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, column, rounded score)`` of each row's ``k`` highest positive scores; among equal ones the first columns."""
-    rounded = np.round(scores, RANKED_DECIMALS)
-    last = min(k, scores.shape[1]) - 1
-    least = -np.partition(-rounded, last, axis=1)[:, last]
-    row, col = np.nonzero((rounded >= least[:, None]) & (rounded > 0))
-    order = np.lexsort((col, -rounded[row, col], row))
-    row, col = row[order], col[order]
+def _nearest(scores: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, column, rounded score)`` of each row's ``k`` highest positive scores; among equal ones the first columns.
+
+    Rounded scores below a row's ``least`` are left out.
+    """
+    if not least.all():
+        last = min(k, scores.shape[1]) - 1
+        least = np.maximum(least, np.round(-np.partition(-scores, last, axis=1)[:, last], RANKED_DECIMALS))
+    # Few scores are left to round once k good neighbours are known.
+    row, col = np.nonzero(scores > (least - 10.0**-RANKED_DECIMALS)[:, None])
+    rounded = np.round(scores[row, col], RANKED_DECIMALS)
+    keep = (rounded >= least[row]) & (rounded > 0)
+    row, col, rounded = row[keep], col[keep], rounded[keep]
+    order = np.lexsort((col, -rounded, row))
+    row, col, rounded = row[order], col[order], rounded[order]
     keep = np.arange(len(row)) - np.searchsorted(row, row, "left") < k
-    row, col = row[keep], col[keep]
-    return row, col, rounded[row, col]
-
-
-def _tile_neighbours(k: int, dims: int):
-    def pick(table: pa.Table) -> pa.Table:
-        # Rows in the order of their ids, so that among equal scores the first column wins.
-        table = table.take(pc.sort_indices(table.column("id"))).combine_chunks()
-        ids = table.column("id").combine_chunks()
-        rows_a, rows_b, same = _sides(table)
-        full = _matrix(table, np.arange(len(ids)), dims, False)
-        found = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2]
-        for own, others in [(rows_a, rows_b)] + ([] if same else [(rows_b, rows_a)]):
-            for i in range(0, len(own), PATCH_ROWS[0]):
-                mine = own[i : i + PATCH_ROWS[0]]
-                best = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2]
-                for j in range(0, len(others), PATCH_ROWS[1]):
-                    theirs = others[j : j + PATCH_ROWS[1]]
-                    scores = full[mine] @ full[theirs].T
-                    scores[mine[:, None] == theirs[None, :]] = 0.0
-                    row, col, rounded = _nearest(scores, k)
-                    best.append([mine[row], theirs[col], scores[row, col], rounded])
-                row, other, score, rounded = (np.concatenate(c) for c in zip(*best, strict=True))
-                order = np.lexsort((other, -rounded, row))
-                keep = order[np.arange(len(order)) - np.searchsorted(row[order], row[order], "left") < k]
-                found.append([row[keep], other[keep], score[keep], rounded[keep]])
-        row, other, score, rounded = (np.concatenate(c) for c in zip(*found, strict=True))
-        columns = [ids.take(pa.array(row)), ids.take(pa.array(other)), pa.array(score, pa.float64()), pa.array(rounded, pa.float64())]
-        return pa.table(columns, names=["id", "related", "relationship", "rounded"])
+    return row[keep], col[keep], rounded[keep]
+
+
+def _block_neighbours(k: int, dims: int):
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lo, pairs in groupby(read_blocks(batches), key=lambda x: x[0]):
+            best = None
+            for _, hi, *tables in pairs:
+                # Rows in the order of their ids, so that among equal scores the first column wins.
+                a, b = (t.take(pc.sort_indices(t.column("id"))).combine_chunks() for t in tables)
+                mine, theirs = (_matrix(t, np.arange(len(t)), dims, False) for t in (a, b))
+                # The k highest rounded scores of each row so far.
+                best = np.zeros((len(a), k)) if best is None else best
+                found = []
+                for i in range(0, len(a), PATCH_ROWS[0]):
+                    for j in range(0, len(b), PATCH_ROWS[1]):
+                        scores = mine[i : i + PATCH_ROWS[0]] @ theirs[j : j + PATCH_ROWS[1]].T
+                        if lo == hi:
+                            own = np.arange(max(i, j), min(i + scores.shape[0], j + scores.shape[1]))
+                            scores[own - i, own - j] = 0.0
+                        top = best[i : i + PATCH_ROWS[0]]
+                        row, col, rounded = _nearest(scores, k, top[:, -1])
+                        new = np.zeros_like(top)
+                        new[row, np.arange(len(row)) - np.searchsorted(row, row, "left")] = rounded
+                        top[:] = -np.sort(-np.hstack([top, new]), axis=1)[:, :k]
+                        found.append((i + row, j + col, scores[row, col], rounded))
+                row, col, score, rounded = (np.concatenate(c) for c in zip(*found, strict=True))
+                keep = rounded >= best[row, -1]
+                ids = [t.column("id").combine_chunks().take(pa.array(x[keep])) for t, x in ((a, row), (b, col))]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(score[keep]), pa.array(rounded[keep])], names=["id", "related", "relationship", "rounded"])
 
     return pick
 
@@ -304,10 +293,15 @@ def nearest_by_cosine(vectors: DataFrame, k: int, dims: int, block_rows: int | N
 
     ``vectors`` has ``id`` (string, unique) and ``vector`` (dense, unit length or zero).
     Similarities are ranked after rounding to six decimals, ties by the smaller id; pairs
-    that round to 0 or less never qualify. A tile returns at most ``k`` rows per vector.
+    that round to 0 or less never qualify. A task compares a block with a large part of the
+    table and keeps ``k`` rows per vector, so few rows are shuffled to be ranked.
     """
     schema = "id string, related string, relationship double, rounded double"
-    near = _tiles(vectors, ["vector"], block_rows).applyInArrow(_tile_neighbours(k, dims), schema)
+    vectors = cut_lineage(vectors.select("id", "vector"))
+    size, tasks = vectors.count(), TILES_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    rows = block_rows or min(MOST_BLOCK_ROWS, max(LEAST_BLOCK_ROWS, math.ceil(size / min(tasks, MOST_PARTITIONS))))
+    pairs = block_pairs(vectors, ["vector"], max(1, math.ceil(size / rows)), max(1, math.ceil(size / (4 * MOST_BLOCK_ROWS))))
+    near = pairs.mapInArrow(_block_neighbours(k, dims), schema)
     position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("rounded"), "related"))
     return near.withColumn("position", position).where(F.col("position") <= k).select("id", "position", "related", "relationship")
 

@@ -143,6 +143,17 @@ def test_listed_pairs_do_not_multiply_the_vectors(spark):
         assert df.count() == len(brute(ids, mat, 0.8))
 
 
+def test_neighbours_do_not_multiply_the_vectors(spark):
+    ids = [str(i) for i in range(1, 41)]
+    mat = unit_rows(np.random.default_rng(2), len(ids), 6, zeros=0)
+    dense = spark.createDataFrame([(i, row.tolist()) for i, row in zip(ids, mat)], "id string, vector array<double>")
+    near = sim.nearest_by_cosine(dense, 3, 6, block_rows=5)
+    assert "Generate" not in plan_of(near)
+    # Each task keeps its best rows before they are sent to be ranked.
+    assert "Partial" in plan_of(near)
+    assert near.count() == 3 * len(ids)
+
+
 def test_lsh_neither_multiplies_vectors_nor_finds_pairs_twice(spark):
     from tessera.operators import lsh
 
