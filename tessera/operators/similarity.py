@@ -238,23 +238,35 @@ def all_pairs(
     return block_pairs(vectors, cols, blocks).mapInArrow(_tile_scorer(threshold, dims, sparse, extra), schema)
 
 
-def _nearest(scores: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, column, rounded score)`` of each row's ``k`` highest positive scores; among equal ones the first columns.
+def _exact_scores(a: np.ndarray, b: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
+    """Dot products of the pairs of rows ``a[row]``, ``b[col]``, by one product of matrices where many are asked for."""
+    if len(row) > len(a) * len(b) // 32:
+        return (a @ b.T)[row, col]
+    return np.einsum("ij,ij->i", a[row], b[col])
 
-    Rounded scores below a row's ``least`` are left out.
+
+def _nearest(a: np.ndarray, b: np.ndarray, rough: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, column, score, rounded score)`` of each row's ``k`` highest positive scores; among equal ones the first columns.
+
+    ``rough`` has the scores of ``a`` with ``b`` in single precision. It only tells which pairs can
+    be among the highest; these are scored in double precision. Rounded scores below a row's
+    ``least`` are left out.
     """
+    floor = least
     if not least.all():
-        last = min(k, scores.shape[1]) - 1
-        least = np.maximum(least, np.round(-np.partition(-scores, last, axis=1)[:, last], RANKED_DECIMALS))
-    # Few scores are left to round once k good neighbours are known.
-    row, col = np.nonzero(scores > (least - 10.0**-RANKED_DECIMALS)[:, None])
-    rounded = np.round(scores[row, col], RANKED_DECIMALS)
+        last = min(k, rough.shape[1]) - 1
+        floor = np.maximum(least, -np.partition(-rough, last, axis=1)[:, last] - SINGLE_PRECISION)
+    # Few pairs are left to score once k good neighbours are known.
+    possible = rough > (floor - SINGLE_PRECISION).astype(rough.dtype)[:, None]
+    row, col = np.divmod(np.flatnonzero(possible), rough.shape[1])
+    score = _exact_scores(a, b, row, col)
+    rounded = np.round(score, RANKED_DECIMALS)
     keep = (rounded >= least[row]) & (rounded > 0)
-    row, col, rounded = row[keep], col[keep], rounded[keep]
+    row, col, score, rounded = row[keep], col[keep], score[keep], rounded[keep]
     order = np.lexsort((col, -rounded, row))
-    row, col, rounded = row[order], col[order], rounded[order]
+    row, col, score, rounded = row[order], col[order], score[order], rounded[order]
     keep = np.arange(len(row)) - np.searchsorted(row, row, "left") < k
-    return row[keep], col[keep], rounded[keep]
+    return row[keep], col[keep], score[keep], rounded[keep]
 
 
 def _block_neighbours(k: int, dims: int):
@@ -270,16 +282,17 @@ def _block_neighbours(k: int, dims: int):
                 found = []
                 for i in range(0, len(a), PATCH_ROWS[0]):
                     for j in range(0, len(b), PATCH_ROWS[1]):
-                        scores = mine[i : i + PATCH_ROWS[0]] @ theirs[j : j + PATCH_ROWS[1]].T
+                        rows, columns = slice(i, i + PATCH_ROWS[0]), slice(j, j + PATCH_ROWS[1])
+                        rough = mine[rows].astype(np.float32) @ theirs[columns].astype(np.float32).T
                         if lo == hi:
-                            own = np.arange(max(i, j), min(i + scores.shape[0], j + scores.shape[1]))
-                            scores[own - i, own - j] = 0.0
-                        top = best[i : i + PATCH_ROWS[0]]
-                        row, col, rounded = _nearest(scores, k, top[:, -1])
+                            own = np.arange(max(i, j), min(i + rough.shape[0], j + rough.shape[1]))
+                            rough[own - i, own - j] = -np.inf
+                        top = best[rows]
+                        row, col, score, rounded = _nearest(mine[rows], theirs[columns], rough, k, top[:, -1])
                         new = np.zeros_like(top)
                         new[row, np.arange(len(row)) - np.searchsorted(row, row, "left")] = rounded
                         top[:] = -np.sort(-np.hstack([top, new]), axis=1)[:, :k]
-                        found.append((i + row, j + col, scores[row, col], rounded))
+                        found.append((i + row, j + col, score, rounded))
                 row, col, score, rounded = (np.concatenate(c) for c in zip(*found, strict=True))
                 keep = rounded >= best[row, -1]
                 ids = [t.column("id").combine_chunks().take(pa.array(x[keep])) for t, x in ((a, row), (b, col))]

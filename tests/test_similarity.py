@@ -125,6 +125,26 @@ def test_nearest_and_pairs_over_several_patches(spark, monkeypatch):
         assert [near[own, p] for p in (1, 2, 3)] == [other for _, other in others[:3]]
 
 
+def test_only_likely_neighbours_are_scored_in_double_precision(monkeypatch):
+    scored, exact = [], sim._exact_scores
+    monkeypatch.setattr(sim, "_exact_scores", lambda a, b, row, col: (scored.append(len(row)), exact(a, b, row, col))[1])
+    mat = unit_rows(np.random.default_rng(4), 600, 12, zeros=0)
+    a, b = mat[:100], mat[100:]
+    row, col, score, rounded = sim._nearest(a, b, a.astype(np.float32) @ b.astype(np.float32).T, 3, np.zeros(100))
+    want = np.round(a @ b.T, 6)
+    assert col.reshape(100, 3).tolist() == [sorted(range(500), key=lambda j: (-line[j], j))[:3] for line in want]
+    assert np.allclose(score, (a @ b.T)[row, col], rtol=0, atol=1e-12) and (rounded == want[row, col]).all()
+    assert sum(scored) < 0.02 * want.size
+
+
+def test_neighbours_too_close_for_single_precision_keep_their_order():
+    cosines = np.array([0.90000049, 0.90000051, 0.90000049])
+    b = np.stack([cosines, np.sqrt(1 - cosines**2)], axis=1)
+    a = np.array([[1.0, 0.0]])
+    _, col, _, rounded = sim._nearest(a, b, a.astype(np.float32) @ b.astype(np.float32).T, 2, np.zeros(1))
+    assert col.tolist() == [1, 0] and rounded.tolist() == [0.900001, 0.9]
+
+
 def sparse_frame(spark, ids, mat):
     rows = [(i, [int(x) for x in np.nonzero(row)[0]], [float(x) for x in row[np.nonzero(row)]]) for i, row in zip(ids, mat)]
     return spark.createDataFrame(rows, "id string, indices array<int>, values array<double>")
