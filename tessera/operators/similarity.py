@@ -44,6 +44,8 @@ PAIR_SCHEMA = StructType(
 
 #: Tiles for each core that are enough to keep it busy.
 TILES_PER_CORE = 4
+#: Tasks for each core that look for neighbours. Each reads the whole table once, for all of its blocks.
+READERS_PER_CORE = 2
 #: Vectors in a block: smaller ones aren't worth a task, larger ones take too much memory.
 LEAST_BLOCK_ROWS = 512
 MOST_BLOCK_ROWS = 131_072
@@ -176,11 +178,12 @@ def block_count(n_rows: int, block_rows: int | None, cores: int, most_rows: int
     return max(1, math.ceil(n_rows / max(1, block_rows)))
 
 
-def block_pairs(vectors: DataFrame, cols: list[str], blocks: int, other_parts: int | None = None) -> DataFrame:
+def block_pairs(vectors: DataFrame, cols: list[str], blocks: int, parts: tuple[int, int] | None = None) -> DataFrame:
     """``(lo, hi, a, b)``: every pair of blocks of ``vectors``, a stored table, with the rows of both.
 
-    A block's rows are one array of structs. Pairs come once, ``lo <= hi``; with ``other_parts``
-    they come both ways, and a task compares a block with one of so many parts of the table.
+    A block's rows are one array of structs. Pairs come once, ``lo <= hi``; with ``parts`` they
+    come both ways. Then either side has at most so many parts, and a task compares the blocks
+    of one part with another part, which it reads once.
     """
     number = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     keyed = vectors.select(number.alias("block"), F.struct("id", *cols).alias("row"))
@@ -188,8 +191,8 @@ def block_pairs(vectors: DataFrame, cols: list[str], blocks: int, other_parts: i
     packed = keyed.repartitionByRange(min(blocks, MOST_PARTITIONS), "block").groupBy("block").agg(F.collect_list("row").alias("rows"))
     one = packed.select(F.col("block").alias("lo"), F.col("rows").alias("a"))
     other = packed.select(F.col("block").alias("hi"), F.col("rows").alias("b"))
-    if other_parts:
-        return one.hint("shuffle_replicate_nl").crossJoin(other.coalesce(other_parts))
+    if parts:
+        return one.coalesce(parts[0]).hint("shuffle_replicate_nl").crossJoin(other.coalesce(parts[1]))
     return one.hint("shuffle_replicate_nl").join(other, F.col("lo") <= F.col("hi"))
 
 
@@ -306,14 +309,15 @@ def nearest_by_cosine(vectors: DataFrame, k: int, dims: int, block_rows: int | N
 
     ``vectors`` has ``id`` (string, unique) and ``vector`` (dense, unit length or zero).
     Similarities are ranked after rounding to six decimals, ties by the smaller id; pairs
-    that round to 0 or less never qualify. A task compares a block with a large part of the
+    that round to 0 or less never qualify. A task compares its blocks with a large part of the
     table and keeps ``k`` rows per vector, so few rows are shuffled to be ranked.
     """
     schema = "id string, related string, relationship double, rounded double"
     vectors = cut_lineage(vectors.select("id", "vector"))
-    size, tasks = vectors.count(), TILES_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
-    rows = block_rows or min(MOST_BLOCK_ROWS, max(LEAST_BLOCK_ROWS, math.ceil(size / min(tasks, MOST_PARTITIONS))))
-    pairs = block_pairs(vectors, ["vector"], max(1, math.ceil(size / rows)), max(1, math.ceil(size / (4 * MOST_BLOCK_ROWS))))
+    size, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    rows = block_rows or min(MOST_BLOCK_ROWS, max(LEAST_BLOCK_ROWS, math.ceil(size / min(TILES_PER_CORE * cores, MOST_PARTITIONS))))
+    parts = (READERS_PER_CORE * cores, max(1, math.ceil(size / (4 * MOST_BLOCK_ROWS))))
+    pairs = block_pairs(vectors, ["vector"], max(1, math.ceil(size / rows)), parts)
     near = pairs.mapInArrow(_block_neighbours(k, dims), schema)
     position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("rounded"), "related"))
     return near.withColumn("position", position).where(F.col("position") <= k).select("id", "position", "related", "relationship")

@@ -174,6 +174,17 @@ def test_neighbours_do_not_multiply_the_vectors(spark):
     assert near.count() == 3 * len(ids)
 
 
+def test_tables_are_read_for_several_blocks_at_once(spark):
+    ids = [str(i) for i in range(1, 81)]
+    mat = unit_rows(np.random.default_rng(2), len(ids), 6, zeros=0)
+    dense = spark.createDataFrame([(i, row.tolist()) for i, row in zip(ids, mat)], "id string, vector array<double>")
+    pairs = sim.block_pairs(dense, ["vector"], 20, (3, 1))
+    assert pairs.rdd.getNumPartitions() <= 3
+    numbers = sorted((r.lo, r.hi) for r in pairs.select("lo", "hi").collect())
+    own = sorted({lo for lo, _ in numbers})
+    assert numbers == [(lo, hi) for lo in own for hi in own]
+
+
 def test_lsh_neither_multiplies_vectors_nor_finds_pairs_twice(spark):
     from tessera.operators import lsh
 
