article_mentions: form runs of words only where a title can start

Symptom: Counting mentions took 641 CPU seconds a GB, 47 of 51 seconds of task time in one stage.
Evidence: For every place in every message, runs of words were built for each length that any title has, in expressions that Spark interprets for each row. Nearly all were thrown away by the next join.
Fix: The words of a message are looked up by hash among the first words of titles. Runs are formed only there, only as long as titles that start so, and by expressions that Spark compiles.
Effect: at 1 GB of input CPU 706 -> 386 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 174 -> 177 MB; at 6 GB of input CPU 3634 -> 1392 s, shuffle 3.82 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 271 -> 276 MB; with hot keys, at 1 GB of input CPU 754 -> 354 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 174 -> 177 MB.

@@ -15,7 +15,7 @@ from tessera.sources import tables
 
 #: A word starts with a letter or digit and goes on with letters, marks and digits.
 WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*"
-#: Up to so many titles are broadcast, as hashes of eight bytes each.
+#: Up to so many titles are broadcast, as hashes of the whole and of the first word.
 MAX_BROADCAST_TITLES = 4_000_000
 
 
@@ -24,30 +24,37 @@ def spoken_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
-def phrases(words: Column, lengths: Column) -> Column:
-    """Every distinct run of consecutive ``words`` that has one of ``lengths``, joined by spaces."""
+def phrases(messages: DataFrame, openings: DataFrame) -> DataFrame:
+    """``(phrase)``: each message's distinct runs of consecutive ``words`` that start like a title and are as long.
 
-    def runs(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - length + 1)
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
-
-    fitting = F.filter(lengths, lambda length: length <= F.size(words))
-    return F.array_distinct(F.flatten(F.transform(fitting, runs)))
+    ``openings`` has the hash of a title's first word (``opening``) and the title's ``length``
+    in words. The words of a run are joined by spaces.
+    """
+    # An outer explode, as Spark filters the input of any other by a second search for the words.
+    starts = messages.select("words", F.posexplode_outer("words").alias("pos", "word")).withColumn("opening", F.xxhash64("word"))
+    last = F.col("pos") + F.col("length")
+    runs = starts.join(openings, "opening").where(last <= F.size("words"))
+    phrase = F.array_join(F.slice("words", F.col("pos") + 1, F.col("length")), " ")
+    # A run that was said before ends before the last word of this one.
+    before = F.concat(F.lit(" "), F.array_join(F.slice("words", F.lit(1), last - 1), " "), F.lit(" "))
+    said_before = F.contains(before, F.concat(F.lit(" "), phrase, F.lit(" ")))
+    return runs.where((F.array_position("words", F.col("word")) > F.col("pos")) | ~said_before).select(phrase.alias("phrase"))
 
 
 def count_mentions(articles: DataFrame, messages: DataFrame) -> DataFrame:
     """``(id, title, messages)``: how many of ``messages`` (``text``) mention each article's title.
 
     All words of the title must follow one another in the text. Runs of words that are no
-    title are dropped where they arise, by a hash; the counts are then joined by the words.
+    title are dropped where they arise, by hashes of the first word and of the whole; the
+    counts are then joined by the words.
     """
     titled = articles.select("id", "title").dropDuplicates(["id"]).withColumn("words", spoken_words(F.col("title"))).where("size(words) > 0")
-    titled = cut_lineage(titled.select("id", "title", F.size("words").alias("length"), F.array_join("words", " ").alias("phrase")))
-    lengths = sorted(r["length"] for r in titled.select("length").distinct().collect())
+    opening = F.xxhash64(F.col("words")[0]).alias("opening")
+    titled = cut_lineage(titled.select("id", "title", opening, F.size("words").alias("length"), F.array_join("words", " ").alias("phrase")))
+    openings = broadcast_if_bounded(titled.select("opening", "length").distinct(), MAX_BROADCAST_TITLES)
     hashes = broadcast_if_bounded(titled.select(F.xxhash64("phrase").alias("hash")).distinct(), MAX_BROADCAST_TITLES)
     words = messages.where("text IS NOT NULL").select(spoken_words(F.col("text")).alias("words"))
-    spoken = words.select(F.explode(phrases(F.col("words"), F.lit(lengths).cast("array<int>"))).alias("phrase"))
-    known = spoken.withColumn("hash", F.xxhash64("phrase")).join(hashes, "hash", "left_semi")
+    known = phrases(words, openings).withColumn("hash", F.xxhash64("phrase")).join(hashes, "hash", "left_semi")
     counts = known.groupBy("phrase").agg(F.count(F.lit(1)).alias("messages"))
     return titled.join(counts, "phrase").select("id", "title", "messages")
 

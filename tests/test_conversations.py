@@ -2,8 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tessera.operators.forest import roots_of
-from tessera.plans.conversations import cascades, count_mentions
+from tessera.plans.conversations import cascades, count_mentions, phrases
 
 
 def test_long_chains_end_at_their_root_and_circles_nowhere(spark):
@@ -38,3 +40,13 @@ def test_titles_are_mentioned_as_whole_words_in_any_case(spark):
     got = count_mentions(spark.createDataFrame(articles, "id string, title string"), spark.createDataFrame([(t,) for t in texts], "text string"))
     assert {tuple(r) for r in got.collect()} == {("1", "Red Fox", 2), ("2", "red fox", 2), ("3", "Fox", 3), ("5", "Ärger im Büro", 1), ("6", "Red Fox Red", 2)}
     assert count_mentions(spark.createDataFrame([], "id string, title string"), spark.createDataFrame([("fox",)], "text string")).count() == 0
+
+
+def test_only_runs_that_start_like_a_title_are_formed_and_once_a_message(spark):
+    draw = random.Random(3)
+    said = [[draw.choice("abcd") for _ in range(draw.randrange(9))] for _ in range(60)]
+    openings = [("a", 1), ("a", 3), ("b", 2), ("z", 1)]
+    frame = spark.createDataFrame(openings, "word string, length int").select(F.xxhash64("word").alias("opening"), "length")
+    got = sorted(r.phrase for r in phrases(spark.createDataFrame([(w,) for w in said], "words array<string>"), frame).collect())
+    runs = [{" ".join(w[i : i + n]) for first, n in openings for i in range(len(w) - n + 1) if w[i] == first} for w in said]
+    assert got == sorted(run for found in runs for run in found)
