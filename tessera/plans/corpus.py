corpus_ingest: read article files once, and only those with broken lines again

Symptom: All article files were read and parsed twice, once to set broken lines aside and once for the corpus.
Evidence: Two stages read the same 32,811 lines, with 9 and 12 JVM CPU seconds. In the second, the plan repeated the parsing of each line in the filter that drops broken ones.
Fix: The corpus is written first, and Spark notes on the way which files have broken lines. Only these are read again. As what is noted is taken after parsing, the filter no longer repeats it.
Effect: at 1 GB of input CPU 488 -> 287 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.78 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1912 -> 781 s, shuffle 2.67 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 21.04 -> 16.86 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 1 GB of input CPU 472 -> 274 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.78 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.article_lines import parse_article_lines
@@ -19,6 +19,8 @@ from tessera.sources.schemas import ARTICLE_JSON
 MAX_BROADCAST_DIRS = 10_000
 #: Lists of corpus files up to this length are broadcast (about 20 MB).
 MAX_BROADCAST_FILES = 100_000
+#: Up to so many files with broken lines are read again by name; with more, all files are.
+MAX_NAMED_FILES = 1_000
 #: Directories listed at the same time, since each waits for the file system.
 LISTINGS_AT_ONCE = 16
 
@@ -96,12 +98,18 @@ def ingest_corpus(spark: SparkSession, json_root: str, corpus_dirs: DataFrame, o
     Writes Parquet to ``out_path`` and returns the written table read back:
     ``id, title, text, corpus, label, has_words``. Lines that hold no article go to
     ``broken_path`` (``out_path`` with ``-broken`` added by default) as ``file, line, reason``.
+    Files are read once, those with broken lines a second time for these.
     """
     rows = read_labelled_directories(spark, json_root, corpus_dirs)
-    write_broken_lines(rows, broken_path or f"{out_path}-broken")
-    corpus = rows.where("reason IS NULL").dropDuplicates(["id"])
+    seen = Observation()
+    noted = rows.observe(seen, F.collect_set(F.when(F.col("reason").isNotNull(), F.col("file"))).alias("broken"))
+    corpus = noted.where("reason IS NULL").dropDuplicates(["id"])
     result = corpus.select("id", "title", "text", "corpus", "label", has_words(F.col("text")).alias("has_words"))
     result.write.parquet(out_path)
+    # If Spark has nothing to tell, or too many names, all files are read again.
+    files = seen.get.get("broken")
+    with_broken = rows if files is None or len(files) > MAX_NAMED_FILES else rows.where(F.col("file").isin(list(files)))
+    write_broken_lines(with_broken, broken_path or f"{out_path}-broken")
     return spark.read.parquet(out_path)
 
 

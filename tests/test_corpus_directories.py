@@ -6,7 +6,8 @@ import tempfile
 
 import pytest
 
-from tessera.plans.corpus import ingest_corpus, read_labelled_directories
+from tessera.plans import corpus
+from tessera.plans.corpus import ingest_corpus, read_labelled_directories, write_broken_lines
 
 DIRS = "corpus string, label int, path_glob string"
 
@@ -59,3 +60,31 @@ def test_broken_lines_are_set_aside_with_their_file(spark):
     assert sorted((r.id, r.text, r.label) for r in articles.collect()) == [("1", "a", 1), ("3", "café\n", 1)]
     broken = spark.read.parquet(os.path.join(root, "out-broken"))
     assert {r.line: r.reason for r in broken.collect()} == bad and broken.where("file LIKE '%/AA/wiki_00'").count() == len(bad)
+
+
+def test_only_files_with_broken_lines_are_read_again(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="corpora-")
+    for name in ("wiki_00", "wiki_01", "wiki_02"):
+        write(root, "AA", name, [name])
+    with open(os.path.join(root, "AA", "wiki_01"), "a", encoding="utf-8") as out:
+        out.write("<doc>\n")
+    again = []
+    monkeypatch.setattr(corpus, "write_broken_lines", lambda rows, path: (again.append(rows), write_broken_lines(rows, path)))
+    dirs = spark.createDataFrame([("AA", 1, "AA/wiki_*")], DIRS)
+    assert ingest_corpus(spark, root, dirs, os.path.join(root, "out")).count() == 3
+    assert {os.path.basename(r.file) for r in again[0].select("file").collect()} == {"wiki_01"}
+    assert [r.line for r in spark.read.parquet(os.path.join(root, "out-broken")).collect()] == ["<doc>"]
+    # Without broken lines, or without directories, there is an empty table of them.
+    for out, listed in (("clean", [("AA", 1, "AA/wiki_02")]), ("none", [])):
+        ingest_corpus(spark, root, spark.createDataFrame(listed, DIRS), os.path.join(root, out))
+        broken = spark.read.parquet(os.path.join(root, f"{out}-broken"))
+        assert broken.columns == ["file", "line", "reason"] and broken.count() == 0
+
+
+def test_broken_lines_are_kept_when_there_is_no_article(spark):
+    root = tempfile.mkdtemp(prefix="corpora-")
+    os.makedirs(os.path.join(root, "AA"))
+    with open(os.path.join(root, "AA", "wiki_00"), "w", encoding="utf-8") as out:
+        out.write("<doc>\n[]\n")
+    assert ingest_corpus(spark, root, spark.createDataFrame([("AA", 1, "AA/wiki_*")], DIRS), os.path.join(root, "out")).count() == 0
+    assert {r.line for r in spark.read.parquet(os.path.join(root, "out-broken")).collect()} == {"<doc>", "[]"}
